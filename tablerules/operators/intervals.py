@@ -21,6 +21,8 @@ Scale design
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -78,27 +80,25 @@ def with_clusters(df: DataFrame, key: str, lo: str, hi: str, id_col: str,
     return out.join(sizes, [key, "_cluster"], "left").drop("_reach_before", "_starts")
 
 
-def replay_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one cluster: stored rows (``_prio`` 0) are taken as they are, requests
-    (``_prio`` 1) in ``_ord`` order are accepted unless they overlap an accepted row.
+def _replay_admission(s: np.ndarray, e: np.ndarray, ids: np.ndarray, prio: np.ndarray
+                      ) -> tuple[np.ndarray, np.ndarray]:
+    """Replay one cluster already sorted in arrival order with stored rows first.
 
-    Proper ranges (end after start) that are accepted mark the days they cover in an
-    array holding the smallest covering id, so a proper request is checked with one
-    slice minimum. Ranges whose end is not after their start are few; they are
-    checked against the accepted ranges directly with the overlap formula.
+    Stored rows (``prio`` 0) are taken as they are; requests (``prio`` 1) are accepted
+    unless they overlap an accepted row. Proper ranges (end after start) that are
+    accepted mark the days they cover in an array holding the smallest covering id,
+    so a proper request is checked with one slice minimum. Ranges whose end is not
+    after their start are few; they are checked against the accepted ranges with
+    the overlap formula. Returns ``(accepted, conflict)``; no conflict is ``_NO_ID``.
     """
-    pdf = pdf.sort_values(["_prio", "_ord", "_id"], kind="stable")
-    s = pdf["_s"].to_numpy(np.int64)
-    e = pdf["_e"].to_numpy(np.int64)
-    ids = pdf["_id"].to_numpy(np.int64)
-    prio = pdf["_prio"].to_numpy(np.int64)
+    n = len(s)
     day0 = int(min(s.min(), e.min()))
     cover = np.full(int(max(s.max(), e.max())) - day0 + 1, _NO_ID, dtype=np.int64)
     acc_p: list[tuple[int, int, int]] = []
     acc_d: list[tuple[int, int, int]] = []
-    accepted = np.zeros(len(pdf), dtype=bool)
-    conflict = np.full(len(pdf), _NO_ID, dtype=np.int64)
-    for i in range(len(pdf)):
+    accepted = np.zeros(n, dtype=bool)
+    conflict = np.full(n, _NO_ID, dtype=np.int64)
+    for i in range(n):
         si, ei, ii = int(s[i]), int(e[i]), int(ids[i])
         proper = ei > si
         c = _NO_ID
@@ -124,12 +124,70 @@ def replay_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 acc_d.append((si, ei, ii))
         conflict[i] = c
-    out = pd.DataFrame({"_id": ids, "_key": pdf["_key"].to_numpy(np.int64),
-                        "accepted": accepted,
-                        "conflict": pd.array(np.where(conflict == _NO_ID, 0, conflict),
-                                             dtype="Int64")})
-    out.loc[conflict == _NO_ID, "conflict"] = pd.NA
-    return out[prio == 1]
+    return accepted, conflict
+
+
+def _admission_frame(ids, keys, accepted, conflict) -> pd.DataFrame:
+    return pd.DataFrame({
+        "_id": ids, "_key": keys, "accepted": accepted,
+        "conflict": pd.array(np.where(conflict == _NO_ID, 0, conflict), dtype="Int64")
+    }).assign(conflict=lambda d: d["conflict"].mask(conflict == _NO_ID))
+
+
+def replay_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Decisions for the requests of one cluster given as a pandas frame with
+    ``_id, _key, _s, _e, _ord, _prio``: ``(_id, _key, accepted, conflict)``."""
+    pdf = pdf.sort_values(["_prio", "_ord", "_id"], kind="stable")
+    prio = pdf["_prio"].to_numpy(np.int64)
+    acc, con = _replay_admission(pdf["_s"].to_numpy(np.int64), pdf["_e"].to_numpy(np.int64),
+                                 pdf["_id"].to_numpy(np.int64), prio)
+    keep = prio == 1
+    return _admission_frame(pdf["_id"].to_numpy(np.int64)[keep],
+                            pdf["_key"].to_numpy(np.int64)[keep], acc[keep], con[keep])
+
+
+def _clusters_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Regroup a partition sorted by ``(_key, _cluster)`` into one frame per cluster;
+    a cluster cut by an Arrow batch boundary is carried into the next batch."""
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if len(pdf) == 0:
+            continue
+        k = pdf["_key"].to_numpy()
+        c = pdf["_cluster"].to_numpy()
+        cuts = np.flatnonzero((k[1:] != k[:-1]) | (c[1:] != c[:-1])) + 1
+        starts = np.r_[0, cuts]
+        ends = np.r_[cuts, len(pdf)]
+        for a, b in zip(starts[:-1], ends[:-1]):
+            yield pdf.iloc[a:b]
+        carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
+    if carry is not None and len(carry):
+        yield carry
+
+
+def _admit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out = []
+    for g in _clusters_in_order(batches):
+        prio = g["_prio"].to_numpy(np.int64)
+        acc, con = _replay_admission(g["_s"].to_numpy(np.int64), g["_e"].to_numpy(np.int64),
+                                     g["_id"].to_numpy(np.int64), prio)
+        keep = prio == 1
+        out.append(_admission_frame(g["_id"].to_numpy(np.int64)[keep],
+                                    g["_key"].to_numpy(np.int64)[keep], acc[keep], con[keep]))
+        if len(out) >= 512:
+            yield pd.concat(out, ignore_index=True)
+            out = []
+    if out:
+        yield pd.concat(out, ignore_index=True)
+
+
+def by_cluster(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Rows of multi-row clusters, hash-partitioned by cluster and sorted so each
+    cluster is contiguous and in replay order inside its partition."""
+    return (rows.repartition("_key", "_cluster")
+            .sortWithinPartitions("_key", "_cluster", *order))
 
 
 def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
@@ -158,11 +216,11 @@ def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
     alone = (rows.where((F.col("_csize") == 1) & (F.col("_prio") == 1))
              .select("_id", "_key", F.lit(True).alias("accepted"),
                      F.lit(None).cast("long").alias("conflict")))
-    crowded = (rows.where(F.col("_csize") > 1)
-               .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_prio")
-               .groupBy("_key", "_cluster")
-               .applyInPandas(replay_admissions,
-                              "_id long, _key long, accepted boolean, conflict long"))
+    crowded = by_cluster(rows.where(F.col("_csize") > 1)
+                         .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_prio"),
+                         ["_prio", "_ord", "_id"])
+    crowded = crowded.mapInPandas(_admit_partition,
+                                  "_id long, _key long, accepted boolean, conflict long")
     return alone.unionByName(crowded).select(
         F.col("_id").alias(id_col), F.col("_key").alias(key), "accepted",
         F.col("conflict").alias(f"conflict_{id_col}"))
@@ -206,35 +264,51 @@ class _MaxTree:
         return int(res)
 
 
-def _guard_cluster(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay the updates of one cluster in ``_ord`` order. An update moves the end of
-    its row to ``_new_e``; it is rejected when the new range overlaps any other row of
-    the cluster as it currently stands. Rows are indexed by start, so the rows with
-    ``start < new_end`` are a prefix, and a max-tree over current ends answers
-    whether one of them ends after the updated row's start."""
-    pdf = pdf.sort_values(["_s", "_id"], kind="stable").reset_index(drop=True)
-    s = pdf["_s"].to_numpy(np.int64)
-    e = pdf["_e"].to_numpy(np.int64).copy()
+def _replay_guard(s: np.ndarray, e: np.ndarray, order: np.ndarray, upd: np.ndarray,
+                  new_e: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replay the updates of one cluster whose rows are sorted by start.
+
+    An update moves the end of its row to ``new_e``; in ``order`` it is rejected when
+    the new range overlaps any other row of the cluster as it currently stands. The
+    rows with ``start < new end`` are a prefix of the start order, and a max-tree over
+    current ends tells whether one of them ends after the updated row's start.
+    Returns ``(positions, accepted, resulting end)`` for the updates, in replay order.
+    """
+    e = e.copy()
     tree = _MaxTree(e)
-    upd = pdf[pdf["_upd"]].sort_values(["_ord", "_id"], kind="stable")
-    out_id, out_ok, out_e = [], [], []
-    for pos, new_e in zip(upd.index.to_numpy(), upd["_new_e"].to_numpy(np.int64)):
-        si = int(s[pos])
-        p = int(np.searchsorted(s, int(new_e), side="left"))
-        hit = False
+    todo = np.flatnonzero(upd)
+    todo = todo[np.argsort(order[todo], kind="stable")]
+    ok = np.zeros(len(todo), dtype=bool)
+    ends = np.zeros(len(todo), dtype=np.int64)
+    for j, pos in enumerate(todo):
+        pos = int(pos)
+        si, ne = int(s[pos]), int(new_e[pos])
+        p = int(np.searchsorted(s, ne, side="left"))
         if pos < p:
             hit = tree.max(0, pos) > si or tree.max(pos + 1, p) > si
         else:
             hit = tree.max(0, p) > si
         if not hit:
-            e[pos] = int(new_e)
-            tree.set(int(pos), int(new_e))
-        out_id.append(int(pdf.at[pos, "_id"]))
-        out_ok.append(not hit)
-        out_e.append(int(e[pos]))
-    return pd.DataFrame({"_id": pd.array(out_id, dtype="int64"),
-                         "accepted": pd.array(out_ok, dtype="bool"),
-                         "_end": pd.array(out_e, dtype="int64")})
+            e[pos] = ne
+            tree.set(pos, ne)
+        ok[j] = not hit
+        ends[j] = e[pos]
+    return todo, ok, ends
+
+
+def _guard_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out = []
+    for g in _clusters_in_order(batches):
+        pos, ok, ends = _replay_guard(g["_s"].to_numpy(np.int64), g["_e"].to_numpy(np.int64),
+                                      g["_ord"].to_numpy(np.int64), g["_upd"].to_numpy(bool),
+                                      g["_new_e"].to_numpy(np.int64))
+        out.append(pd.DataFrame({"_id": g["_id"].to_numpy(np.int64)[pos],
+                                 "accepted": ok, "_end": ends}))
+        if len(out) >= 512:
+            yield pd.concat(out, ignore_index=True)
+            out = []
+    if out:
+        yield pd.concat(out, ignore_index=True)
 
 
 def guard_updates(table: DataFrame, is_update, new_end, key: str = "room_id",
@@ -259,10 +333,10 @@ def guard_updates(table: DataFrame, is_update, new_end, key: str = "room_id",
     rows = with_clusters(rows, "_key", "_lo", "_hi", "_id")
     alone = (rows.where((F.col("_csize") == 1) & F.col("_upd"))
              .select("_id", F.lit(True).alias("accepted"), F.col("_new_e").alias("_end")))
-    crowded = (rows.where((F.col("_csize") > 1))
-               .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_upd", "_new_e")
-               .groupBy("_key", "_cluster")
-               .applyInPandas(_guard_cluster, "_id long, accepted boolean, _end long"))
+    crowded = by_cluster(rows.where(F.col("_csize") > 1)
+                         .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_upd", "_new_e"),
+                         ["_s", "_id"])
+    crowded = crowded.mapInPandas(_guard_partition, "_id long, accepted boolean, _end long")
     decisions = (alone.unionByName(crowded)
                  .select(F.col("_id").alias(id_col), "accepted",
                          F.date_from_unix_date("_end").alias(end)))
