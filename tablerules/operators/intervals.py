@@ -146,47 +146,58 @@ def replay_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
                             pdf["_key"].to_numpy(np.int64)[keep], acc[keep], con[keep])
 
 
-def _clusters_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Regroup a partition sorted by ``(_key, _cluster)`` into one frame per cluster;
-    a cluster cut by an Arrow batch boundary is carried into the next batch."""
-    carry = None
+def _clusters_in_order(batches: Iterator[pd.DataFrame], columns: list[str]
+                       ) -> Iterator[dict[str, np.ndarray]]:
+    """Regroup a partition sorted by ``(_key, _cluster)`` into one set of column
+    arrays per cluster; a cluster cut by an Arrow batch boundary is carried into the
+    next batch."""
+    carry: dict[str, np.ndarray] | None = None
     for pdf in batches:
+        cols = {c: pdf[c].to_numpy() for c in ["_key", "_cluster", *columns]}
         if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if len(pdf) == 0:
+            cols = {c: np.concatenate([carry[c], cols[c]]) for c in cols}
+        n = len(cols["_key"])
+        if n == 0:
             continue
-        k = pdf["_key"].to_numpy()
-        c = pdf["_cluster"].to_numpy()
+        k, c = cols["_key"], cols["_cluster"]
         cuts = np.flatnonzero((k[1:] != k[:-1]) | (c[1:] != c[:-1])) + 1
         starts = np.r_[0, cuts]
-        ends = np.r_[cuts, len(pdf)]
-        for a, b in zip(starts[:-1], ends[:-1]):
-            yield pdf.iloc[a:b]
-        carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
-    if carry is not None and len(carry):
+        ends = np.r_[cuts, n]
+        for lo, hi in zip(starts[:-1], ends[:-1]):
+            yield {name: arr[lo:hi] for name, arr in cols.items()}
+        carry = {name: arr[starts[-1]:] for name, arr in cols.items()}
+    if carry is not None and len(carry["_key"]):
         yield carry
 
 
 def _admit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out = []
-    for g in _clusters_in_order(batches):
-        prio = g["_prio"].to_numpy(np.int64)
-        acc, con = _replay_admission(g["_s"].to_numpy(np.int64), g["_e"].to_numpy(np.int64),
-                                     g["_id"].to_numpy(np.int64), prio)
+    ids, keys, oks, cons = [], [], [], []
+    for g in _clusters_in_order(batches, ["_id", "_s", "_e", "_prio"]):
+        prio = g["_prio"].astype(np.int64)
+        acc, con = _replay_admission(g["_s"].astype(np.int64), g["_e"].astype(np.int64),
+                                     g["_id"].astype(np.int64), prio)
         keep = prio == 1
-        out.append(_admission_frame(g["_id"].to_numpy(np.int64)[keep],
-                                    g["_key"].to_numpy(np.int64)[keep], acc[keep], con[keep]))
-        if len(out) >= 512:
-            yield pd.concat(out, ignore_index=True)
-            out = []
-    if out:
-        yield pd.concat(out, ignore_index=True)
+        ids.append(g["_id"][keep])
+        keys.append(g["_key"][keep])
+        oks.append(acc[keep])
+        cons.append(con[keep])
+    if ids:
+        yield _admission_frame(np.concatenate(ids).astype(np.int64),
+                               np.concatenate(keys).astype(np.int64),
+                               np.concatenate(oks), np.concatenate(cons))
 
 
 def by_cluster(rows: DataFrame, order: list[str]) -> DataFrame:
     """Rows of multi-row clusters, hash-partitioned by cluster and sorted so each
-    cluster is contiguous and in replay order inside its partition."""
-    return (rows.repartition("_key", "_cluster")
+    cluster is contiguous and in replay order inside its partition.
+
+    The partition count is explicit (at least the cluster's cores, or the shuffle
+    setting when larger) so the Python replay is spread over every core instead of
+    being coalesced into a few large partitions."""
+    spark = rows.sparkSession
+    n = max(spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (rows.repartition(n, "_key", "_cluster")
             .sortWithinPartitions("_key", "_cluster", *order))
 
 
@@ -297,18 +308,17 @@ def _replay_guard(s: np.ndarray, e: np.ndarray, order: np.ndarray, upd: np.ndarr
 
 
 def _guard_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out = []
-    for g in _clusters_in_order(batches):
-        pos, ok, ends = _replay_guard(g["_s"].to_numpy(np.int64), g["_e"].to_numpy(np.int64),
-                                      g["_ord"].to_numpy(np.int64), g["_upd"].to_numpy(bool),
-                                      g["_new_e"].to_numpy(np.int64))
-        out.append(pd.DataFrame({"_id": g["_id"].to_numpy(np.int64)[pos],
-                                 "accepted": ok, "_end": ends}))
-        if len(out) >= 512:
-            yield pd.concat(out, ignore_index=True)
-            out = []
-    if out:
-        yield pd.concat(out, ignore_index=True)
+    ids, oks, ends = [], [], []
+    for g in _clusters_in_order(batches, ["_id", "_s", "_e", "_ord", "_upd", "_new_e"]):
+        pos, ok, end = _replay_guard(g["_s"].astype(np.int64), g["_e"].astype(np.int64),
+                                     g["_ord"].astype(np.int64), g["_upd"].astype(bool),
+                                     g["_new_e"].astype(np.int64))
+        ids.append(g["_id"][pos].astype(np.int64))
+        oks.append(ok)
+        ends.append(end)
+    if ids:
+        yield pd.DataFrame({"_id": np.concatenate(ids), "accepted": np.concatenate(oks),
+                            "_end": np.concatenate(ends)})
 
 
 def guard_updates(table: DataFrame, is_update, new_end, key: str = "room_id",
