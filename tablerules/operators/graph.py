@@ -123,6 +123,40 @@ def _reached(e: DataFrame, parent: str, child: str, max_depth: int) -> DataFrame
     return seen
 
 
+def descendant_pairs(edges: DataFrame, parent: str = "parent_id", child: str = "child_id",
+                     max_depth: int = 10_000) -> DataFrame:
+    """Distinct ``(ancestor_id, node_id)`` over the nodes reached from the roots: each
+    node paired with itself and with every node below it.
+
+    Unlike the path walk, a node below two parents is paired with each ancestor
+    once, so the result is bounded by the pairs, never by the number of paths. Each
+    level keeps only distinct pairs. A cycle reachable from a root raises
+    :class:`CycleError`; nodes no root reaches are absent.
+    """
+    e = _cut(distinct_edges(edges, parent, child))
+    reached = _reached(e, parent, child, max_depth)
+    steps = (e.where(F.col(parent).isNotNull())
+             .join(reached.select(F.col("node").alias(parent)), parent, "left_semi")
+             .select(F.col(parent).alias("_p"), F.col(child).alias("_c")))
+    frontier = _cut(reached.select(F.col("node").alias("ancestor_id"),
+                                   F.col("node").alias("node_id")))
+    levels = [frontier]
+    for _ in range(max_depth):
+        nxt = _cut(frontier.join(steps, frontier["node_id"] == steps["_p"])
+                   .select("ancestor_id", F.col("_c").alias("node_id")).distinct())
+        n, loops = nxt.agg(F.count(F.lit(1)),
+                           F.count_if(F.col("ancestor_id") == F.col("node_id"))).first()
+        if loops:
+            raise CycleError("the hierarchy has a cycle reachable from a root")
+        if n == 0:
+            break
+        levels.append(nxt)
+        frontier = nxt
+    else:
+        raise CycleError(f"hierarchy deeper than {max_depth} levels")
+    return reduce(DataFrame.unionByName, levels).distinct()
+
+
 def _cycle_nodes(e: DataFrame, parent: str, child: str, max_depth: int) -> DataFrame:
     """Nodes from which a chain of edges leads back to themselves.
 

@@ -41,6 +41,52 @@ def monthly_revenue(payments: DataFrame, date_col: str = "payment_date",
             .orderBy("month"))
 
 
+def occupancy_by_month(stays: DataFrame, rooms: DataFrame, room_types: DataFrame,
+                       start: str = "check_in", end: str = "check_out") -> DataFrame:
+    """Nights occupied per room type and calendar month.
+
+    ``(room_type_id, type_name, month, stays, occupied_nights, room_nights,
+    occupancy_pct)``: a stay ``[start, end)`` adds to every month it touches the
+    nights that fall in that month, so a stay across a month end is split between
+    the two. ``stays`` counts the stays touching the month, ``room_nights`` is the
+    number of rooms of the type times the days of the month, and ``occupancy_pct``
+    is occupied over available nights in percent, rounded half up to two places.
+    Stays without a positive length, or whose room or room type is unknown, add
+    nothing; months without a stay are absent.
+
+    Each stay becomes one row per month it touches (a handful even for long stays),
+    and nights are summed per room and month before the room join, so the join and
+    the final aggregate see at most one row per room-month however busy the room.
+    """
+    month = F.col("month")
+    first_month = F.trunc(F.col(start), "month")
+    last_month = F.trunc(F.date_sub(F.col(end), 1), "month")
+    per_month = (stays.where(F.col(end) > F.col(start))
+                 .select("room_id", start, end,
+                         F.explode(F.sequence(first_month, last_month,
+                                              F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    nights = F.datediff(F.least(F.col(end), F.add_months(month, 1)),
+                        F.greatest(F.col(start), month))
+    per_room = (per_month.groupBy("room_id", "month")
+                .agg(F.count(F.lit(1)).alias("_stays"), F.sum(nights).alias("_nights")))
+    types = rooms.select("room_id", "room_type_id")
+    rooms_per_type = (rooms.groupBy("room_type_id")
+                      .agg(F.count(F.lit(1)).alias("_rooms")))
+    per_type = (per_room.join(types, "room_id")
+                .groupBy("room_type_id", "month")
+                .agg(F.sum("_stays").alias("stays"), F.sum("_nights").alias("occupied_nights"))
+                .join(rooms_per_type, "room_type_id")
+                .join(room_types.select("room_type_id", "type_name"), "room_type_id"))
+    room_nights = F.col("_rooms") * F.dayofmonth(F.last_day(month))
+    # Percent to two places, rounded half up in integer arithmetic so it is exact.
+    pct = F.expr("CAST(((occupied_nights * 20000 + room_nights) div (2 * room_nights)) / 100"
+                 " AS DECIMAL(7,2))")
+    return (per_type
+            .select("room_type_id", "type_name", "month", "stays", "occupied_nights",
+                    room_nights.cast("long").alias("room_nights"))
+            .withColumn("occupancy_pct", pct))
+
+
 def high_charges(charges: DataFrame, bookings: DataFrame, guests: DataFrame,
                  above: str = "30.00") -> DataFrame:
     """Distinct ``(full_name, description, cost)`` of charges strictly above ``above``."""

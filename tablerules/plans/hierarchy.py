@@ -34,6 +34,35 @@ def hierarchy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return expanded_report(hierarchy_expand(spark, data_dir), whole)
 
 
+def subtree_totals(pairs: DataFrame, catalogue: DataFrame, key: str = "service_id",
+                   measure: str = "price") -> DataFrame:
+    """Per ancestor: ``(node_id, descendants, catalogue_rows, total_price)``.
+
+    ``descendants`` counts the distinct nodes below the node; ``catalogue_rows`` and
+    ``total_price`` cover the catalogue rows of the node and of every node below it,
+    each node once however many paths lead to it. Catalogue rows are first reduced
+    to one line per key, so the pair join sees no repeated keys, and the sums are
+    partial aggregates, so a root above most of the tree is no hot group.
+    """
+    per_node = (catalogue.groupBy(F.col(key).alias("node_id"))
+                .agg(F.count(F.lit(1)).alias("_rows"), F.sum(measure).alias("_price")))
+    return (pairs.join(per_node, "node_id", "left")
+            .groupBy(F.col("ancestor_id").alias("node_id"))
+            .agg((F.count(F.lit(1)) - 1).alias("descendants"),
+                 F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("catalogue_rows"),
+                 F.sum("_price").cast("decimal(20,2)").alias("total_price")))
+
+
+def hierarchy_rollup_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows and their total list price under every node of the category
+    hierarchy that a root reaches, over both fragments, by node id."""
+    service = load(spark, data_dir, "service")
+    whole = fragments.recombine([service.where(F.col("fragment") == lab).select(*CATALOGUE_COLUMNS)
+                                 for lab in ("A", "B")])
+    pairs = graph.descendant_pairs(load(spark, data_dir, "hier"))
+    return subtree_totals(pairs, whole).orderBy("node_id")
+
+
 def hierarchy_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structural faults: several parents, dangling parents, cycles, unreachable nodes."""
     return graph.hierarchy_problems(load(spark, data_dir, "hier"))

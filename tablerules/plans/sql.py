@@ -491,6 +491,53 @@ UNION ALL SELECT 'date_order', COUNT(*) FROM meds WHERE end_dt < start_dt
 """
 
 # Job name -> statement stating its result.
+SUBTREE_CATALOGUE_PRICES = """
+WITH RECURSIVE e AS (SELECT DISTINCT parent_id, child_id FROM hier WHERE child_id IS NOT NULL),
+reached(node) AS (
+  SELECT child_id FROM e WHERE parent_id IS NULL
+  UNION SELECT e.child_id FROM reached JOIN e ON e.parent_id = reached.node),
+below(ancestor_id, node_id) AS (
+  SELECT node, node FROM reached
+  UNION SELECT b.ancestor_id, e.child_id FROM below b JOIN e ON e.parent_id = b.node_id),
+catalogue AS (SELECT service_id, price FROM service WHERE fragment IN ('A', 'B'))
+SELECT b.ancestor_id AS node_id, COUNT(DISTINCT b.node_id) - 1 AS descendants,
+       COUNT(c.service_id) AS catalogue_rows, CAST(SUM(c.price) AS DECIMAL(20,2)) AS total_price
+FROM below b LEFT JOIN catalogue c ON c.service_id = b.node_id
+GROUP BY b.ancestor_id ORDER BY node_id
+"""
+
+# Occupancy of the stays in ``booking`` per room type and month, from a calendar of
+# months joined to every stay it overlaps. The occupancy job applies the same
+# computation to the admitted stays only.
+OCCUPANCY_OF_STAYS_BY_MONTH = """
+WITH stay AS (SELECT room_id, check_in, check_out FROM booking WHERE check_out > check_in),
+calendar AS (
+  SELECT CAST(m AS DATE) AS month FROM (
+    SELECT unnest(generate_series(CAST(date_trunc('month', MIN(check_in)) AS TIMESTAMP),
+                                  CAST(MAX(check_out) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
+    FROM stay)),
+piece AS (
+  SELECT r.room_type_id, c.month,
+         datediff('day', greatest(s.check_in, c.month),
+                  least(s.check_out, CAST(c.month + INTERVAL 1 MONTH AS DATE))) AS nights
+  FROM stay s
+  JOIN calendar c ON c.month < s.check_out AND c.month + INTERVAL 1 MONTH > s.check_in
+  JOIN room r ON r.room_id = s.room_id),
+used AS (SELECT room_type_id, month, COUNT(*) AS stays, SUM(nights) AS occupied_nights
+         FROM piece GROUP BY room_type_id, month),
+cap AS (SELECT room_type_id, COUNT(*) AS rooms FROM room GROUP BY room_type_id),
+line AS (
+  SELECT u.room_type_id, t.type_name, u.month, u.stays, u.occupied_nights,
+         CAST(c.rooms * day(last_day(u.month)) AS BIGINT) AS room_nights
+  FROM used u JOIN cap c ON c.room_type_id = u.room_type_id
+  JOIN room_type t ON t.room_type_id = u.room_type_id)
+SELECT room_type_id, type_name, month, stays, occupied_nights, room_nights,
+       CAST(CAST(occupied_nights * 10000 // room_nights
+                 + CASE WHEN 2 * (occupied_nights * 10000 % room_nights) >= room_nights
+                        THEN 1 ELSE 0 END AS DECIMAL(18,0)) * 0.01 AS DECIMAL(7,2)) AS occupancy_pct
+FROM line
+"""
+
 QUERIES: dict[str, str] = {
     "booking_total_cost": BILL_PER_STAY,
     "bookings_without_charges": STAYS_WITHOUT_CHARGES,
@@ -536,6 +583,7 @@ QUERIES: dict[str, str] = {
     "hierarchy_report": HIERARCHY_NAMED_NODES,
     "hierarchy_integrity": HIERARCHY_FAULTS,
     "transitive_inference": SUPERCLASS_CHAINS,
+    "hierarchy_rollup_prices": SUBTREE_CATALOGUE_PRICES,
     "validate_prescriptions": PRESCRIPTION_VIOLATIONS,
     "prescription_report": ACCEPTED_PRESCRIPTIONS_WITH_PATIENT,
     "prescription_rule_summary": PRESCRIPTION_RULE_COUNTS,

@@ -131,6 +131,22 @@ def stays_nightly_close(spark: SparkSession, data_dir: str, out_dir: str | None
     return bills
 
 
+def stays_occupancy_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                             ) -> DataFrame:
+    """Occupancy per room type and month over the stays the hotel admits.
+
+    Requests are first admitted without double booking (as in
+    :func:`admit_bookings_no_overlap`), so a room never counts a night twice; the
+    admitted stays are then split by calendar month and summed per room type.
+    """
+    out = Outputs(spark, "stays_occupancy_by_month", out_dir)
+    t = {n: load(spark, data_dir, n) for n in ("booking", "room", "room_type")}
+    _admission_outputs(out, t["booking"], intervals.admit_intervals(t["booking"]))
+    admitted = spark.read.parquet(out.path("accepted"))
+    occupancy = reports.occupancy_by_month(admitted, t["room"], t["room_type"])
+    return out.save(occupancy, "occupancy").orderBy("room_type_id", "month")
+
+
 def _quarantine(out: Outputs, table: DataFrame, rules: list[Rule], key: str,
                 accepted_name: str | None = "accepted") -> DataFrame:
     accepted, rejected = quality.validate(table, rules)
