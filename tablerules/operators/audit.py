@@ -86,6 +86,29 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
                            F.lit(label).alias("key_col"))
 
 
+def totals_per_batch(trail: DataFrame, changes: DataFrame, batch: str = "txn_id",
+                     seq: str = "seq") -> DataFrame:
+    """Roll a per-statement trail up to one row per batch of statements:
+    ``(batch, first_seq, last_seq, statements, bef_total, aft_total, changed_at)``.
+
+    ``bef_total`` is the before-total of the batch's first statement and
+    ``aft_total`` and ``changed_at`` belong to its last one, so a batch run without
+    interleaving moves the total from ``bef_total`` to ``aft_total``. Statements
+    without a trail row (never applied) are not counted; a batch with none is absent.
+    The batch of each statement comes from the change rows, and a statement listed
+    under two batches counts in both. The roll-up is a partial aggregate of
+    ``min_by``/``max_by`` per batch, so a batch of many statements is no hot group.
+    """
+    stmt_batch = changes.select(batch, seq).distinct()
+    return (trail.join(stmt_batch, seq)
+            .groupBy(batch)
+            .agg(F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"),
+                 F.count(F.lit(1)).alias("statements"),
+                 F.min_by("bef_total", F.col(seq)).alias("bef_total"),
+                 F.max_by("aft_total", F.col(seq)).alias("aft_total"),
+                 F.max_by("changed_at", F.col(seq)).alias("changed_at")))
+
+
 def latest_row(df: DataFrame, order: list[str], k: int = 1) -> DataFrame:
     """The ``k`` newest rows by ``order`` (descending, NULLs first): a top-k, planned
     as a per-task top-k and one merge, never a full sort."""

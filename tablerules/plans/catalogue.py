@@ -237,6 +237,24 @@ def audit_service_totals_high_water(spark: SparkSession, data_dir: str,
                        "audit_service_totals_high_water")
 
 
+def audit_trail_by_transaction(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                               ) -> DataFrame:
+    """Fragment A's price total before and after each admitted change transaction.
+
+    Transactions are admitted all or nothing, statements over the price rule are
+    rejected, and the applied statements are audited one by one (previous-total
+    form); the statement trail is then rolled up per transaction, by first seq.
+    """
+    a, _ = fragment_parts(spark, data_dir)
+    out = Outputs(spark, "audit_trail_by_transaction", out_dir)
+    admitted, _ = admit_transactions(_changes(spark, data_dir))
+    applied, _ = limits.split_by_limit(admitted, price_limits(spark), PRICE_RULE[0])
+    applied = out.save(applied, "applied_changes")
+    trail = out.save(audit.audit_totals(a, applied), "audit")
+    per_txn = audit.totals_per_batch(trail, applied)
+    return out.save(per_txn, "audit_by_transaction").orderBy("first_seq", "txn_id")
+
+
 def latest_audit_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of the price-total audit trail (latest time, then largest seq)."""
     a, _ = fragment_parts(spark, data_dir)
