@@ -87,6 +87,22 @@ def occupancy_by_month(stays: DataFrame, rooms: DataFrame, room_types: DataFrame
             .withColumn("occupancy_pct", pct))
 
 
+def rejections_by_month(decisions: DataFrame, requests: DataFrame, id_col: str = "booking_id",
+                        key: str = "room_id", start: str = "check_in") -> DataFrame:
+    """``(room_id, month, requests, rejected)``: admission requests per room and
+    month of their start, and how many were turned away as double bookings.
+
+    ``decisions`` holds one row per request (``accepted`` true or false); the month
+    is taken from the request row. The counts are partial aggregates per room and
+    month, so a busy room is no hot group.
+    """
+    months = requests.select(id_col, F.trunc(F.col(start), "month").alias("month"))
+    return (decisions.select(id_col, key, "accepted").join(months, id_col)
+            .groupBy(key, "month")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(~F.col("accepted")).alias("rejected")))
+
+
 def high_charges(charges: DataFrame, bookings: DataFrame, guests: DataFrame,
                  above: str = "30.00") -> DataFrame:
     """Distinct ``(full_name, description, cost)`` of charges strictly above ``above``."""

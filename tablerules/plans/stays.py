@@ -147,6 +147,17 @@ def stays_occupancy_by_month(spark: SparkSession, data_dir: str, out_dir: str |
     return out.save(occupancy, "occupancy").orderBy("room_type_id", "month")
 
 
+def overlap_conflict_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                            ) -> DataFrame:
+    """Stay requests and double-booking rejections per room and month of check-in,
+    by room and month: where and when requests collide with admitted stays."""
+    out = Outputs(spark, "overlap_conflict_report", out_dir)
+    bookings = load(spark, data_dir, "booking")
+    decided = _admission_outputs(out, bookings, intervals.admit_intervals(bookings))
+    report = reports.rejections_by_month(decided, bookings)
+    return out.save(report, "conflicts").orderBy("room_id", F.col("month").asc_nulls_last())
+
+
 def _quarantine(out: Outputs, table: DataFrame, rules: list[Rule], key: str,
                 accepted_name: str | None = "accepted") -> DataFrame:
     accepted, rejected = quality.validate(table, rules)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from tablerules.operators import intervals, prefix
+from tablerules.plans import stays
 from tablerules.sources import load
 
 
@@ -145,3 +146,17 @@ def test_admission_decides_every_request_once(spark):
     pdf = d.toPandas()
     assert pd.isna(pdf.loc[pdf.accepted, "conflict_booking_id"]).all()
     assert pdf.loc[~pdf.accepted, "conflict_booking_id"].notna().all()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_conflict_report_counts_replayed_rejections(spark, folder, out_dir):
+    bookings = load(spark, sf_dir(folder), "booking")
+    got = {(r.room_id, r.month): (r.requests, r.rejected)
+           for r in stays.overlap_conflict_report(spark, sf_dir(folder), out_dir).collect()}
+    decided = replay_admission(tuples(bookings))
+    want = {}
+    for bid, room, ci, _ in tuples(bookings):
+        cell = (room, ci.replace(day=1) if ci else None)
+        n, bad = want.get(cell, (0, 0))
+        want[cell] = (n + 1, bad + (not decided[bid][1]))
+    assert got == want
