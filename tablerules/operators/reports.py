@@ -33,6 +33,19 @@ def booking_totals(bookings: DataFrame, guests: DataFrame, rooms: DataFrame,
                        total.cast("decimal(21,2)").alias("total_cost"))
 
 
+def balances(bills: DataFrame, payments: DataFrame, amount: str = "amount") -> DataFrame:
+    """``(booking_id, full_name, total_cost, paid, balance)``: each bill against the
+    sum of its payments (refunds are negative payments); a stay without payments has
+    paid 0. Payments are summed per booking before the join, and payments of stays
+    without a bill are left out."""
+    paid = payments.groupBy("booking_id").agg(F.sum(amount).alias("_paid"))
+    paid_or_zero = F.coalesce(F.col("_paid"), F.lit(0))
+    return (bills.join(paid, "booking_id", "left")
+            .select("booking_id", "full_name", "total_cost",
+                    paid_or_zero.cast("decimal(20,2)").alias("paid"),
+                    (F.col("total_cost") - paid_or_zero).cast("decimal(22,2)").alias("balance")))
+
+
 def monthly_revenue(payments: DataFrame, date_col: str = "payment_date",
                     amount: str = "amount") -> DataFrame:
     """``(month, total_revenue)`` per calendar month holding a payment, by month."""
@@ -151,6 +164,22 @@ def purchases_of(services: DataFrame, purchases: DataFrame, guests: DataFrame,
             .orderBy(F.col("booking_date").asc_nulls_last(), "service_booking_id"))
 
 
+def purchases_by_month(purchases: DataFrame, id_col: str = "service_booking_id",
+                       key: str = "service_id", when: str = "booking_date",
+                       amount: str = "amount") -> DataFrame:
+    """``(service_id, month, purchases, total_amount)`` per service and calendar month
+    of purchase, exact repeated purchase rows counted once.
+
+    Repeats share their id, so only the id and the reported columns are compared
+    when removing them (a narrow shuffle), and the counts are partial aggregates, so
+    a service holding a large share of all purchases is no hot group.
+    """
+    rows = purchases.select(id_col, key, when, amount).distinct()
+    return (rows.groupBy(key, F.trunc(F.to_date(F.col(when)), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("purchases"),
+                 F.sum(amount).cast("decimal(20,2)").alias("total_amount")))
+
+
 def census(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for every table, ordered by name."""
     counts = [df.agg(F.count(F.lit(1)).alias("row_count"))

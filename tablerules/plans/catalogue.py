@@ -318,6 +318,12 @@ def service_bookings_for_services(spark: SparkSession, data_dir: str,
                                 load(spark, data_dir, "guest"), ids or CHOSEN_SERVICES)
 
 
+def service_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and purchase amount per service and month, by service and month."""
+    return (reports.purchases_by_month(load(spark, data_dir, "service_booking"))
+            .orderBy(F.col("service_id").asc_nulls_last(), F.col("month").asc_nulls_last()))
+
+
 def any_service_bookings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Any ``n`` purchase rows, in no particular order: a quick look at the table."""
     return load(spark, data_dir, "service_booking").limit(n)

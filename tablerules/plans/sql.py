@@ -18,6 +18,15 @@ LEFT JOIN (SELECT booking_id, SUM(cost) AS total FROM charge GROUP BY booking_id
        ON c.booking_id = b.booking_id
 """
 
+BALANCE_PER_STAY = f"""
+WITH bill AS ({BILL_PER_STAY}),
+paid AS (SELECT booking_id, SUM(amount) AS paid FROM payment GROUP BY booking_id)
+SELECT bill.booking_id, bill.full_name, bill.total_cost,
+       CAST(COALESCE(paid.paid, 0) AS DECIMAL(20,2)) AS paid,
+       CAST(bill.total_cost - COALESCE(paid.paid, 0) AS DECIMAL(22,2)) AS balance
+FROM bill LEFT JOIN paid ON paid.booking_id = bill.booking_id
+"""
+
 STAYS_WITHOUT_CHARGES = """
 SELECT booking_id, guest_id, room_id FROM booking b
 WHERE NOT EXISTS (SELECT 1 FROM charge c WHERE c.booking_id = b.booking_id)
@@ -506,6 +515,14 @@ FROM below b LEFT JOIN catalogue c ON c.service_id = b.node_id
 GROUP BY b.ancestor_id ORDER BY node_id
 """
 
+PURCHASES_PER_SERVICE_AND_MONTH = """
+SELECT service_id, CAST(date_trunc('month', booking_date) AS DATE) AS month,
+       COUNT(*) AS purchases, CAST(SUM(amount) AS DECIMAL(20,2)) AS total_amount
+FROM (SELECT DISTINCT * FROM service_booking)
+GROUP BY service_id, CAST(date_trunc('month', booking_date) AS DATE)
+ORDER BY service_id NULLS LAST, month NULLS LAST
+"""
+
 # Occupancy of the stays in ``booking`` per room type and month, from a calendar of
 # months joined to every stay it overlaps. The occupancy job applies the same
 # computation to the admitted stays only.
@@ -541,6 +558,7 @@ FROM line
 QUERIES: dict[str, str] = {
     "booking_total_cost": BILL_PER_STAY,
     "bookings_without_charges": STAYS_WITHOUT_CHARGES,
+    "booking_balances": BALANCE_PER_STAY,
     "distinct_high_charges": DISTINCT_CHARGES_ABOVE_30,
     "monthly_revenue": REVENUE_PER_MONTH,
     "free_rooms_after_checkout": ROOMS_FREED_BEFORE_AS_OF,
@@ -576,6 +594,7 @@ QUERIES: dict[str, str] = {
     "service_totals_after_changes": TOTALS_BY_TYPE_AFTER_CHANGES,
     "catalogue_change_cycle": FRAGMENT_A_AFTER_CHANGE_CYCLE,
     "service_bookings_for_services": CHOSEN_SERVICE_PURCHASES,
+    "service_revenue_by_month": PURCHASES_PER_SERVICE_AND_MONTH,
     "validate_service_bookings": PURCHASE_VIOLATIONS,
     "duplicate_service_booking_keys": PURCHASE_IDS_STORED_TWICE,
     "table_census": ROW_COUNTS_BY_TABLE,

@@ -42,6 +42,15 @@ def distinct_high_charges(spark: SparkSession, data_dir: str) -> DataFrame:
                                 load(spark, data_dir, "guest"), "30.00")
 
 
+def booking_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each billed stay still owes: its bill less the payments made for it."""
+    t = {n: load(spark, data_dir, n)
+         for n in ("booking", "guest", "room", "room_type", "charge", "payment")}
+    bills = reports.booking_totals(t["booking"], t["guest"], t["room"], t["room_type"],
+                                   t["charge"])
+    return reports.balances(bills, t["payment"])
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str, view: str = "hotel_revenue_per_month"
                     ) -> DataFrame:
     """Payments per calendar month, published as the named view ``view``."""
