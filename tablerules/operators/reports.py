@@ -46,6 +46,31 @@ def balances(bills: DataFrame, payments: DataFrame, amount: str = "amount") -> D
                     (F.col("total_cost") - paid_or_zero).cast("decimal(22,2)").alias("balance")))
 
 
+def guest_summary(bookings: DataFrame, balances_: DataFrame, guests: DataFrame,
+                  start: str = "check_in", end: str = "check_out") -> DataFrame:
+    """``(guest_id, full_name, stays, nights, billed, paid, balance)`` per guest.
+
+    ``stays`` counts the guest's stay requests and ``nights`` their positive lengths;
+    ``billed``, ``paid`` and ``balance`` sum the per-stay balances of those stays
+    that have a bill (NULL when none has). Guests without a stay, and stays of
+    unknown guests, are absent. Everything is summed per guest before the
+    guest join, so a guest with a large share of all stays is one partial aggregate,
+    not a skewed join.
+    """
+    nights = F.greatest(F.datediff(F.col(end), F.col(start)), F.lit(0))
+    per_stay = (bookings.select("booking_id", "guest_id", nights.alias("_nights"))
+                .join(balances_.select("booking_id", "total_cost", "paid", "balance"),
+                      "booking_id", "left"))
+    per_guest = (per_stay.groupBy("guest_id")
+                 .agg(F.count(F.lit(1)).alias("stays"),
+                      F.coalesce(F.sum("_nights"), F.lit(0)).cast("long").alias("nights"),
+                      F.sum("total_cost").cast("decimal(22,2)").alias("billed"),
+                      F.sum("paid").cast("decimal(22,2)").alias("paid"),
+                      F.sum("balance").cast("decimal(23,2)").alias("balance")))
+    return (per_guest.join(guests.select("guest_id", "full_name"), "guest_id")
+            .select("guest_id", "full_name", "stays", "nights", "billed", "paid", "balance"))
+
+
 def monthly_revenue(payments: DataFrame, date_col: str = "payment_date",
                     amount: str = "amount") -> DataFrame:
     """``(month, total_revenue)`` per calendar month holding a payment, by month."""

@@ -27,6 +27,20 @@ SELECT bill.booking_id, bill.full_name, bill.total_cost,
 FROM bill LEFT JOIN paid ON paid.booking_id = bill.booking_id
 """
 
+STAYS_AND_BALANCE_PER_GUEST = f"""
+WITH balance AS ({BALANCE_PER_STAY})
+SELECT g.guest_id, g.full_name, COUNT(*) AS stays,
+       CAST(SUM(CASE WHEN b.check_out > b.check_in THEN b.check_out - b.check_in ELSE 0 END)
+            AS BIGINT) AS nights,
+       CAST(SUM(x.total_cost) AS DECIMAL(22,2)) AS billed,
+       CAST(SUM(x.paid) AS DECIMAL(22,2)) AS paid,
+       CAST(SUM(x.balance) AS DECIMAL(23,2)) AS balance
+FROM booking b JOIN guest g ON g.guest_id = b.guest_id
+LEFT JOIN balance x ON x.booking_id = b.booking_id
+GROUP BY g.guest_id, g.full_name
+ORDER BY g.guest_id
+"""
+
 STAYS_WITHOUT_CHARGES = """
 SELECT booking_id, guest_id, room_id FROM booking b
 WHERE NOT EXISTS (SELECT 1 FROM charge c WHERE c.booking_id = b.booking_id)
@@ -559,6 +573,7 @@ QUERIES: dict[str, str] = {
     "booking_total_cost": BILL_PER_STAY,
     "bookings_without_charges": STAYS_WITHOUT_CHARGES,
     "booking_balances": BALANCE_PER_STAY,
+    "guest_stay_summary": STAYS_AND_BALANCE_PER_GUEST,
     "distinct_high_charges": DISTINCT_CHARGES_ABOVE_30,
     "monthly_revenue": REVENUE_PER_MONTH,
     "free_rooms_after_checkout": ROOMS_FREED_BEFORE_AS_OF,

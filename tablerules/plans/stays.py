@@ -51,6 +51,18 @@ def booking_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.balances(bills, t["payment"])
 
 
+def guest_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per guest: stay requests, nights, and the bills, payments and balance of their
+    billed stays, by guest id."""
+    t = {n: load(spark, data_dir, n)
+         for n in ("booking", "guest", "room", "room_type", "charge", "payment")}
+    bills = reports.booking_totals(t["booking"], t["guest"], t["room"], t["room_type"],
+                                   t["charge"])
+    return (reports.guest_summary(t["booking"], reports.balances(bills, t["payment"]),
+                                  t["guest"])
+            .orderBy("guest_id"))
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str, view: str = "hotel_revenue_per_month"
                     ) -> DataFrame:
     """Payments per calendar month, published as the named view ``view``."""
