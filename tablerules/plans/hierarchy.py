@@ -11,6 +11,13 @@ from tablerules.sources import load
 from tablerules.sources.schemas import CATALOGUE_COLUMNS
 
 
+def whole_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as the bag union of fragments A and B."""
+    service = load(spark, data_dir, "service")
+    return fragments.recombine([service.where(F.col("fragment") == lab).select(*CATALOGUE_COLUMNS)
+                                for lab in ("A", "B")])
+
+
 def hierarchy_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path down from every root with its root, depth and path text."""
     return graph.expand_hierarchy(load(spark, data_dir, "hier"))
@@ -28,10 +35,7 @@ def expanded_report(expanded: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def hierarchy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expanded hierarchy with catalogue names and node types, sorted for reading."""
-    service = load(spark, data_dir, "service")
-    whole = fragments.recombine([service.where(F.col("fragment") == lab).select(*CATALOGUE_COLUMNS)
-                                 for lab in ("A", "B")])
-    return expanded_report(hierarchy_expand(spark, data_dir), whole)
+    return expanded_report(hierarchy_expand(spark, data_dir), whole_catalogue(spark, data_dir))
 
 
 def subtree_totals(pairs: DataFrame, catalogue: DataFrame, key: str = "service_id",
@@ -56,11 +60,8 @@ def subtree_totals(pairs: DataFrame, catalogue: DataFrame, key: str = "service_i
 def hierarchy_rollup_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows and their total list price under every node of the category
     hierarchy that a root reaches, over both fragments, by node id."""
-    service = load(spark, data_dir, "service")
-    whole = fragments.recombine([service.where(F.col("fragment") == lab).select(*CATALOGUE_COLUMNS)
-                                 for lab in ("A", "B")])
     pairs = graph.descendant_pairs(load(spark, data_dir, "hier"))
-    return subtree_totals(pairs, whole).orderBy("node_id")
+    return subtree_totals(pairs, whole_catalogue(spark, data_dir)).orderBy("node_id")
 
 
 def hierarchy_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
