@@ -46,27 +46,43 @@ def balances(bills: DataFrame, payments: DataFrame, amount: str = "amount") -> D
                     (F.col("total_cost") - paid_or_zero).cast("decimal(22,2)").alias("balance")))
 
 
-def guest_summary(bookings: DataFrame, balances_: DataFrame, guests: DataFrame,
+def guest_summary(bookings: DataFrame, guests: DataFrame, rooms: DataFrame,
+                  room_types: DataFrame, charges: DataFrame, payments: DataFrame,
                   start: str = "check_in", end: str = "check_out") -> DataFrame:
     """``(guest_id, full_name, stays, nights, billed, paid, balance)`` per guest.
 
-    ``stays`` counts the guest's stay requests and ``nights`` their positive lengths;
-    ``billed``, ``paid`` and ``balance`` sum the per-stay balances of those stays
-    that have a bill (NULL when none has). Guests without a stay, and stays of
-    unknown guests, are absent. Everything is summed per guest before the
-    guest join, so a guest with a large share of all stays is one partial aggregate,
-    not a skewed join.
+    ``stays`` counts the guest's stay requests and ``nights`` their positive lengths.
+    ``billed``, ``paid`` and ``balance`` cover the stays that have a bill (their room
+    and room type exist), with the bill of :func:`booking_totals` and the payments
+    of :func:`balances`; they are NULL when no stay has a bill. Guests without a
+    stay, and stays of unknown guests, are absent.
+
+    One pass over the stays: charges and payments are summed per stay, rooms and
+    room types joined, and everything summed per guest before the one guest join,
+    so a guest holding a large share of all stays is a partial aggregate, never a
+    skewed join.
     """
+    charged = charges.groupBy("booking_id").agg(F.sum("cost").alias("_charges"))
+    paid = payments.groupBy("booking_id").agg(F.sum("amount").alias("_paid"))
+    rate = (rooms.select("room_id", "room_type_id")
+            .join(room_types.select("room_type_id", "price_per_night"), "room_type_id")
+            .select("room_id", "price_per_night"))
     nights = F.greatest(F.datediff(F.col(end), F.col(start)), F.lit(0))
-    per_stay = (bookings.select("booking_id", "guest_id", nights.alias("_nights"))
-                .join(balances_.select("booking_id", "total_cost", "paid", "balance"),
-                      "booking_id", "left"))
+    bill = F.col("price_per_night") + F.coalesce(F.col("_charges"), F.lit(0))
+    settled = F.when(F.col("price_per_night").isNotNull(),
+                     F.coalesce(F.col("_paid"), F.lit(0)))
+    per_stay = (bookings.select("booking_id", "guest_id", "room_id", nights.alias("_nights"))
+                .join(charged, "booking_id", "left")
+                .join(paid, "booking_id", "left")
+                .join(rate, "room_id", "left")
+                .select("guest_id", "_nights", bill.alias("_bill"), settled.alias("_settled")))
     per_guest = (per_stay.groupBy("guest_id")
                  .agg(F.count(F.lit(1)).alias("stays"),
                       F.coalesce(F.sum("_nights"), F.lit(0)).cast("long").alias("nights"),
-                      F.sum("total_cost").cast("decimal(22,2)").alias("billed"),
-                      F.sum("paid").cast("decimal(22,2)").alias("paid"),
-                      F.sum("balance").cast("decimal(23,2)").alias("balance")))
+                      F.sum("_bill").cast("decimal(22,2)").alias("billed"),
+                      F.sum("_settled").cast("decimal(22,2)").alias("paid"),
+                      F.sum(F.col("_bill") - F.col("_settled")).cast("decimal(23,2)")
+                      .alias("balance")))
     return (per_guest.join(guests.select("guest_id", "full_name"), "guest_id")
             .select("guest_id", "full_name", "stays", "nights", "billed", "paid", "balance"))
 

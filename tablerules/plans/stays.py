@@ -56,10 +56,8 @@ def guest_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     billed stays, by guest id."""
     t = {n: load(spark, data_dir, n)
          for n in ("booking", "guest", "room", "room_type", "charge", "payment")}
-    bills = reports.booking_totals(t["booking"], t["guest"], t["room"], t["room_type"],
-                                   t["charge"])
-    return (reports.guest_summary(t["booking"], reports.balances(bills, t["payment"]),
-                                  t["guest"])
+    return (reports.guest_summary(t["booking"], t["guest"], t["room"], t["room_type"],
+                                  t["charge"], t["payment"])
             .orderBy("guest_id"))
 
 
