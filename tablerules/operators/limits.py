@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablerules.functions.expr import money_text
 from tablerules.operators.changes import apply_changes
+from tablerules.operators.quality import require_none
 
 ERROR_CODE = -20001
 
@@ -65,10 +66,17 @@ def split_by_limit(changes: DataFrame, limits: DataFrame, rule_key: str,
 
 def enforce_limit(base: DataFrame, changes: DataFrame, limits: DataFrame, rule_key: str,
                   key: str = "service_id", seq: str = "seq", op: str = "op",
-                  value: str = "price", columns: list[str] | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
+                  value: str = "price", columns: list[str] | None = None,
+                  strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply ``changes`` to ``base`` while rejecting whole statements that propose a
     value over the limit. Returns ``(table_after, rejected)``; a rejected statement
-    leaves its keys as earlier accepted statements left them."""
+    leaves its keys as earlier accepted statements left them.
+
+    With ``strict`` the first rejected statement (by ``seq``) raises
+    :class:`~tablerules.operators.quality.RuleViolation` with its error code and
+    message, as a guard that refuses the write would; nothing is returned then.
+    """
     accepted, rejected = split_by_limit(changes, limits, rule_key, key, seq, op, value)
+    if strict:
+        require_none(rejected, rule_key, [seq, key], code="error_code", message="message")
     return apply_changes(base, accepted, key, seq, op, columns), rejected

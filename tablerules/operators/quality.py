@@ -25,12 +25,18 @@ def with_violations(df: DataFrame, rules: list[Rule], column: str = "violations"
     return out.drop(*helpers) if helpers else out
 
 
-def validate(df: DataFrame, rules: list[Rule], column: str = "violations"
-             ) -> tuple[DataFrame, DataFrame]:
-    """Split rows into ``(accepted, rejected)``; rejected rows carry ``column``."""
+def validate(df: DataFrame, rules: list[Rule], column: str = "violations",
+             strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split rows into ``(accepted, rejected)``; rejected rows carry ``column``.
+
+    With ``strict`` any rejected row raises :class:`RuleViolation` (the first rows
+    by the first column are attached), as a constraint that refuses the write would.
+    """
     checked = with_violations(df, rules, column)
     accepted = checked.where(F.size(column) == 0).drop(column)
     rejected = checked.where(F.size(column) > 0)
+    if strict:
+        require_none(rejected, "validation", [df.columns[0]])
     return accepted, rejected
 
 
@@ -47,3 +53,30 @@ def violation_summary(df: DataFrame, rules: list[Rule], column: str = "violation
         for i, r in enumerate(rules)])
     stacked = ", ".join(f"'{r.name}', c{i}" for i, r in enumerate(rules))
     return counts.selectExpr(f"stack({len(rules)}, {stacked}) as (rule, violations)")
+
+
+class RuleViolation(RuntimeError):
+    """Rows broke a rule in a strict run. ``rows`` holds the first few offenders
+    and ``code`` the error code of the first, when the rejects carry one."""
+
+    def __init__(self, message: str, rows: list, code: int | None = None):
+        super().__init__(message)
+        self.rows = rows
+        self.code = code
+
+
+def require_none(rejected: DataFrame, label: str, order: list[str], k: int = 5,
+                 code: str | None = None, message: str | None = None) -> None:
+    """Strict mode: raise :class:`RuleViolation` if ``rejected`` has any row.
+
+    Rejections are lazy; a column that merely describes an error is pruned when no
+    one reads it. This runs an action: the first ``k`` rejected rows by ``order``,
+    a top-k that reads the rejects once and never collects more than ``k`` rows.
+    The error carries the first row's ``code`` and ``message`` columns if named.
+    """
+    first = rejected.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(k).collect()
+    if not first:
+        return
+    head = first[0]
+    text = head[message] if message else f"{label}: rejected row {head.asDict()}"
+    raise RuleViolation(text, first, head[code] if code else None)

@@ -299,3 +299,30 @@ def test_admission_from_the_stays_script(spark):
     got = {r.booking_id: (r.accepted, r.conflict_booking_id)
            for r in intervals.admit_intervals(df).collect()}
     assert got == {6: (True, None), 7: (False, 6)}
+
+
+def test_strict_price_guard_raises_the_first_refusal(spark):
+    base, log = _audit_log(spark)
+    rules = limits.limits_table(spark, [("MAX_SERVICE_PRICE", D("90.00"), "Y")])
+    after, rejected = limits.enforce_limit(base, log, rules, "MAX_SERVICE_PRICE", strict=True)
+    # Six stored rows; the log adds ids 15 and 16 and deletes 9.
+    assert rejected.count() == 0 and after.count() == 7
+    extra = spark.createDataFrame(
+        [(8, 4, "upsert", t(8), 17, "Premium Service", "Luxury", D("120"), "Active"),
+         (7, 3, "upsert", t(7), 3, "Airport Transfer", "Transport", D("95"), "Active")], CHG)
+    with pytest.raises(quality.RuleViolation) as err:
+        limits.enforce_limit(base, log.unionByName(extra), rules, "MAX_SERVICE_PRICE",
+                             strict=True)
+    assert err.value.code == -20001
+    assert str(err.value) == "Service price 95.00 exceeds maximum allowed threshold of 90.00"
+    assert [r.seq for r in err.value.rows] == [7, 8]
+
+
+def test_strict_validation_raises_with_the_offending_rows(spark):
+    rows = spark.createDataFrame([(1, 5), (2, -1), (3, None)], "id long, dose long")
+    rules = [Check("dose_not_negative", F.col("dose") >= 0)]
+    accepted, _ = quality.validate(rows, rules)
+    assert accepted.count() == 2
+    with pytest.raises(quality.RuleViolation) as err:
+        quality.validate(rows, rules, strict=True)
+    assert [(r.id, r.violations) for r in err.value.rows] == [(2, ["dose_not_negative"])]
