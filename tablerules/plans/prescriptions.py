@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablerules.functions.rules import Check, ForeignKey, MaxLength, NotNull, Rule, UniqueKey
 from tablerules.operators import changes, quality
-from tablerules.plans.common import Outputs
+from tablerules.plans.common import AS_OF_DATE, Outputs
 from tablerules.sources import load
 
 
@@ -56,6 +56,30 @@ def prescription_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return out.save(report, "report").orderBy("patient_med_id")
 
 
+def active_prescriptions(spark: SparkSession, data_dir: str, as_of=AS_OF_DATE) -> DataFrame:
+    """Per patient, the accepted prescriptions running on ``as_of`` (started on or
+    before it, open-ended or ending on or after it): how many, how many distinct
+    medicines, and their total dose, by patient id.
+
+    Medicines are counted, never listed, so a patient with a large share of all
+    prescriptions stays a partial aggregate rather than one collected group.
+    """
+    day = F.lit(as_of)
+    running = (_checked(spark, data_dir)
+               .where((F.size("violations") == 0) & (F.col("start_dt") <= day)
+                      & (F.col("end_dt").isNull() | (F.col("end_dt") >= day))))
+    per_patient = (running.groupBy("patient_id")
+                   .agg(F.count(F.lit(1)).alias("active_prescriptions"),
+                        F.countDistinct("med_name").alias("medicines"),
+                        F.sum("dose_mg").cast("decimal(16,2)").alias("total_dose_mg")))
+    names = load(spark, data_dir, "guest").select(F.col("guest_id").alias("patient_id"),
+                                                 F.col("full_name").alias("patient_name"))
+    return (per_patient.join(names, "patient_id")
+            .select("patient_id", "patient_name", "active_prescriptions", "medicines",
+                    "total_dose_mg")
+            .orderBy("patient_id"))
+
+
 def prescription_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct prescriptions breaking each declared rule, zero counts included."""
     meds = load(spark, data_dir, "patient_med").distinct()

@@ -502,6 +502,17 @@ FROM checked c JOIN guest g ON g.guest_id = c.patient_id
 WHERE len(c.violations) = 0 ORDER BY c.patient_med_id
 """
 
+ACTIVE_PRESCRIPTIONS_PER_PATIENT = _PRESCRIPTIONS_CHECKED + """
+SELECT c.patient_id, g.full_name AS patient_name, COUNT(*) AS active_prescriptions,
+       COUNT(DISTINCT c.med_name) AS medicines,
+       CAST(SUM(c.dose_mg) AS DECIMAL(16,2)) AS total_dose_mg
+FROM checked c JOIN guest g ON g.guest_id = c.patient_id
+WHERE len(c.violations) = 0 AND c.start_dt <= DATE '2025-07-01'
+  AND (c.end_dt IS NULL OR c.end_dt >= DATE '2025-07-01')
+GROUP BY c.patient_id, g.full_name
+ORDER BY c.patient_id
+"""
+
 PRESCRIPTION_RULE_COUNTS = """
 WITH meds AS (SELECT DISTINCT * FROM patient_med)
 SELECT 'patient_fk' AS rule, COUNT(*) AS violations FROM meds m
@@ -513,7 +524,6 @@ UNION ALL SELECT 'dose_non_negative', COUNT(*) FROM meds WHERE dose_mg < 0
 UNION ALL SELECT 'date_order', COUNT(*) FROM meds WHERE end_dt < start_dt
 """
 
-# Job name -> statement stating its result.
 SUBTREE_CATALOGUE_PRICES = """
 WITH RECURSIVE e AS (SELECT DISTINCT parent_id, child_id FROM hier WHERE child_id IS NOT NULL),
 reached(node) AS (
@@ -569,6 +579,7 @@ SELECT room_type_id, type_name, month, stays, occupied_nights, room_nights,
 FROM line
 """
 
+# Job name -> statement stating its result.
 QUERIES: dict[str, str] = {
     "booking_total_cost": BILL_PER_STAY,
     "bookings_without_charges": STAYS_WITHOUT_CHARGES,
@@ -620,6 +631,7 @@ QUERIES: dict[str, str] = {
     "hierarchy_rollup_prices": SUBTREE_CATALOGUE_PRICES,
     "validate_prescriptions": PRESCRIPTION_VIOLATIONS,
     "prescription_report": ACCEPTED_PRESCRIPTIONS_WITH_PATIENT,
+    "active_prescriptions": ACTIVE_PRESCRIPTIONS_PER_PATIENT,
     "prescription_rule_summary": PRESCRIPTION_RULE_COUNTS,
     "stream_apply_service_changes": FRAGMENT_A_AFTER_CHANGES,
     "stream_audit_totals": AUDIT_TRAIL_PREVIOUS_TOTAL,
