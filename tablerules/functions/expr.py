@@ -33,6 +33,13 @@ def node_type(depth: Column) -> Column:
             .otherwise(F.lit("SERVICE")))
 
 
+def days_before(ts: Column, days: int | Column) -> Column:
+    """The point in time ``days`` whole days before ``ts``, keeping its time of day
+    (``date_sub`` would drop it)."""
+    n = days if isinstance(days, Column) else F.lit(days)
+    return ts - F.make_dt_interval(days=n)
+
+
 def money_text(value: Column) -> Column:
     """Money as text with exactly two decimals and no grouping (``95.00``)."""
     return value.cast("decimal(38,2)").cast("string")

@@ -326,3 +326,13 @@ def test_strict_validation_raises_with_the_offending_rows(spark):
     with pytest.raises(quality.RuleViolation) as err:
         quality.validate(rows, rules, strict=True)
     assert [(r.id, r.violations) for r in err.value.rows] == [(2, ["dose_not_negative"])]
+
+
+def test_days_before_keeps_the_time_of_day(spark):
+    from tablerules.functions.expr import days_before
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 2, 18, 30), 2), (dt.datetime(2024, 3, 1, 0, 0), 1),
+                                (None, 3)], "ts timestamp_ntz, n int")
+    got = [r.back for r in df.select(days_before(F.col("ts"), F.col("n")).alias("back")).collect()]
+    assert got == [dt.datetime(2025, 2, 28, 18, 30), dt.datetime(2024, 2, 29, 0, 0), None]
+    fixed = df.select(days_before(F.col("ts"), 10).alias("back")).first().back
+    assert fixed == dt.datetime(2025, 2, 20, 18, 30)
