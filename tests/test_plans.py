@@ -45,8 +45,8 @@ def columns(schema: str) -> set[str]:
 @pytest.fixture(scope="module")
 def tables(spark):
     d = sf_dir("sf0.001")
-    names = ["booking", "guest", "room", "room_type", "charge", "service", "service_booking",
-             "service_change"]
+    names = ["booking", "guest", "room", "room_type", "charge", "payment", "service",
+             "service_booking", "service_change"]
     return {n: load(spark, d, n) for n in names}
 
 
@@ -62,11 +62,16 @@ def built(t, name):
         "admission": lambda: intervals.admit_intervals(t["booking"]),
         "change_merge": lambda: changes.apply_changes(a.drop("fragment"), t["service_change"]),
         "audit": lambda: audit.audit_totals(a, t["service_change"]),
+        "guest_summary": lambda: reports.guest_summary(t["booking"], t["guest"], t["room"],
+                                                       t["room_type"], t["charge"],
+                                                       t["payment"]),
+        "purchase_revenue": lambda: reports.purchases_by_month(t["service_booking"]),
     }[name]()
 
 
 @pytest.mark.parametrize("name", ["bill", "high_charges", "purchases", "overlap_pairs",
-                                  "occupancy", "admission", "change_merge", "audit"])
+                                  "occupancy", "admission", "change_merge", "audit",
+                                  "guest_summary", "purchase_revenue"])
 def test_no_cartesian_product_or_row_udf(tables, name):
     text = plan_text(built(tables, name))
     assert "CartesianProduct" not in text
@@ -93,3 +98,14 @@ def test_filters_reach_the_scan(tables):
     assert any("In(service_id" in pushed for pushed, _ in s["service_booking"])
     s = scans(plan_text(tables["service"].where(F.col("fragment") == "A").select("service_id")))
     assert any("EqualTo(fragment,A)" in pushed for pushed, _ in s["service"])
+
+
+def test_purchase_revenue_leaves_the_buyer_unread(tables):
+    s = scans(plan_text(built(tables, "purchase_revenue")))
+    assert columns(s["service_booking"][0][1]) == {"service_booking_id", "service_id",
+                                                   "booking_date", "amount"}
+
+
+def test_guest_summary_joins_guests_once(tables):
+    s = scans(plan_text(built(tables, "guest_summary")))
+    assert len(s["guest"]) == 1 and len(s["booking"]) == 1
