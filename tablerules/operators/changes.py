@@ -47,7 +47,9 @@ def assign_keys(rows: DataFrame, existing: DataFrame, key: str, order: list[str]
     top = existing.agg(F.max(key)).first()[0]
     start = 0 if top is None else int(top)
     ranked = dense_position(rows, "_rank", order, bucket)
-    return ranked.withColumn(out or key, F.lit(start) + F.col("_rank")).drop("_rank")
+    # Keys are 64-bit whatever the size of the largest stored one.
+    new_key = F.lit(start).cast("long") + F.col("_rank").cast("long")
+    return ranked.withColumn(out or key, new_key).drop("_rank")
 
 
 def insert_ignore(table: DataFrame, rows: DataFrame, key: list[str],

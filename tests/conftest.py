@@ -70,3 +70,18 @@ def assert_same_bag(spark_rows, sql_rows, label: str = ""):
         only_b = list((b - a).items())[:5]
         raise AssertionError(f"{label}: {sum(a.values())} vs {sum(b.values())} rows; "
                              f"only in Spark {only_a}; only in SQL {only_b}")
+
+
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date",
+              "BOOLEAN": "boolean", "DOUBLE": "double", "TIMESTAMP": "timestamp_ntz",
+              "SMALLINT": "smallint"}
+
+
+def duck_type(t) -> str:
+    """A DuckDB result type in Spark's ``simpleString`` spelling."""
+    t = str(t)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    if t.endswith("[]"):
+        return f"array<{duck_type(t[:-2])}>"
+    return DUCK_TYPES.get(t, t)

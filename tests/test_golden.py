@@ -279,6 +279,18 @@ def test_keys_continue_without_gaps(spark, monkeypatch):
     assert [p[2] for p in pairs] == list(range(41, 52))
 
 
+def test_new_keys_are_64_bit_across_the_32_bit_limit(spark):
+    top = 2**31 - 2
+    stored = spark.createDataFrame([(top,), (7,)], "booking_id long")
+    rows = spark.createDataFrame([(i, i % 3) for i in range(1, 6)], "booking_id long, d long")
+    got = changes.assign_keys(rows, stored, "booking_id", ["d", "booking_id"], None, "new_id")
+    assert dict(got.dtypes)["new_id"] == "bigint"
+    assert sorted(r.new_id for r in got.collect()) == list(range(top + 1, top + 6))
+    small = changes.assign_keys(rows, spark.createDataFrame([(3,)], "booking_id long"),
+                                "booking_id", ["d", "booking_id"], None, "new_id")
+    assert dict(small.dtypes)["new_id"] == "bigint"
+
+
 def test_null_passes_checks_but_not_required(spark):
     df = spark.createDataFrame([(1, None, None), (2, -1, "x"), (3, 1, None)],
                                "id long, amount int, name string")

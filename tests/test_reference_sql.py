@@ -1,11 +1,11 @@
 """Every job that has a reference statement returns exactly the statement's rows
-(as a bag) and columns, on the small and medium data sets and on the odd one."""
+(as a bag), column names and column types, on the small and medium data sets and on the odd one."""
 
 from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_bag, duck, sf_dir
+from conftest import assert_same_bag, duck, duck_type, sf_dir
 from tablerules.plans import catalogue, hierarchy, prescriptions, stays
 from tablerules.plans.sql import QUERIES
 from tablerules.streaming import bookings as stream_bookings
@@ -34,4 +34,6 @@ def test_job_matches_reference_sql(spark, name, folder):
     cols = [c[0] for c in res.description]
     want = res.fetchall()
     assert df.columns == cols
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        duck_type(c[1]) for c in res.description]
     assert_same_bag(got, want, f"{name}@{folder}")
