@@ -19,10 +19,13 @@ from tablerules.operators.prefix import plan_buckets, previous, running
 
 TOTAL = "decimal(20,2)"
 
+# The label every audit row carries in ``key_col``.
+LABEL = "SERVICE_TOTAL"
+
 
 def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
                  seq: str = "seq", op: str = "op", measure: str = "price",
-                 changed_at: str = "changed_at", label: str = "SERVICE_TOTAL",
+                 changed_at: str = "changed_at", label: str = LABEL,
                  before: str = "previous", rows_per_bucket: int | None = None) -> DataFrame:
     """One audit row per distinct statement ``seq``, no-op statements included:
     ``(seq, bef_total, aft_total, changed_at, key_col)``.
