@@ -106,18 +106,19 @@ def previous(df: DataFrame, value: Column, out: str, order: list[str],
     parts = list(partition or [])
     if bucket is None:
         return df.withColumn(out, F.lag(value).over(Window.partitionBy(*parts).orderBy(*order)))
-    b = df.withColumn(_BK, bucket).withColumn("_val", value)
+    b = df.withColumn(_BK, bucket).withColumn("_prefix_val", value)
     order_struct = F.struct(*[F.col(c) for c in order])
     summary = (b.groupBy(*parts, _BK)
-               .agg(F.max_by(F.col("_val"), order_struct).alias("_last")))
+               .agg(F.max_by(F.col("_prefix_val"), order_struct).alias("_prefix_last")))
     ws = Window.partitionBy(*parts).orderBy(_BK)
-    summary = summary.withColumn("_before", F.lag("_last").over(ws)).drop("_last")
+    summary = (summary.withColumn("_prefix_before", F.lag("_prefix_last").over(ws))
+               .drop("_prefix_last"))
     b = b.join(summary, parts + [_BK], "left")
     w = Window.partitionBy(*parts, _BK).orderBy(*order)
     rn = F.row_number().over(w)
-    b = b.withColumn(out, F.when(rn == 1, F.col("_before"))
-                     .otherwise(F.lag("_val").over(w)))
-    return b.drop(_BK, "_val", "_before")
+    b = b.withColumn(out, F.when(rn == 1, F.col("_prefix_before"))
+                     .otherwise(F.lag("_prefix_val").over(w)))
+    return b.drop(_BK, "_prefix_val", "_prefix_before")
 
 
 def dense_position(df: DataFrame, out: str, order: list[str], bucket: Column | None

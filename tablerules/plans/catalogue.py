@@ -255,6 +255,14 @@ def audit_trail_by_transaction(spark: SparkSession, data_dir: str, out_dir: str
     return out.save(per_txn, "audit_by_transaction").orderBy("first_seq", "txn_id")
 
 
+def service_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of the log to a fragment-A service with the price before and after
+    it, by seq and service."""
+    a, _ = fragment_parts(spark, data_dir)
+    return (changes.value_changes(a, _changes(spark, data_dir))
+            .orderBy("seq", "service_id"))
+
+
 def latest_audit_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of the price-total audit trail (latest time, then largest seq)."""
     a, _ = fragment_parts(spark, data_dir)

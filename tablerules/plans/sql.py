@@ -539,6 +539,21 @@ FROM below b LEFT JOIN catalogue c ON c.service_id = b.node_id
 GROUP BY b.ancestor_id ORDER BY node_id
 """
 
+PRICE_BEFORE_AND_AFTER_EACH_CHANGE = """
+WITH log AS (
+  SELECT DISTINCT seq, op, service_id, CASE WHEN op = 'upsert' THEN price END AS price
+  FROM service_change WHERE op IN ('upsert', 'delete') AND service_id IS NOT NULL),
+versions AS (
+  SELECT service_id, CAST(-9223372036854775808 AS BIGINT) AS seq, NULL AS op, price
+  FROM service WHERE fragment = 'A'
+  UNION ALL SELECT service_id, seq, op, price FROM log),
+ordered AS (
+  SELECT *, LAG(price) OVER (PARTITION BY service_id ORDER BY seq) AS price_before
+  FROM versions)
+SELECT seq, service_id, op, price_before, price AS price_after
+FROM ordered WHERE op IS NOT NULL ORDER BY seq, service_id
+"""
+
 PURCHASES_PER_SERVICE_AND_MONTH = """
 SELECT service_id, CAST(date_trunc('month', booking_date) AS DATE) AS month,
        COUNT(*) AS purchases, CAST(SUM(amount) AS DECIMAL(20,2)) AS total_amount
@@ -614,6 +629,7 @@ QUERIES: dict[str, str] = {
     "admit_change_transactions": CHANGE_TRANSACTION_VERDICTS,
     "audit_service_totals": AUDIT_TRAIL_PREVIOUS_TOTAL,
     "audit_service_totals_high_water": AUDIT_TRAIL_HIGHEST_EARLIER_TOTAL,
+    "service_price_changes": PRICE_BEFORE_AND_AFTER_EACH_CHANGE,
     "latest_audit_row": NEWEST_AUDIT_ROW,
     "flag_over_limit": PRICES_OVER_LIMIT_FLAGS,
     "enforce_price_limit": PRICE_LIMIT_REJECTIONS,

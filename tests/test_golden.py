@@ -348,3 +348,18 @@ def test_days_before_keeps_the_time_of_day(spark):
     assert got == [dt.datetime(2025, 2, 28, 18, 30), dt.datetime(2024, 2, 29, 0, 0), None]
     fixed = df.select(days_before(F.col("ts"), 10).alias("back")).first().back
     assert fixed == dt.datetime(2025, 2, 20, 18, 30)
+
+
+def test_value_changes_split_in_ranges_equal_the_plain_scan(spark, monkeypatch):
+    from conftest import sf_dir
+    from tablerules.plans.catalogue import fragment_parts
+    from tablerules.sources import load
+    d = sf_dir("odd")
+    a, _ = fragment_parts(spark, d)
+    log = load(spark, d, "service_change")
+    plain = changes.value_changes(a, log).collect()
+    monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 5)
+    monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 7)
+    split = changes.value_changes(a, log).collect()
+    assert sorted(map(tuple, split), key=repr) == sorted(map(tuple, plain), key=repr)
+    assert len(plain) > 0
