@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BK = "_bucket"
+_BK = "_prefix_bucket"
 
 # Rows one task may scan in order before the work is split into ranges.
 MAX_TASK_ROWS = 4_000_000
@@ -83,18 +83,19 @@ def running(df: DataFrame, value: Column, how: str, out: str, order: list[str],
         w = (Window.partitionBy(*parts).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, frame_end))
         return df.withColumn(out, _agg(how, value).over(w))
-    b = df.withColumn(_BK, bucket).withColumn("_val", value)
-    summary = b.groupBy(*parts, _BK).agg(_agg(how, F.col("_val")).alias("_bagg"))
+    b = df.withColumn(_BK, bucket).withColumn("_prefix_val", value)
+    summary = b.groupBy(*parts, _BK).agg(_agg(how, F.col("_prefix_val")).alias("_prefix_bagg"))
     ws = (Window.partitionBy(*parts).orderBy(_BK)
           .rowsBetween(Window.unboundedPreceding, -1))
     merge = "sum" if how in ("sum", "count") else how
-    summary = summary.withColumn("_earlier", _agg(merge, F.col("_bagg")).over(ws)).drop("_bagg")
+    summary = (summary.withColumn("_prefix_earlier", _agg(merge, F.col("_prefix_bagg")).over(ws))
+               .drop("_prefix_bagg"))
     b = b.join(summary, parts + [_BK], "left")
     w = (Window.partitionBy(*parts, _BK).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
-    b = b.withColumn("_inside", _agg(how, F.col("_val")).over(w))
-    return (b.withColumn(out, _combine(how, F.col("_earlier"), F.col("_inside")))
-            .drop(_BK, "_val", "_earlier", "_inside"))
+    b = b.withColumn("_prefix_inside", _agg(how, F.col("_prefix_val")).over(w))
+    return (b.withColumn(out, _combine(how, F.col("_prefix_earlier"), F.col("_prefix_inside")))
+            .drop(_BK, "_prefix_val", "_prefix_earlier", "_prefix_inside"))
 
 
 def previous(df: DataFrame, value: Column, out: str, order: list[str],
@@ -128,10 +129,12 @@ def dense_position(df: DataFrame, out: str, order: list[str], bucket: Column | N
     if bucket is None:
         return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))
     b = df.withColumn(_BK, bucket)
-    counts = b.groupBy(_BK).agg(F.count(F.lit(1)).alias("_n"))
+    counts = b.groupBy(_BK).agg(F.count(F.lit(1)).alias("_prefix_n"))
     ws = Window.orderBy(_BK).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(ws), F.lit(0))).drop("_n")
+    counts = (counts.withColumn("_prefix_offset",
+                                F.coalesce(F.sum("_prefix_n").over(ws), F.lit(0)))
+              .drop("_prefix_n"))
     b = b.join(counts, [_BK], "left")
     w = Window.partitionBy(_BK).orderBy(*order)
-    return (b.withColumn(out, F.col("_offset") + F.row_number().over(w))
-            .drop(_BK, "_offset"))
+    return (b.withColumn(out, F.col("_prefix_offset") + F.row_number().over(w))
+            .drop(_BK, "_prefix_offset"))
