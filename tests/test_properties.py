@@ -1,7 +1,7 @@
 """Properties over random small inputs: splitting and recombining fragments restores
 the table, validation loses and invents no row, and admission, change merges, audit
-totals and transitive closure equal plain sequential models whatever the input
-partitioning."""
+totals, transitive closure, month occupancy and hierarchy descendants equal plain
+sequential models whatever the input partitioning."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from test_intervals import replay_admission
 from tablerules.functions.rules import Check, NotNull
 from tablerules.operators import audit, changes, fragments, graph, intervals, quality
+from tablerules.operators.reports import occupancy_by_month
 
 SETTINGS = settings(max_examples=10, deadline=None,
                     suppress_health_check=[HealthCheck.too_slow,
@@ -149,3 +150,64 @@ def test_transitive_closure_equals_model(spark, edges, noise):
         depth += 1
     got = {(r.subclass, r.superclass, r.depth) for r in graph.transitive_closure(df).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(stays=st.lists(st.tuples(st.integers(1, 4), st.integers(0, 90), st.integers(-5, 70)),
+                      max_size=20),
+       parts=st.integers(1, 5))
+def test_occupancy_equals_day_by_day_count(spark, stays, parts):
+    day0 = dt.date(2024, 1, 15)
+    rows = [(i + 1, room, day0 + dt.timedelta(days=s), day0 + dt.timedelta(days=s + n))
+            for i, (room, s, n) in enumerate(stays)]
+    df = spark.createDataFrame(rows, "booking_id long, room_id long, check_in date, check_out date")
+    rooms = spark.createDataFrame([(1, 10), (2, 10), (3, 20)], "room_id long, room_type_id long")
+    types = spark.createDataFrame([(10, "Double"), (20, "Suite")], "room_type_id long, type_name string")
+    nights = {}
+    for _, room, ci, co in rows:
+        if room not in (1, 2, 3):
+            continue
+        kind = 10 if room in (1, 2) else 20
+        day = ci
+        while day < co:
+            cell = (kind, day.replace(day=1))
+            nights[cell] = nights.get(cell, 0) + 1
+            day += dt.timedelta(days=1)
+    stays_per = {}
+    for i, room, ci, co in rows:
+        if room not in (1, 2, 3):
+            continue
+        kind = 10 if room in (1, 2) else 20
+        months = {(ci + dt.timedelta(days=k)).replace(day=1) for k in range((co - ci).days)}
+        for m in months:
+            stays_per[(kind, m)] = stays_per.get((kind, m), 0) + 1
+    got = {(r.room_type_id, r.month): (r.stays, r.occupied_nights)
+           for r in occupancy_by_month(df.repartition(parts), rooms, types).collect()}
+    assert got == {cell: (stays_per[cell], n) for cell, n in nights.items()}
+
+
+@SETTINGS
+@given(edges=st.lists(st.tuples(st.integers(0, 9), st.integers(1, 4)), max_size=16),
+       roots=st.lists(st.integers(0, 9), min_size=1, max_size=3, unique=True))
+def test_descendant_pairs_equal_closure_model(spark, edges, roots):
+    # Edges go from a lower to a higher node number, so no walk can loop.
+    links = {(a, a + d) for a, d in edges}
+    rows = [(None, r, "root") for r in roots] + [(a, b, "edge") for a, b in links]
+    df = spark.createDataFrame(rows, "parent_id long, child_id long, relation_type string")
+    below = {}
+    for a, b in links:
+        below.setdefault(a, set()).add(b)
+
+    def reach(n):
+        seen, todo = {n}, [n]
+        while todo:
+            for c in below.get(todo.pop(), ()):
+                if c not in seen:
+                    seen.add(c)
+                    todo.append(c)
+        return seen
+
+    reached = set().union(*(reach(r) for r in roots))
+    want = {(n, m) for n in reached for m in reach(n)}
+    got = {(r.ancestor_id, r.node_id) for r in graph.descendant_pairs(df).collect()}
+    assert got == want
