@@ -8,13 +8,17 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import sf_dir
+from tablerules.functions.expr import days_before
 from tablerules.functions.rules import Check, ForeignKey, NotNull
 from tablerules.operators import audit, changes, fragments, graph, intervals, limits, prefix
 from tablerules.operators import quality, reports
-from tablerules.plans.catalogue import change_rules
+from tablerules.plans.catalogue import change_rules, fragment_parts
 from tablerules.plans.hierarchy import expanded_report
 from tablerules.plans.prescriptions import prescription_rules
 from tablerules.plans.stays import free_rooms
+from tablerules.sources import load
+from tablerules.sources.schemas import SPECS
 
 CAT = "service_id long, service_name string, service_type string, price decimal(10,2), status string"
 CHG = ("seq long, txn_id long, op string, changed_at timestamp_ntz, service_id long, "
@@ -258,7 +262,6 @@ def test_stays_bills_and_room_release(spark):
 
 
 def test_defaults_only_for_omitted_columns(spark):
-    from tablerules.sources.schemas import SPECS
     given = spark.createDataFrame([(1, None), (2, "Cancelled")], "booking_id long, status string")
     omitted = spark.createDataFrame([(3,)], "booking_id long")
     a = changes.with_defaults(given, SPECS["booking"])
@@ -341,7 +344,6 @@ def test_strict_validation_raises_with_the_offending_rows(spark):
 
 
 def test_days_before_keeps_the_time_of_day(spark):
-    from tablerules.functions.expr import days_before
     df = spark.createDataFrame([(dt.datetime(2025, 3, 2, 18, 30), 2), (dt.datetime(2024, 3, 1, 0, 0), 1),
                                 (None, 3)], "ts timestamp_ntz, n int")
     got = [r.back for r in df.select(days_before(F.col("ts"), F.col("n")).alias("back")).collect()]
@@ -351,9 +353,6 @@ def test_days_before_keeps_the_time_of_day(spark):
 
 
 def test_value_changes_split_in_ranges_equal_the_plain_scan(spark, monkeypatch):
-    from conftest import sf_dir
-    from tablerules.plans.catalogue import fragment_parts
-    from tablerules.sources import load
     d = sf_dir("odd")
     a, _ = fragment_parts(spark, d)
     log = load(spark, d, "service_change")
