@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerules.llm.common import keep
@@ -19,17 +19,17 @@ def connect(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     stars = keep(spark, links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "stars")
+    seen = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = keep(spark, both.where("b > a").join(keep(spark, least, "least"), "a").select(
-            F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "stars")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(keep(spark, least, "least"), "a")
-        new = keep(spark, small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                   .unionByName(small.select("a", F.col("m").alias("b")))
-                   .where("a <> b").distinct(), "stars")
-        same = new.exceptAll(stars).isEmpty() and stars.exceptAll(new).isEmpty()
-        stars = new
-        if same:
+        large = both.where("b > a").join(keep(spark, least, "least"), "a").select(
+            F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = large.withColumn("m", F.min("b").over(Window.partitionBy("a")))
+        stars = keep(spark, small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                     .unionByName(small.select("a", F.col("m").alias("b")))
+                     .where("a <> b").distinct(), "stars")
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
             return stars.select(F.col("a").alias("id"), F.col("b").alias("class"))
+        seen = state

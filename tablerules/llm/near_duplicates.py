@@ -6,10 +6,11 @@ with a probability equal to their weighted Jaccard similarity. Bands of samples
 bucket keys; texts that meet in a bucket are compared exactly, and the pairs that are
 similar enough are joined into classes.
 
-Equal texts are taken together first. In a bucket, all texts are compared with one of
-them; only texts that are still in another class than most of the bucket are then compared
-with all its texts. So a bucket of many copies costs as many comparisons as it has texts,
-and no pair of different texts in a bucket is passed over.
+Equal texts are taken together first. All texts of a bucket are compared with its most
+central one, which shares the most buckets with others: copies of a text lie around it.
+Texts that are still apart from most of their bucket are then compared with every text of a
+small bucket, and with several texts of a large one in each of their bands. So the number
+of comparisons grows with the number of texts, however many copies of one there are.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from tablerules.llm.components import connect
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 12, 4
+RARITY = 0.2             # how much more a shingle of one text weighs than one of all
 CELLS = 1 << 18          # of the table of document frequencies
-PIVOT_ROUNDS = 2
+SMALL = 50               # texts of a bucket in which all pairs are compared
+PIVOTS = 3               # texts of a larger one that those apart are compared with
 SLICE_BYTES = 256 << 10
 
 
@@ -57,11 +60,11 @@ def _present():
 
 def rarity(docs: DataFrame) -> np.ndarray:
     """The weight of a shingle by its cell in a table of document frequencies: from 1 for
-    shingles in every text to 2 for the rarest. The narrow range keeps copies together
-    when a few of their words are changed, which makes new, rare shingles."""
+    shingles in every text to 1 + RARITY for the rarest. The narrow range keeps copies
+    together when a few of their words are changed, which makes new, rare shingles."""
     seen = summed_vector(docs, CELLS, _present)
     top = np.log(max(2, seen.max(initial=0) + 1))
-    return (2 - np.log(seen + 1) / top).astype(np.float32)
+    return (1 + RARITY * (1 - np.log(seen + 1) / top)).astype(np.float32)
 
 
 class Samples:
@@ -156,8 +159,10 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands:
         F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "texts")
 
     met = texts.select("id", F.explode("keys").alias("key"))
-    shared = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    met = keep(spark, met.join(keep(spark, shared, "shared"), "key"), "buckets")
+    shared = keep(spark, met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    met = keep(spark, met.join(shared, "key"), "met")
+    centre = met.groupBy("id").agg(F.sum("n").alias("centre"))
+    met = keep(spark, met.join(centre, "id"), "buckets")
     body = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     body = keep(spark, body.dropDuplicates(["doc_id"]), "candidates")
 
@@ -170,34 +175,26 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands:
             _similarity(rare), "a long, b long, similarity double")
         return keep(spark, measured.where(F.col("similarity") >= similarity).select("a", "b"), "links")
 
-    links, classes = None, None
-    for turn in range(PIVOT_ROUNDS + 1):
-        placed = met.withColumn("class", F.col("id")) if classes is None else met.join(
-            classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        placed = keep(spark, placed.select("key", "id", "class"), "placed")
-        sizes = placed.groupBy("key", "class").agg(
-            F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("pivot"))
-        heads = keep(spark, sizes.groupBy("key").agg(
-            F.count("*").alias("classes"), F.max_by(F.struct("class", "pivot"), F.struct(
-                "n", "class")).alias("head")).where("classes > 1").select("key", "head.*"), "heads")
-        if heads.isEmpty():
-            break
-        heads = heads.withColumnsRenamed({"class": "main"})
-        apart = placed.join(heads, "key").where("class <> main")
-        if turn < PIVOT_ROUNDS:
-            pairs = apart.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b"))
-        else:
-            others = placed.select("key", F.col("id").alias("with"), F.col("class").alias("their"))
-            pairs = (keep(spark, apart, "apart").join(others, "key").where("class <> their")
-                     .select(F.greatest("id", "with").alias("a"), F.least("id", "with").alias("b")))
-        new = similar(pairs)
-        links = new if links is None else links.unionByName(new)
-        classes = connect(links)
-    named = texts.select("name", "id")
-    if classes is not None:
-        named = named.join(classes, "id", "left").select("name", F.coalesce("class", "id").alias("class_id"))
-    else:
-        named = named.withColumnRenamed("id", "class_id")
+    def pair(one: str, other: str) -> tuple:
+        return F.greatest(one, other).alias("a"), F.least(one, other).alias("b")
+
+    middle = met.groupBy("key").agg(F.max_by("id", F.struct("centre", "id")).alias("pivot"))
+    links = similar(met.join(keep(spark, middle, "middle"), "key").where("id <> pivot")
+                    .select(*pair("id", "pivot")))
+    placed = keep(spark, met.join(connect(links), "id", "left").select(
+        "key", "id", "n", F.coalesce("class", "id").alias("class")), "placed")
+    picks = [F.min_by("id", F.xxhash64("id", "key", F.lit(i))) for i in range(PIVOTS)]
+    parts = placed.groupBy("key", "class").agg(F.count("*").alias("size"), F.array(*picks).alias("pivots"))
+    main = keep(spark, parts.groupBy("key").agg(
+        F.count("*").alias("classes"), F.max_by(F.struct(F.col("class").alias("main"), "pivots"), F.struct(
+            "size", "class")).alias("most")).where("classes > 1").select("key", "most.*"), "main")
+    apart = keep(spark, placed.join(main, "key").where("class <> main"), "apart")
+    few = placed.where(F.col("n") <= SMALL).select("key", F.col("id").alias("with"), F.col("class").alias("their"))
+    pairs = (apart.where(F.col("n") > SMALL).select("id", F.explode("pivots").alias("with"))
+             .unionByName(apart.join(few, "key").where("class <> their").select("id", "with")))
+    classes = connect(links.unionByName(similar(pairs.select(*pair("id", "with")))))
+    named = texts.select("name", "id").join(classes, "id", "left").select(
+        "name", F.coalesce("class", "id").alias("class_id"))
     return (sketches.select("doc_id", "name").join(keep(spark, named, "classes"), "name", "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")))
 
