@@ -71,33 +71,28 @@ def match_notices(blocks: DataFrame, notices: dict[str, str] = NOTICES,
     of the notice's words. ``blocks`` has the distinct notice words of each block as an
     array ``words``; equal arrays are joined once."""
     spark = blocks.sparkSession
-    sets = blocks.groupBy("words").agg(F.count("*").alias("n"))
-    order = (sets.select(F.explode("words").alias("word"), "n").groupBy("word")
-             .agg(F.sum("n").alias("n")))
-    templates = spark.createDataFrame(list(notices.items()), "notice string, text string").select(
-        "notice", F.explode(F.array_distinct(F.split(plain(F.col("text")), " "))).alias("word"))
-
-    def ranked(rows: DataFrame, key: str) -> DataFrame:
-        """The rows' words in global order, rarest first, with each word's position."""
-        listed = rows.join(order, "word", "left").groupBy(key).agg(F.array_sort(F.collect_list(
-            F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("sorted"))
-        return listed.select(key, F.size("sorted").alias(f"{key}_size"),
-                             F.posexplode("sorted.word").alias(f"{key}_at", "word"))
-
-    need = F.ceil(F.col("notice_size") * threshold - 1e-9)
-    prefixes = ranked(templates, "notice").where(
-        F.col("notice_at") <= F.col("notice_size") - need)
-    left = F.least(F.col("notice_size") - F.col("notice_at"), F.col("words_size") - F.col("words_at"))
-    pairs = (ranked(sets.select("words", F.explode("words").alias("word")), "words")
-             .join(F.broadcast(prefixes), "word")
-             .where((F.col("words_size") >= need))
-             .groupBy("words", "notice", "notice_size")
+    sets = keep(spark, blocks.groupBy("words").agg(F.count("*").alias("n")), "blocks")
+    seen = {r.word: r.n for r in sets.select(F.explode("words").alias("word"), "n").groupBy("word")
+            .agg(F.sum("n").alias("n")).collect()}  # at most the notices' own words
+    templates = {k: sorted(set(_words(t)), key=lambda w: (seen.get(w, 0), w)) for k, t in notices.items()}
+    order = sorted({w for t in templates.values() for w in t}, key=lambda w: (seen.get(w, 0), w))
+    need = {k: ceil(len(t) * threshold - 1e-9) for k, t in templates.items()}
+    prefixes = spark.createDataFrame(
+        [(w, k, i, len(t), need[k], t) for k, t in templates.items()
+         for i, w in enumerate(t[:len(t) - need[k] + 1])],
+        "word string, notice string, notice_at int, notice_size int, need int, all array<string>")
+    ranks = F.array(*map(F.lit, order))
+    ranked = sets.select("words", F.size("words").alias("size"), F.posexplode(F.array_sort(
+        F.transform("words", lambda w: F.array_position(ranks, w)))).alias("at", "rank"))
+    ranked = ranked.withColumn("word", F.element_at(ranks, F.col("rank").cast("int")))
+    left = F.least(F.col("notice_size") - F.col("notice_at"), F.col("size") - F.col("at"))
+    pairs = (ranked.join(F.broadcast(prefixes), "word").where(F.col("size") >= F.col("need"))
+             .groupBy("words", "notice", "notice_size", "need", "all")
              .agg(F.min(F.struct("notice_at", left.alias("left"))).alias("first"))
-             .where(F.col("first.left") >= need))
-    known = templates.groupBy("notice").agg(F.collect_list("word").alias("all"))
-    share = F.size(F.array_intersect("words", "all")) / F.col("notice_size")
-    return (pairs.join(F.broadcast(known), "notice").select("words", "notice", share.alias("share"))
-            .where(F.col("share") >= threshold - 1e-9))
+             .where(F.col("first.left") >= F.col("need")))
+    shared = F.size(F.array_intersect("words", "all"))
+    return pairs.where(shared >= F.col("need")).select(
+        "words", "notice", (shared / F.col("notice_size")).alias("share"))
 
 
 def find_licences(docs: DataFrame, notices: dict[str, str] = NOTICES,

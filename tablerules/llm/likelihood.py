@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablerules.llm.common import LETTERS, keep, map_texts, raw_texts, slices
 
-HEAD_WORDS = 200_000     # most frequent words whose counts every task holds
+HEAD_WORDS = 120_000     # most frequent words whose counts every task holds
 ROUNDS = 2               # of fitting the piece scores
 START = "▁"         # stands before each word, as in the vocabulary
 END = b""                # the end of a text; no word is empty
