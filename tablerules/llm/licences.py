@@ -86,13 +86,12 @@ def match_notices(blocks: DataFrame, notices: dict[str, str] = NOTICES,
         F.transform("words", lambda w: F.array_position(ranks, w)))).alias("at", "rank"))
     ranked = ranked.withColumn("word", F.element_at(ranks, F.col("rank").cast("int")))
     left = F.least(F.col("notice_size") - F.col("notice_at"), F.col("size") - F.col("at"))
-    pairs = (ranked.join(F.broadcast(prefixes), "word").where(F.col("size") >= F.col("need"))
-             .groupBy("words", "notice", "notice_size", "need", "all")
-             .agg(F.min(F.struct("notice_at", left.alias("left"))).alias("first"))
-             .where(F.col("first.left") >= F.col("need")))
     shared = F.size(F.array_intersect("words", "all"))
-    return pairs.where(shared >= F.col("need")).select(
-        "words", "notice", (shared / F.col("notice_size")).alias("share"))
+    # The first shared word leaves the most room, so a matching pair has a row that passes.
+    return (ranked.join(F.broadcast(prefixes), "word")
+            .where((F.col("size") >= F.col("need")) & (left >= F.col("need")))
+            .where(shared >= F.col("need"))
+            .select("words", "notice", (shared / F.col("notice_size")).alias("share")).distinct())
 
 
 def find_licences(docs: DataFrame, notices: dict[str, str] = NOTICES,
