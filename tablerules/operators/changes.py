@@ -197,7 +197,8 @@ def admit_batches(rows: DataFrame, rules: list[Rule], batch: str,
     """All-or-nothing admission: a batch (transaction) is admitted only if none of its
     rows breaks a rule. Returns ``(admitted_rows, batch_verdicts)`` where each verdict
     row is ``(batch, accepted, row_count, failed_rules)``; ``row_count`` counts
-    distinct rows and ``failed_rules`` the distinct broken rule names, sorted.
+    distinct rows and ``failed_rules`` the distinct broken rule names, sorted. Rows
+    without a batch id form one batch.
     """
     cols = row_columns or rows.columns
     distinct_rows = rows.select(*cols).distinct()
@@ -206,11 +207,13 @@ def admit_batches(rows: DataFrame, rules: list[Rule], batch: str,
                 .distinct()
                 .groupBy(batch).agg(F.array_sort(F.collect_list("_rule")).alias("failed_rules")))
     counts = distinct_rows.groupBy(batch).agg(F.count(F.lit(1)).alias("row_count"))
-    verdicts = (counts.join(per_rule, batch, "left")
+    per_rule = per_rule.withColumnRenamed(batch, "_batch")
+    verdicts = (counts.join(per_rule, F.col(batch).eqNullSafe(F.col("_batch")), "left")
                 .select(batch,
                         F.col("failed_rules").isNull().alias("accepted"),
                         F.col("row_count"),
                         F.coalesce(F.col("failed_rules"),
                                    F.array().cast("array<string>")).alias("failed_rules")))
-    admitted = distinct_rows.join(verdicts.where("accepted").select(batch), batch, "left_semi")
+    good = verdicts.where("accepted").select(F.col(batch).alias("_batch"))
+    admitted = distinct_rows.join(good, F.col(batch).eqNullSafe(F.col("_batch")), "left_semi")
     return admitted, verdicts

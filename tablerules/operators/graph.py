@@ -33,8 +33,7 @@ def distinct_edges(edges: DataFrame, parent: str = "parent_id", child: str = "ch
     return edges.where(F.col(child).isNotNull()).select(parent, child).distinct()
 
 
-def expand_hierarchy(edges: DataFrame, parent: str = "parent_id", child: str = "child_id",
-                     max_depth: int = 10_000) -> DataFrame:
+def expand_hierarchy(edges: DataFrame, parent: str = "parent_id", child: str = "child_id") -> DataFrame:
     """Every path down from every root: ``(child_id, root_id, depth, path)``.
 
     Roots are children of edges with a NULL parent (depth 0, path = the id). Each
@@ -50,7 +49,7 @@ def expand_hierarchy(edges: DataFrame, parent: str = "parent_id", child: str = "
                      F.array(F.col(child)).alias("_seen")))
     level = _cut(level)
     levels = [level]
-    for _ in range(max_depth):
+    while True:
         nxt = (level.join(steps, level["child_id"] == steps["_p"])
                .select(F.col("_c").alias("child_id"), "root_id",
                        (F.col("depth") + 1).alias("depth"),
@@ -65,13 +64,11 @@ def expand_hierarchy(edges: DataFrame, parent: str = "parent_id", child: str = "
             break
         level = nxt.drop("_loop")
         levels.append(level)
-    else:
-        raise CycleError(f"hierarchy deeper than {max_depth} levels")
     return reduce(DataFrame.unionByName, [lv.drop("_seen") for lv in levels])
 
 
 def transitive_closure(triples: DataFrame, predicate: str = "isA", s: str = "s",
-                       p: str = "p", o: str = "o", max_depth: int = 10_000) -> DataFrame:
+                       p: str = "p", o: str = "o") -> DataFrame:
     """All distinct ``(subclass, superclass, depth)`` linked by a chain of ``depth``
     facts with predicate exactly ``predicate``.
 
@@ -85,7 +82,7 @@ def transitive_closure(triples: DataFrame, predicate: str = "isA", s: str = "s",
     level = _cut(facts.select(F.col("_s").alias("subclass"), F.col("_o").alias("superclass"),
                               F.lit(1).alias("depth")))
     levels = []
-    for _ in range(max_depth):
+    while True:
         n, loops = level.agg(F.count(F.lit(1)),
                              F.count_if(F.col("subclass") == F.col("superclass"))).first()
         if loops:
@@ -97,21 +94,19 @@ def transitive_closure(triples: DataFrame, predicate: str = "isA", s: str = "s",
                      .select("subclass", F.col("_o").alias("superclass"),
                              (F.col("depth") + 1).alias("depth"))
                      .distinct())
-    else:
-        raise CycleError(f"chains longer than {max_depth} facts")
     if not levels:
         return level
     return reduce(DataFrame.unionByName, levels)
 
 
-def _reached(e: DataFrame, parent: str, child: str, max_depth: int) -> DataFrame:
+def _reached(e: DataFrame, parent: str, child: str) -> DataFrame:
     """Distinct nodes reachable from the roots (roots included), visiting each once."""
     steps = e.where(F.col(parent).isNotNull()).select(
         F.col(parent).alias("_p"), F.col(child).alias("_c"))
     frontier = _cut(e.where(F.col(parent).isNull()).select(F.col(child).alias("node"))
                     .distinct())
     seen = frontier
-    for _ in range(max_depth):
+    while True:
         nxt = (frontier.join(steps, frontier["node"] == steps["_p"])
                .select(F.col("_c").alias("node")).distinct()
                .join(seen, "node", "left_anti"))
@@ -123,8 +118,7 @@ def _reached(e: DataFrame, parent: str, child: str, max_depth: int) -> DataFrame
     return seen
 
 
-def descendant_pairs(edges: DataFrame, parent: str = "parent_id", child: str = "child_id",
-                     max_depth: int = 10_000) -> DataFrame:
+def descendant_pairs(edges: DataFrame, parent: str = "parent_id", child: str = "child_id") -> DataFrame:
     """Distinct ``(ancestor_id, node_id)`` over the nodes reached from the roots: each
     node paired with itself and with every node below it.
 
@@ -134,14 +128,14 @@ def descendant_pairs(edges: DataFrame, parent: str = "parent_id", child: str = "
     :class:`CycleError`; nodes no root reaches are absent.
     """
     e = _cut(distinct_edges(edges, parent, child))
-    reached = _reached(e, parent, child, max_depth)
+    reached = _reached(e, parent, child)
     steps = (e.where(F.col(parent).isNotNull())
              .join(reached.select(F.col("node").alias(parent)), parent, "left_semi")
              .select(F.col(parent).alias("_p"), F.col(child).alias("_c")))
     frontier = _cut(reached.select(F.col("node").alias("ancestor_id"),
                                    F.col("node").alias("node_id")))
     levels = [frontier]
-    for _ in range(max_depth):
+    while True:
         nxt = _cut(frontier.join(steps, frontier["node_id"] == steps["_p"])
                    .select("ancestor_id", F.col("_c").alias("node_id")).distinct())
         n, loops = nxt.agg(F.count(F.lit(1)),
@@ -152,12 +146,10 @@ def descendant_pairs(edges: DataFrame, parent: str = "parent_id", child: str = "
             break
         levels.append(nxt)
         frontier = nxt
-    else:
-        raise CycleError(f"hierarchy deeper than {max_depth} levels")
     return reduce(DataFrame.unionByName, levels).distinct()
 
 
-def _cycle_nodes(e: DataFrame, parent: str, child: str, max_depth: int) -> DataFrame:
+def _cycle_nodes(e: DataFrame, parent: str, child: str) -> DataFrame:
     """Nodes from which a chain of edges leads back to themselves.
 
     First, edges that cannot lie on a cycle are peeled away: an edge whose parent
@@ -168,7 +160,7 @@ def _cycle_nodes(e: DataFrame, parent: str, child: str, max_depth: int) -> DataF
     core = _cut(e.where(F.col(parent).isNotNull())
                 .select(F.col(parent).alias("_p"), F.col(child).alias("_c")))
     n = core.count()
-    for _ in range(max_depth):
+    while True:
         has_in = core.select(F.col("_c").alias("_p")).distinct()
         has_out = core.select(F.col("_p").alias("_c")).distinct()
         core = _cut(core.join(has_in, "_p", "left_semi").join(has_out, "_c", "left_semi"))
@@ -178,7 +170,7 @@ def _cycle_nodes(e: DataFrame, parent: str, child: str, max_depth: int) -> DataF
         n = m
     pairs = _cut(core.select(F.col("_p").alias("_from"), F.col("_c").alias("_to")))
     frontier = pairs
-    for _ in range(max_depth):
+    while True:
         nxt = (frontier.join(core, frontier["_to"] == core["_p"])
                .select("_from", F.col("_c").alias("_to")).distinct()
                .join(pairs, ["_from", "_to"], "left_anti"))
@@ -190,8 +182,7 @@ def _cycle_nodes(e: DataFrame, parent: str, child: str, max_depth: int) -> DataF
     return pairs.where(F.col("_from") == F.col("_to")).select(F.col("_from").alias("node_id"))
 
 
-def hierarchy_problems(edges: DataFrame, parent: str = "parent_id", child: str = "child_id",
-                       max_depth: int = 10_000) -> DataFrame:
+def hierarchy_problems(edges: DataFrame, parent: str = "parent_id", child: str = "child_id") -> DataFrame:
     """Structural faults, one row per ``(node_id, problem)``: ``several_parents``,
     ``dangling_parent``, ``cycle`` and ``unreachable``."""
     e = _cut(distinct_edges(edges, parent, child))
@@ -202,10 +193,10 @@ def hierarchy_problems(edges: DataFrame, parent: str = "parent_id", child: str =
     dangling = (e.where(F.col(parent).isNotNull()).select(F.col(parent).alias("node_id"))
                 .distinct().join(children, "node_id", "left_anti")
                 .select("node_id", F.lit("dangling_parent").alias("problem")))
-    reached = _reached(e, parent, child, max_depth)
+    reached = _reached(e, parent, child)
     unreachable = (children.join(reached.select(F.col("node").alias("node_id")), "node_id",
                                  "left_anti")
                    .select("node_id", F.lit("unreachable").alias("problem")))
-    cycles = (_cycle_nodes(e, parent, child, max_depth)
+    cycles = (_cycle_nodes(e, parent, child)
               .select("node_id", F.lit("cycle").alias("problem")))
     return reduce(DataFrame.unionByName, [several, dangling, cycles, unreachable])

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerules.operators.prefix import plan_buckets, running
@@ -201,6 +201,11 @@ def by_cluster(rows: DataFrame, order: list[str]) -> DataFrame:
             .sortWithinPartitions("_key", "_cluster", *order))
 
 
+def _overlaps_nothing(*columns: str) -> Column:
+    """Whether a stay lacks its room or a date; no comparison with another holds then."""
+    return F.greatest(*[F.col(c).isNull() for c in columns])
+
+
 def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
                     key: str = "room_id", start: str = "check_in", end: str = "check_out",
                     id_col: str = "booking_id", order: str | None = None) -> DataFrame:
@@ -209,7 +214,8 @@ def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
     A request is rejected when it overlaps an ``existing`` row of its key or an
     earlier accepted request; rejected requests block nothing. Returns one row per
     request: ``(id, key, accepted, conflict_<id>)`` where the conflict is the
-    smallest id among the stored rows and earlier accepted requests it overlaps.
+    smallest id among the stored rows and earlier accepted requests it overlaps. A
+    request without a key or a date overlaps nothing and is accepted.
     """
     order = order or id_col
 
@@ -223,8 +229,11 @@ def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
         rows = prep(existing, 0).unionByName(rows)
     rows = (rows.withColumn("_lo", F.least("_s", "_e"))
             .withColumn("_hi", F.greatest("_s", "_e")))
-    rows = with_clusters(rows, "_key", "_lo", "_hi", "_id")
-    alone = (rows.where((F.col("_csize") == 1) & (F.col("_prio") == 1))
+    free = _overlaps_nothing("_key", "_s", "_e")
+    unplaced = rows.where(free & (F.col("_prio") == 1))
+    rows = with_clusters(rows.where(~free), "_key", "_lo", "_hi", "_id")
+    alone = (rows.where((F.col("_csize") == 1) & (F.col("_prio") == 1)).select("_id", "_key")
+             .unionByName(unplaced.select("_id", "_key"))
              .select("_id", "_key", F.lit(True).alias("accepted"),
                      F.lit(None).cast("long").alias("conflict")))
     crowded = by_cluster(rows.where(F.col("_csize") > 1)
@@ -237,6 +246,10 @@ def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
         F.col("conflict").alias(f"conflict_{id_col}"))
 
 
+# The day number of a missing end: before every start, so it blocks nothing.
+NO_END = -(1 << 30)
+
+
 class _MaxTree:
     """Segment tree of maxima over fixed positions with point updates."""
 
@@ -340,8 +353,13 @@ def guard_updates(table: DataFrame, is_update, new_end, key: str = "room_id",
                         F.unix_date(new_end).alias("_new_e"))
     rows = (rows.withColumn("_lo", F.least("_s", "_e", "_new_e"))
             .withColumn("_hi", F.greatest("_s", "_e", "_new_e")))
-    rows = with_clusters(rows, "_key", "_lo", "_hi", "_id")
-    alone = (rows.where((F.col("_csize") == 1) & F.col("_upd"))
+    free = F.when(F.col("_upd"), _overlaps_nothing("_key", "_s", "_new_e")).otherwise(
+        _overlaps_nothing("_key", "_s", "_e"))
+    unplaced = rows.where(free & F.col("_upd"))
+    rows = with_clusters(rows.where(~free).withColumn("_e", F.coalesce("_e", F.lit(NO_END))),
+                         "_key", "_lo", "_hi", "_id")
+    alone = (rows.where((F.col("_csize") == 1) & F.col("_upd")).select("_id", "_new_e")
+             .unionByName(unplaced.select("_id", "_new_e"))
              .select("_id", F.lit(True).alias("accepted"), F.col("_new_e").alias("_end")))
     crowded = by_cluster(rows.where(F.col("_csize") > 1)
                          .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_upd", "_new_e"),
@@ -349,7 +367,7 @@ def guard_updates(table: DataFrame, is_update, new_end, key: str = "room_id",
     crowded = crowded.mapInPandas(_guard_partition, "_id long, accepted boolean, _end long")
     decisions = (alone.unionByName(crowded)
                  .select(F.col("_id").alias(id_col), "accepted",
-                         F.date_from_unix_date("_end").alias(end)))
+                         F.date_from_unix_date(F.nullif("_end", F.lit(NO_END))).alias(end)))
     return decisions, apply_end_changes(table, decisions, id_col, end)
 
 

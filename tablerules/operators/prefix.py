@@ -15,6 +15,8 @@ comes after every row of all lower buckets of the same key.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,16 @@ def range_bucket(df: DataFrame, column: str, rows_per_bucket: int) -> Column:
         return F.lit(0).cast("long")
     buckets = max(1, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long")
+    # NULLs come first in order, so they form the first range.
+    return F.coalesce(F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1))
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the summary of their key and range; NULL keys are a key as well."""
+    other = summary.withColumnsRenamed({k: f"_prefix_key_{i}" for i, k in enumerate(keys)})
+    same = [F.col(k).eqNullSafe(F.col(f"_prefix_key_{i}")) for i, k in enumerate(keys)]
+    return rows.join(other, reduce(and_, same), "left").drop(
+        *[f"_prefix_key_{i}" for i in range(len(keys))])
 
 
 def plan_buckets(df: DataFrame, partition: list[str] | None, column: str,
@@ -90,7 +101,7 @@ def running(df: DataFrame, value: Column, how: str, out: str, order: list[str],
     merge = "sum" if how in ("sum", "count") else how
     summary = (summary.withColumn("_prefix_earlier", _agg(merge, F.col("_prefix_bagg")).over(ws))
                .drop("_prefix_bagg"))
-    b = b.join(summary, parts + [_BK], "left")
+    b = _with_summary(b, summary, parts + [_BK])
     w = (Window.partitionBy(*parts, _BK).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
     b = b.withColumn("_prefix_inside", _agg(how, F.col("_prefix_val")).over(w))
@@ -114,7 +125,7 @@ def previous(df: DataFrame, value: Column, out: str, order: list[str],
     ws = Window.partitionBy(*parts).orderBy(_BK)
     summary = (summary.withColumn("_prefix_before", F.lag("_prefix_last").over(ws))
                .drop("_prefix_last"))
-    b = b.join(summary, parts + [_BK], "left")
+    b = _with_summary(b, summary, parts + [_BK])
     w = Window.partitionBy(*parts, _BK).orderBy(*order)
     rn = F.row_number().over(w)
     b = b.withColumn(out, F.when(rn == 1, F.col("_prefix_before"))
@@ -134,7 +145,7 @@ def dense_position(df: DataFrame, out: str, order: list[str], bucket: Column | N
     counts = (counts.withColumn("_prefix_offset",
                                 F.coalesce(F.sum("_prefix_n").over(ws), F.lit(0)))
               .drop("_prefix_n"))
-    b = b.join(counts, [_BK], "left")
+    b = _with_summary(b, counts, [_BK])
     w = Window.partitionBy(_BK).orderBy(*order)
     return (b.withColumn(out, F.col("_prefix_offset") + F.row_number().over(w))
             .drop(_BK, "_prefix_offset"))

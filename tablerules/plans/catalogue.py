@@ -219,8 +219,7 @@ def audit_trail(spark: SparkSession, data_dir: str, before: str, out_dir: str |
     a, _ = fragment_parts(spark, data_dir)
     trail = audit.audit_totals(a, _changes(spark, data_dir), before=before)
     out = Outputs(spark, job, out_dir)
-    trail.write.mode("append").parquet(out.path("audit"))
-    return spark.read.parquet(out.path("audit"))
+    return out.save(trail, "audit")
 
 
 def audit_service_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -308,7 +307,7 @@ def catalogue_change_cycle(spark: SparkSession, data_dir: str, out_dir: str | No
     applied, over = limits.split_by_limit(admitted, price_limits(spark), PRICE_RULE[0])
     out.save(over, "rejected_statements")
     applied = out.save(applied, "applied_changes")
-    audit.audit_totals(a, applied).write.mode("append").parquet(out.path("audit"))
+    out.save(audit.audit_totals(a, applied), "audit")
     new_a = out.save(changes.apply_changes(a, applied), "service_a")
     parts = {"service_a": new_a, "service_b": b,
              "service_all": fragments.recombine([new_a, b])}
@@ -360,11 +359,12 @@ def validate_service_bookings(spark: SparkSession, data_dir: str, out_dir: str |
 def duplicate_service_booking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase ids stored more than once, and whether all copies are identical."""
     sb = load(spark, data_dir, "service_booking")
-    image = F.to_json(F.struct(*[F.col(c) for c in sb.columns]))
+    image = F.struct(*sb.columns)
     return (sb.groupBy("service_booking_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(image).alias("_images"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(image).alias("_low"),
+                 F.max(image).alias("_high"))
             .where(F.col("copies") > 1)
-            .select("service_booking_id", "copies", (F.col("_images") == 1).alias("identical")))
+            .select("service_booking_id", "copies", F.col("_low").eqNullSafe(F.col("_high")).alias("identical")))
 
 
 # --- census ------------------------------------------------------------------------

@@ -29,8 +29,17 @@ _STATE = "s array<long>, e array<long>, id array<long>"
 
 def _guard_room(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                 ) -> Iterator[pd.DataFrame]:
-    room = int(key[0])
     req = pd.concat(list(batches), ignore_index=True)
+    # A stay without a room or a date overlaps nothing.
+    free = req["s"].isna() | req["e"].isna() | pd.isna(key[0])
+    if free.any():
+        yield pd.DataFrame({"booking_id": req["booking_id"][free].astype("int64"),
+                            "room_id": req["room_id"][free].astype("Int64"), "accepted": True,
+                            "conflict_booking_id": pd.array([None] * int(free.sum()), "Int64")})
+        req = req[~free]
+    if req.empty:
+        return
+    room = int(key[0])
     if state.exists:
         s, e, ids = state.get
         kept = pd.DataFrame({"_s": np.asarray(s, dtype=np.int64),
@@ -82,11 +91,10 @@ def stream_validate_service_bookings(spark: SparkSession, data_dir: str,
                                      source: DataFrame | None = None) -> DataFrame:
     """Check arriving purchases against the purchase rules. Each distinct purchase is
     written once, to the accepted table or to the quarantine with its reasons;
-    redelivered copies are dropped by streaming de-duplication on the purchase id."""
+    redelivered copies are dropped by streaming de-duplication on the whole row."""
     out = Outputs(spark, "stream_validate_service_bookings", out_dir)
     stream = source if source is not None else table_stream(spark, data_dir, "service_booking")
-    checked = quality.with_violations(stream.dropDuplicates(["service_booking_id"]),
-                                      purchase_rules())
+    checked = quality.with_violations(stream.dropDuplicates(), purchase_rules())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()

@@ -20,7 +20,7 @@ from tablerules.operators.limits import flag_over_limit
 from tablerules.plans import catalogue
 from tablerules.plans.common import PRICE_RULE, Outputs
 from tablerules.sources.schemas import AUDIT_SCHEMA, CATALOGUE_COLUMNS
-from tablerules.streaming.sources import Progress, table_stream
+from tablerules.streaming.sources import Progress, read_if_written, table_stream
 
 _VALUES = CATALOGUE_COLUMNS[1:]
 
@@ -133,9 +133,8 @@ def stream_audit_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     returns the audit table. Each statement is logged once, across restarts."""
     out = Outputs(spark, "stream_audit_totals", out_dir)
     _run(spark, data_dir, out, True, source)
-    try:
-        trail = spark.read.parquet(out.path("audit"))
-    except Exception:
+    trail = read_if_written(spark, out.path("audit"))
+    if trail is None:
         return spark.createDataFrame([], AUDIT_SCHEMA)
     return trail.select("seq", "bef_total", "aft_total", "changed_at", "key_col")
 
@@ -145,13 +144,12 @@ def stream_limit_guard(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Mark each arriving proposed price accepted or rejected by the price rule.
 
     Decisions go to a Parquet sink, whose commit log makes each micro-batch land
-    once; redelivered rows are dropped by streaming de-duplication on the statement
-    and key, whose state lives in the checkpoint."""
+    once; redelivered rows are dropped by streaming de-duplication on the whole row,
+    whose state lives in the checkpoint."""
     out = Outputs(spark, "stream_limit_guard", out_dir)
     stream = source if source is not None else table_stream(spark, data_dir, "service_change")
-    upserts = (stream.where(F.col("op") == "upsert")
-               .select("seq", "service_id", "price")
-               .dropDuplicates(["seq", "service_id"]))
+    upserts = (stream.where(F.col("op") == "upsert").dropDuplicates()
+               .select("seq", "service_id", "price"))
     decided = (flag_over_limit(upserts, catalogue.price_limits(spark), PRICE_RULE[0], "price")
                .select("seq", "service_id", "price", (F.col("alert") == 0).alias("accepted")))
     q = (decided.writeStream.format("parquet").outputMode("append")
