@@ -117,19 +117,19 @@ def find_licences(docs: DataFrame, notices: dict[str, str] = NOTICES,
         words, "^ +$", " ").alias("words"))
     places = [phrase_places(F.col("words"), p).alias(f"p{i}") for i, p in enumerate(PHRASES)]
     found = keep(spark, text.select(
-        "doc_id", F.array_distinct("blocks").alias("blocks"),
+        "doc_id", F.array_distinct("blocks").alias("blocks"), F.xxhash64("blocks").alias("one"),
+        F.xxhash64(F.lit(1), "blocks").alias("two"),  # together, a 128-bit name of the blocks
         (_blanks(F.col("words")) - 1).cast("long").alias("n_words"), *places), "phrases")
 
     matches = match_notices(found.select(F.explode("blocks").alias("words")), notices, threshold)
-    by_blocks = (found.where(F.size("blocks") > 0).select("blocks").distinct()
-                 .select("blocks", F.explode("blocks").alias("words")).join(matches, "words")
-                 .groupBy("blocks").agg(F.collect_set("notice").alias("notices"),
-                                        F.max("share").alias("share")))
+    by_blocks = (found.where(F.size("blocks") > 0).select("one", "two", F.explode("blocks").alias("words"))
+                 .join(matches, "words").groupBy("one", "two")
+                 .agg(F.collect_set("notice").alias("notices"), F.max("share").alias("share")))
     ps = [F.col(f"p{i}") for i in range(len(PHRASES))]
     base = F.array_compact(F.array(*[F.when(p["n"] > 0, F.lit(v))
                                      for p, v in zip(ps, PHRASES.values())]))
     total = sum((p["n"] for p in ps[1:]), ps[0]["n"])
-    return found.join(keep(spark, by_blocks, "notices"), "blocks", "left").select(
+    return found.join(keep(spark, by_blocks, "notices"), ["one", "two"], "left").select(
         "doc_id", "n_words", total.cast("long").alias("n_base"),
         F.least(*[p["first"] for p in ps]).cast("long").alias("first_word"),
         F.greatest(*[p["last"] for p in ps]).cast("long").alias("last_word"),
