@@ -99,6 +99,33 @@ def transitive_closure(triples: DataFrame, predicate: str = "isA", s: str = "s",
     return reduce(DataFrame.unionByName, levels)
 
 
+def inherited_properties(triples: DataFrame, predicate: str = "isA", s: str = "s",
+                         p: str = "p", o: str = "o") -> DataFrame:
+    """``(subject, predicate, object, distance)`` for every fact a class has, its own
+    (distance 0) or stated for a class that links of ``predicate`` lead to.
+
+    Only classes that state something are carried down the links, each reaching a subclass
+    once, at its smallest distance. So the walk ends on cycles too, whose classes share
+    their properties, and holds no more rows than the result.
+    """
+    facts = _cut(triples.select(F.col(s).alias("s"), F.col(p).alias("p"), F.col(o).alias("o"))
+                 .dropna().distinct())
+    links = facts.where(F.col("p") == predicate).select("s", "o")
+    stated = facts.where(F.col("p") != predicate)
+    frontier = _cut(stated.select(F.col("s").alias("subject"), F.col("s").alias("source"),
+                                  F.lit(0).alias("distance")).distinct())
+    seen = frontier
+    while not frontier.isEmpty():
+        frontier = _cut(frontier.join(links, frontier["subject"] == links["o"])
+                        .select(F.col("s").alias("subject"), "source",
+                                (F.col("distance") + 1).alias("distance")).distinct()
+                        .join(seen, ["subject", "source"], "left_anti"))
+        seen = _cut(seen.unionByName(frontier))
+    return (seen.join(stated, seen["source"] == stated["s"])
+            .groupBy("subject", F.col("p").alias("predicate"), F.col("o").alias("object"))
+            .agg(F.min("distance").alias("distance")))
+
+
 def _reached(e: DataFrame, parent: str, child: str) -> DataFrame:
     """Distinct nodes reachable from the roots (roots included), visiting each once."""
     steps = e.where(F.col(parent).isNotNull()).select(

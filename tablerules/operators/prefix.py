@@ -21,8 +21,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablerules.session import workspace
+
 _BK = "_prefix_bucket"
 
+# The column in which ``in_ranges`` names the range of a row.
+RANGE = "_prefix_range"
+
 # Rows one task may scan in order before the work is split into ranges.
 MAX_TASK_ROWS = 4_000_000
 # Rows per range when it is split.
@@ -41,6 +46,20 @@ def range_bucket(df: DataFrame, column: str, rows_per_bucket: int) -> Column:
     return F.coalesce(F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1))
 
 
+def in_ranges(df: DataFrame, order: list[str], rows_per_range: int | None = None) -> DataFrame:
+    """Add ``RANGE``: consecutive ranges of ``order`` that hold about ``rows_per_range`` rows
+    each (``ROWS_PER_BUCKET``), to be used as the bucket of the scans below.
+
+    Spark's range partitioning picks the bounds from a sample over all ``order`` columns, so
+    neither far-off values nor one very common value fill a range. The rows are checkpointed,
+    because a later sample could draw other bounds.
+    """
+    workspace(df.sparkSession)
+    ranges = math.ceil(df.count() / (rows_per_range or ROWS_PER_BUCKET))
+    return (df.repartitionByRange(max(1, ranges), *order)
+            .withColumn(RANGE, F.spark_partition_id()).checkpoint())
+
+
 def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with the summary of their key and range; NULL keys are a key as well."""
     other = summary.withColumnsRenamed({k: f"_prefix_key_{i}" for i, k in enumerate(keys)})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablerules.functions.expr import mod_keep_sign
 from tablerules.functions.rules import Check, NotAfter, NotNull, OneOf, Rule
-from tablerules.operators import audit, changes, fragments, limits, quality, reports
+from tablerules.operators import asof, audit, changes, fragments, limits, quality, reports
 from tablerules.plans.common import AS_OF_TIME, PRICE_RULE, SERVICE_STATUSES, Outputs
 from tablerules.sources import define_view, load
 from tablerules.sources.schemas import CATALOGUE_COLUMNS, SPECS
@@ -356,6 +356,28 @@ def validate_service_bookings(spark: SparkSession, data_dir: str, out_dir: str |
     return out.save(rejected.select("service_booking_id", "violations"), "quarantine")
 
 
+def purchase_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each purchase charged against the list price its service had at that moment.
+
+    The newest change up to the purchase decides; without one, the stored row of fragment A.
+    Where fragment A has no row then, fragment B's stored price stands.
+    """
+    purchases = load(spark, data_dir, "service_booking").distinct()
+    log = _changes(spark, data_dir).where(F.col("op").isin("upsert", "delete"))
+    dated = asof.latest_change_at(purchases, log, "service_id", "booking_date", "changed_at",
+                                  "seq", ["op", "price"])
+    stored = (load(spark, data_dir, "service").groupBy("service_id")
+              .agg(*[F.max(F.when(F.col("fragment") == f, F.struct("price"))).alias(f)
+                     for f in ("A", "B")]))
+    price = (F.when(F.col("booking_date").isNull(), None)
+             .when(F.col("change.op") == "upsert", F.col("change.price"))
+             .when(F.col("change").isNull() & F.col("A").isNotNull(), F.col("A.price"))
+             .otherwise(F.col("B.price")))
+    return (dated.join(stored, "service_id", "left")
+            .select("service_booking_id", "service_id", "amount", price.alias("list_price"))
+            .withColumn("difference", (F.col("amount") - F.col("list_price")).cast("decimal(11,2)")))
+
+
 def duplicate_service_booking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase ids stored more than once, and whether all copies are identical."""
     sb = load(spark, data_dir, "service_booking")

@@ -74,3 +74,9 @@ def transitive_inference(spark: SparkSession, data_dir: str, predicate: str = "i
     """Every superclass of every class over the ``predicate`` facts, with chain length."""
     closure = graph.transitive_closure(load(spark, data_dir, "triple"), predicate)
     return closure.orderBy("subclass", "depth", "superclass")
+
+
+def inherited_facts(spark: SparkSession, data_dir: str, predicate: str = "isA") -> DataFrame:
+    """Every property a class has, its own or inherited along ``predicate`` links, with the
+    smallest number of links to a class for which it is stated."""
+    return graph.inherited_properties(load(spark, data_dir, "triple"), predicate)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerules.functions.rules import Check, ForeignKey, MaxLength, NotNull, Rule, UniqueKey
-from tablerules.operators import changes, quality
+from tablerules.operators import changes, coverage, quality
 from tablerules.plans.common import AS_OF_DATE, Outputs
 from tablerules.sources import load
 
@@ -97,3 +97,20 @@ def register_placeholders(spark: SparkSession, guests: DataFrame, registrations:
     merged = changes.insert_ignore(guests, registrations.select(*guests.columns), ["guest_id"],
                                    ["guest_id"])
     return Outputs(spark, "register_placeholders", out_dir).save(merged, "guest")
+
+
+def medication_courses(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Continuous courses of one medicine per patient, with the highest dose prescribed for
+    one day, which reveals double prescribing. Faulty prescriptions are quarantined."""
+    out = Outputs(spark, "medication_courses", out_dir)
+    meds = load(spark, data_dir, "patient_med").distinct()
+    rules = prescription_rules(load(spark, data_dir, "guest"), unique_key=False)
+    checked = out.save(quality.with_violations(meds, rules), "checked")
+    out.save(checked.where(F.size("violations") > 0), "quarantine")
+    sound = checked.where(F.size("violations") == 0).withColumn(
+        "medicine", F.lower(F.trim("med_name")))
+    return (coverage.courses(sound, ["patient_id", "medicine"], "start_dt", "end_dt", "dose_mg")
+            .select("patient_id", "medicine", "start_dt", "end_dt",
+                    F.col("spans").alias("prescriptions"),
+                    F.col("peak").cast("decimal(16,2)").alias("peak_dose_mg")))

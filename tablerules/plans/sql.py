@@ -594,8 +594,133 @@ SELECT room_type_id, type_name, month, stays, occupied_nights, room_nights,
 FROM line
 """
 
+STAYS_BILLED_BY_DATED_RATE = """
+WITH night AS (
+  SELECT b.booking_id, r.room_type_id, CAST(unnest(generate_series(
+           b.check_in, b.check_out - 1, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM booking b JOIN room r ON r.room_id = b.room_id
+  WHERE b.check_out > b.check_in),
+rated AS (
+  SELECT n.booking_id, n.d, rt.price_per_night,
+         arg_max(q.nightly_rate, (q.valid_from, q.rate_id)) AS rate
+  FROM night n JOIN room_type rt ON rt.room_type_id = n.room_type_id
+  LEFT JOIN room_rate q ON q.room_type_id = n.room_type_id AND q.valid_from <= n.d
+        AND (q.valid_to IS NULL OR n.d <= q.valid_to)
+  GROUP BY ALL),
+room_cost AS (
+  SELECT booking_id, COUNT(*) AS nights, SUM(COALESCE(rate, price_per_night)) AS cost
+  FROM rated GROUP BY booking_id),
+extras AS (SELECT booking_id, SUM(cost) AS cost FROM charge GROUP BY booking_id)
+SELECT b.booking_id, g.full_name, rt.type_name, COALESCE(c.nights, 0) AS nights,
+       CAST(COALESCE(c.cost, 0) AS DECIMAL(20,2)) AS room_cost,
+       CAST(COALESCE(c.cost, 0) + COALESCE(e.cost, 0) AS DECIMAL(21,2)) AS total_cost
+FROM booking b
+JOIN guest g ON g.guest_id = b.guest_id
+JOIN room r ON r.room_id = b.room_id
+JOIN room_type rt ON rt.room_type_id = r.room_type_id
+LEFT JOIN room_cost c ON c.booking_id = b.booking_id
+LEFT JOIN extras e ON e.booking_id = b.booking_id
+"""
+
+FREE_NIGHTS_PER_ROOM = """
+WITH taken AS (
+  SELECT DISTINCT room_id, CAST(unnest(generate_series(
+           check_in, check_out - 1, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM booking WHERE check_out > check_in),
+starts AS (
+  SELECT room_id, DATE '2025-07-01' AS d FROM room
+  UNION SELECT room_id, d + 1 FROM taken WHERE d >= DATE '2025-07-01'),
+free AS (SELECT * FROM starts s WHERE NOT EXISTS (
+  SELECT 1 FROM taken t WHERE t.room_id = s.room_id AND t.d = s.d))
+SELECT r.room_id, r.room_type_id, f.d AS free_from,
+       (SELECT MIN(t.d) FROM taken t WHERE t.room_id = f.room_id AND t.d > f.d) AS free_until
+FROM free f JOIN room r ON r.room_id = f.room_id
+"""
+
+GUESTS_MERGED_BY_NATIONAL_ID = """
+WITH person AS (
+  SELECT *, CASE WHEN trim(national_id, ' ') <> '' THEN MIN(guest_id) OVER (PARTITION BY national_id)
+                 ELSE guest_id END AS survivor FROM guest),
+refs AS (
+  SELECT 'b' AS kind, guest_id FROM (SELECT DISTINCT * FROM booking)
+  UNION ALL SELECT 's', guest_id FROM (SELECT DISTINCT * FROM service_booking)
+  UNION ALL SELECT 'p', patient_id FROM (SELECT DISTINCT * FROM patient_med)),
+counts AS (
+  SELECT survivor, COUNT(*) FILTER (kind = 'b') AS b, COUNT(*) FILTER (kind = 's') AS s,
+         COUNT(*) FILTER (kind = 'p') AS p
+  FROM refs JOIN person USING (guest_id) GROUP BY survivor)
+SELECT g.guest_id, g.full_name,
+       (SELECT phone FROM person x WHERE x.survivor = g.guest_id AND phone IS NOT NULL
+        ORDER BY x.guest_id LIMIT 1) AS phone,
+       (SELECT email FROM person x WHERE x.survivor = g.guest_id AND email IS NOT NULL
+        ORDER BY x.guest_id LIMIT 1) AS email,
+       g.national_id,
+       (SELECT COUNT(*) FROM person x WHERE x.survivor = g.guest_id) AS merged_records,
+       COALESCE(b, 0) AS booking_count, COALESCE(s, 0) AS purchase_count,
+       COALESCE(p, 0) AS prescription_count
+FROM person g LEFT JOIN counts c ON c.survivor = g.guest_id
+WHERE g.guest_id = g.survivor
+"""
+
+# Open-ended prescriptions are followed to a day after all others have ended.
+COURSES_PER_MEDICINE = """
+WITH med AS (
+  SELECT DISTINCT patient_med_id, patient_id, lower(trim(med_name, ' ')) AS medicine, start_dt,
+         COALESCE(end_dt, DATE '2030-01-01') AS end_dt, COALESCE(dose_mg, 0) AS dose
+  FROM patient_med
+  WHERE patient_id IN (SELECT guest_id FROM guest) AND length(med_name) <= 80
+    AND (dose_mg IS NULL OR dose_mg >= 0) AND (end_dt IS NULL OR end_dt >= start_dt)),
+day AS (
+  SELECT patient_id, medicine, d, SUM(dose) AS dose, COUNT(*) FILTER (d = start_dt) AS started
+  FROM (SELECT *, CAST(unnest(generate_series(start_dt, end_dt, INTERVAL 1 DAY)) AS DATE) AS d
+        FROM med) GROUP BY ALL),
+run AS (
+  SELECT *, d - CAST(row_number() OVER (PARTITION BY patient_id, medicine ORDER BY d) AS INTEGER)
+         AS island FROM day)
+SELECT patient_id, medicine, MIN(d) AS start_dt, NULLIF(MAX(d), DATE '2030-01-01') AS end_dt,
+       CAST(SUM(started) AS BIGINT) AS prescriptions, CAST(MAX(dose) AS DECIMAL(16,2)) AS peak_dose_mg
+FROM run GROUP BY patient_id, medicine, island
+"""
+
+PROPERTIES_WITH_INHERITANCE = """
+WITH RECURSIVE fact AS (
+  SELECT DISTINCT s, p, o FROM triple WHERE s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL),
+up(s, o, n) AS (
+  SELECT DISTINCT s, s, 0 FROM fact
+  UNION SELECT u.s, f.o, u.n + 1 FROM up u JOIN fact f ON f.s = u.o AND f.p = 'isA'
+  WHERE u.n < 50)
+SELECT u.s AS subject, f.p AS predicate, f.o AS object, CAST(MIN(u.n) AS INTEGER) AS distance
+FROM up u JOIN fact f ON f.s = u.o AND f.p <> 'isA' GROUP BY ALL
+"""
+
+PURCHASES_AGAINST_LIST_PRICE = """
+WITH purchase AS (SELECT DISTINCT * FROM service_booking),
+change AS (SELECT DISTINCT seq, op, changed_at, service_id, price FROM service_change
+           WHERE op IN ('upsert', 'delete')),
+latest AS (
+  SELECT b.service_booking_id, arg_max((c.op, c.price), c.seq) AS r
+  FROM purchase b JOIN change c ON c.service_id = b.service_id AND c.changed_at <= b.booking_date
+  GROUP BY b.service_booking_id),
+priced AS (
+  SELECT b.service_booking_id, b.service_id, b.amount,
+         CASE WHEN b.booking_date IS NULL THEN NULL
+              WHEN l.r[1] = 'upsert' THEN l.r[2]
+              WHEN l.r IS NULL AND a.service_id IS NOT NULL THEN a.price
+              ELSE z.price END AS list_price
+  FROM purchase b LEFT JOIN latest l USING (service_booking_id)
+  LEFT JOIN service a ON a.service_id = b.service_id AND a.fragment = 'A'
+  LEFT JOIN service z ON z.service_id = b.service_id AND z.fragment = 'B')
+SELECT *, CAST(amount - list_price AS DECIMAL(11,2)) AS difference FROM priced
+"""
+
 # Job name -> statement stating its result.
 QUERIES: dict[str, str] = {
+    "rate_calendar_bill": STAYS_BILLED_BY_DATED_RATE,
+    "room_free_windows": FREE_NIGHTS_PER_ROOM,
+    "merge_duplicate_guests": GUESTS_MERGED_BY_NATIONAL_ID,
+    "medication_courses": COURSES_PER_MEDICINE,
+    "inherited_facts": PROPERTIES_WITH_INHERITANCE,
+    "purchase_price_check": PURCHASES_AGAINST_LIST_PRICE,
     "booking_total_cost": BILL_PER_STAY,
     "bookings_without_charges": STAYS_WITHOUT_CHARGES,
     "booking_balances": BALANCE_PER_STAY,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablerules.functions.rules import (
     FitsDecimal, ForeignKey, MaxLength, NotNull, Rule,
 )
-from tablerules.operators import changes, intervals, quality, reports
+from tablerules.operators import changes, coverage, intervals, people, quality, rates, reports
 from tablerules.operators.fragments import reconcile_counts
 from tablerules.operators.prefix import plan_buckets
 from tablerules.plans.common import AS_OF_DATE, Outputs
@@ -320,3 +320,98 @@ def blocked_guest_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
                                   {"booking": (bookings, "guest_id"),
                                    "prescription": (meds, "patient_id")})
     return out.select("guest_id", "booking_refs", "prescription_refs")
+
+
+def rate_calendar_bill(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Bill per stay that charges each night at the rate of its date, plus all charge lines."""
+    t = [load(spark, data_dir, n)
+         for n in ("booking", "guest", "room", "room_type", "room_rate", "charge")]
+    return Outputs(spark, "rate_calendar_bill", out_dir).save(rates.dated_bills(*t), "bills")
+
+
+def room_free_windows(spark: SparkSession, data_dir: str, as_of=AS_OF_DATE) -> DataFrame:
+    """Every span of free nights of each room from ``as_of`` on. Status is ignored, so a
+    cancelled stay still takes its nights, as it does when requests are admitted."""
+    rooms = load(spark, data_dir, "room").select("room_id", "room_type_id")
+    windows = coverage.free_windows(load(spark, data_dir, "booking"), rooms, "room_id",
+                                    "check_in", "check_out", as_of)
+    return windows.join(rooms, "room_id").select("room_id", "room_type_id", "free_from",
+                                                 "free_until")
+
+
+def merge_duplicate_guests(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                           ) -> DataFrame:
+    """Merge guests that share a national id and repoint their stays, purchases and
+    prescriptions. Writes the four tables and which record went into which."""
+    out = Outputs(spark, "merge_duplicate_guests", out_dir)
+    guests = load(spark, data_dir, "guest")
+    persons = out.save(people.survivors(guests), "persons")
+    out.save(persons.where(F.col("guest_id") != F.col("survivor_id")), "merges")
+    merged = people.merged_people(guests, persons)
+    out.save(merged.select(*guests.columns), "guest")
+    counts = {"booking": ("guest_id", "booking_count"),
+              "service_booking": ("guest_id", "purchase_count"),
+              "patient_med": ("patient_id", "prescription_count")}
+    for table, (column, count) in counts.items():
+        rows = load(spark, data_dir, table)
+        out.save(people.repoint(rows, persons, column), table)
+        merged = merged.join(people.references(rows, persons, column, count), "guest_id", "left")
+    return out.save(merged.fillna(0, [count for _, count in counts.values()])
+                    .select(*guests.columns, "merged_records",
+                            *[count for _, count in counts.values()]), "summary")
+
+
+def check_folios(bookings: DataFrame, charges: DataFrame, payments: DataFrame,
+                 guests: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Rules that each stay breaks together with its charges and payments:
+    ``(booking_id, row_count, failed_rules)``. One partial aggregate over all three tables."""
+    parts = [
+        (bookings, [ForeignKey("guest_fk", ("guest_id",), guests, null_fails=True),
+                    ForeignKey("room_fk", ("room_id",), rooms, null_fails=True),
+                    MaxLength("status_length", "status", 20)]),
+        (charges, [MaxLength("description_length", "description", 100)]),
+        (payments, [MaxLength("method_length", "method", 50)]),
+    ]
+    names = [r.name for _, rules in parts for r in rules]
+    rows = None
+    for table, rules in parts:
+        checked = quality.with_violations(table, rules, "_broken").select(
+            "booking_id", F.lit(table is bookings).alias("_stay"),
+            *[F.array_contains("_broken", n).alias(n) for n in names])
+        rows = checked if rows is None else rows.unionByName(checked)
+    per_stay = rows.groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("row_count"), (~F.max("_stay")).alias("booking_fk"),
+        *[F.max(n).alias(n) for n in names])
+    failed = F.array_compact(F.array(*[F.when(F.col(n), F.lit(n))
+                                       for n in sorted(["booking_fk", *names])]))
+    return per_stay.select("booking_id", "row_count", failed.alias("failed_rules"))
+
+
+def load_stay_folios(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                     ) -> DataFrame:
+    """Load stays with their charges and payments, each whole or not at all.
+
+    Stays that break no other rule are admitted in booking-id order; one that overlaps an
+    admitted stay of its room is refused with a message and blocks nothing. Accepted rows go
+    to new tables, and every row of a refused stay to a quarantine table with the reasons.
+    """
+    out = Outputs(spark, "load_stay_folios", out_dir)
+    t = {n: load(spark, data_dir, n) for n in ("booking", "charge", "payment", "guest", "room")}
+    checked = out.save(check_folios(*t.values()), "checked")
+    sound = checked.where(F.size("failed_rules") == 0).select("booking_id")
+    refused = (intervals.admit_intervals(t["booking"].join(sound, "booking_id", "left_semi"))
+               .where(~F.col("accepted")).select("booking_id", "room_id"))
+    taken = F.col("room_id").isNotNull()
+    decided = out.save(checked.join(refused, "booking_id", "left").select(
+        "booking_id", ((F.size("failed_rules") == 0) & ~taken).alias("accepted"), "row_count",
+        F.when(taken, F.array(F.lit("room_free"))).otherwise(F.col("failed_rules"))
+        .alias("failed_rules"),
+        F.when(taken, F.format_string("Room %d is already booked for these dates.", "room_id"))
+        .alias("message")), "decisions")
+    for table in ("booking", "charge", "payment"):
+        rows = t[table].join(decided.select("booking_id", "accepted", "failed_rules", "message"),
+                             "booking_id")
+        out.save(rows.where("accepted").select(*t[table].columns), table)
+        out.save(rows.where(~F.col("accepted")).drop("accepted"), f"quarantine_{table}")
+    return decided

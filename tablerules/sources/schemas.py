@@ -1,6 +1,6 @@
 """Declared schemas of the hotel data set.
 
-Three areas share one folder: room stays (room_type, room, guest, booking, charge,
+Three areas share one folder: room stays (room_type, room_rate, room, guest, booking, charge,
 payment), the service catalogue kept in two fragments with its purchases, change
 log, category hierarchy and class graph (service, service_booking,
 service_change, hier, triple), and prescriptions (patient_med, whose patients are
@@ -51,6 +51,10 @@ SPECS: dict[str, TableSpec] = {
                           ("price_per_night", MONEY), ("capacity", INT)),
                   key=("room_type_id",), max_length={"type_name": 50},
                   required=("type_name", "price_per_night", "capacity")),
+        TableSpec("room_rate",
+                  _schema(("rate_id", LONG), ("room_type_id", LONG), ("valid_from", DATE),
+                          ("valid_to", DATE), ("nightly_rate", MONEY)),
+                  key=("rate_id",), required=("room_type_id", "valid_from", "nightly_rate")),
         TableSpec("room",
                   _schema(("room_id", LONG), ("room_type_id", LONG), ("status", STR),
                           ("floor", INT), ("description", STR)),

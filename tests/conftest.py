@@ -14,7 +14,7 @@ import pytest
 from tablerules.session import build_session
 
 TABLES = ["room_type", "room", "guest", "booking", "charge", "payment", "service",
-          "service_booking", "service_change", "hier", "triple", "patient_med"]
+          "service_booking", "service_change", "hier", "triple", "patient_med", "room_rate"]
 
 
 def data_root() -> str:
