@@ -34,6 +34,8 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
     value remains. ``before="previous"`` makes ``bef_total`` the previous statement's
     ``aft_total`` (0 for the first); ``before="high_water"`` makes it the largest
     earlier ``aft_total`` (0 when none), as a trigger reading ``MAX(aft_total)`` does.
+    ``before="stored"`` is ``"previous"`` for a trail that goes on: the first statement's
+    ``bef_total`` is the total of ``base``.
     Exact repeated change rows count once.
     """
     log = changes.select(seq, op, changed_at, key, measure).distinct()
@@ -73,7 +75,9 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
                       (total + F.col("_run_d") - F.col("_d")).cast(TOTAL))
     per_stmt = per_stmt.withColumn("aft_total", aft).withColumn("_prev_aft", prev_aft)
 
-    if before == "previous":
+    if before == "stored":
+        per_stmt = per_stmt.withColumn("bef_total", F.col("_prev_aft"))
+    elif before == "previous":
         bef = F.when(F.col(seq) == F.lit(first_seq), F.lit(0).cast(TOTAL)).otherwise(
             F.col("_prev_aft"))
         per_stmt = per_stmt.withColumn("bef_total", bef.cast(TOTAL))
@@ -83,7 +87,7 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
         per_stmt = per_stmt.withColumn("bef_total",
                                        F.coalesce(F.col("_hw"), F.lit(0)).cast(TOTAL))
     else:
-        raise ValueError(f"before must be 'previous' or 'high_water', not {before!r}")
+        raise ValueError(f"before must be 'previous', 'stored' or 'high_water', not {before!r}")
     return per_stmt.select(F.col(seq).cast("long").alias("seq"), "bef_total", "aft_total",
                            F.col(changed_at).alias("changed_at"),
                            F.lit(label).alias("key_col"))

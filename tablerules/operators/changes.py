@@ -133,6 +133,26 @@ def blocked_deletes(parent: DataFrame, key: str, where: Column,
     return out.where(any_ref)
 
 
+def judge_inserts(stored: DataFrame, inserts: DataFrame, rules: list[Rule], key: str, seq: str,
+                  key_rule: str = "key_new", column: str = "failed_rules") -> DataFrame:
+    """Plain inserts judged one at a time in ``seq`` order: ``inserts`` with the sorted names
+    of the rules each breaks in ``column``.
+
+    ``key_rule`` is broken when a stored row or an earlier accepted insert has the key; a
+    NULL key passes it. An insert takes its key only if it breaks no rule, so the first
+    sound one of a key not yet stored decides, which a partial aggregate finds.
+    """
+    checked = with_violations(inserts, rules, column)
+    sound = checked.where(F.size(column) == 0).select(key, F.col(seq).alias("_taken_at"))
+    taken = (stored.select(key, F.lit(MIN_LONG).alias("_taken_at")).unionByName(sound)
+             .where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_taken_at").alias("_taken_at")))
+    late = F.coalesce(F.col("_taken_at") < F.col(seq), F.lit(False))
+    return (checked.join(taken, key, "left")
+            .withColumn(column, F.when(late, F.array_sort(F.array_append(column, F.lit(key_rule))))
+                        .otherwise(F.col(column)))
+            .select(*inserts.columns, column))
+
+
 def latest_changes(changes: DataFrame, key: str, seq: str, op: str,
                    columns: list[str]) -> DataFrame:
     """The change with the largest ``seq`` per key: ``(key, seq, op, columns...)``.

@@ -165,6 +165,26 @@ def service_catalog_rule_summary(spark: SparkSession, data_dir: str) -> DataFram
             .select("rule", F.col("violations").cast("long").alias("violations")))
 
 
+def insert_services(spark: SparkSession, data_dir: str, inserts: DataFrame,
+                    out_dir: str | None = None) -> DataFrame:
+    """Insert new services into fragment A under its key and all its rules, in ``seq`` order.
+
+    ``inserts`` holds ``seq`` and the catalogue columns. Writes the fragment with the accepted
+    rows added and a quarantine table; stored rows never change.
+    """
+    out = Outputs(spark, "insert_services", out_dir)
+    stored, _ = fragment_parts(spark, data_dir)
+    rules = [NotNull("key_required", "service_id"), NotNull("name_required", "service_name"),
+             Check("price_non_negative", F.col("price") >= 0),
+             Check("price_limit", F.col("price") <= PRICE_RULE[1]),
+             OneOf("status_domain", "status", SERVICE_STATUSES)]
+    judged = out.save(changes.judge_inserts(stored, inserts, rules, "service_id", "seq"), "judged")
+    accepted = F.size("failed_rules") == 0
+    out.save(stored.unionByName(judged.where(accepted).select(*stored.columns)), "service_a")
+    out.save(judged.where(~accepted), "quarantine")
+    return judged.select("seq", "service_id", accepted.alias("accepted"), "failed_rules")
+
+
 def validate_service_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
                              ) -> DataFrame:
     """Quarantine fragment-A rows that break its rules, with every broken rule."""
@@ -262,6 +282,37 @@ def service_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("seq", "service_id"))
 
 
+def continue_audit(spark: SparkSession, trail_dir: str, run: int, delivered: DataFrame,
+                   opening: DataFrame | None = None) -> DataFrame:
+    """Run ``run`` (1, 2, ...) of one lasting audit trail of fragment A's price total.
+
+    Statements already in the trail are skipped. New ones are merged into fragment A as the
+    earlier runs left it (``opening`` before the first) and logged. Each run writes its own
+    part of the tables ``audit`` and ``service_a`` and reads only those of earlier runs, so
+    repeating a run, finished or broken off, leaves the same tables. Returns one row:
+    ``(run, delivered, added, bef_total, aft_total)``.
+    """
+    out = Outputs(spark, "continue_audit", trail_dir)
+    if run == 1:
+        before, fresh = opening.select(*CATALOGUE_COLUMNS), delivered
+        newest = F.lit(0).cast(audit.TOTAL)
+    else:
+        before = spark.read.parquet(out.path(f"service_a/run={run - 1}"))
+        earlier = spark.read.parquet(out.path("audit")).where(F.col("run") < run)
+        fresh = delivered.join(earlier.select("seq"), "seq", "left_anti").select(*delivered.columns)
+        last = earlier.agg(F.count(F.lit(1)), F.max_by("aft_total", F.struct("run", "seq"))).first()
+        newest = F.lit(last[1] if last[0] else 0).cast(audit.TOTAL)
+    first = run == 1 or not last[0]
+    trail = out.save(audit.audit_totals(before, fresh, before="previous" if first else "stored"),
+                     f"audit/run={run}")
+    out.save(changes.apply_changes(before, fresh), f"service_a/run={run}")
+    seen = delivered.agg(F.countDistinct("seq").alias("delivered"))
+    logged = trail.agg(F.count(F.lit(1)).alias("added"), F.max_by("aft_total", "seq").alias("_aft"))
+    return seen.crossJoin(logged).select(
+        F.lit(run).alias("run"), "delivered", "added", newest.alias("bef_total"),
+        F.when(F.col("added") > 0, F.col("_aft")).otherwise(newest).alias("aft_total"))
+
+
 def latest_audit_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of the price-total audit trail (latest time, then largest seq)."""
     a, _ = fragment_parts(spark, data_dir)
