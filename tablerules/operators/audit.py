@@ -4,8 +4,7 @@ Replaying every statement and re-summing the table after each one costs
 O(statements x rows). Instead each change contributes a delta: its new value minus
 the value its key held before (found per key, in ``seq`` order). Summing the deltas
 per statement and taking a running sum over statements gives every total after one
-pass. Per-key and global orders too large for one task are scanned in ``seq``
-ranges (see ``operators.prefix``), so neither a hot key nor the global order lands
+pass. Per-key and global orders are scanned in ranges (see ``operators.prefix``), so neither a hot key nor the global order lands
 in one task.
 """
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerules.operators.changes import MIN_LONG
-from tablerules.operators.prefix import plan_buckets, previous, running
+from tablerules.operators.prefix import in_ranges, previous, running
 
 TOTAL = "decimal(20,2)"
 
@@ -26,7 +25,7 @@ LABEL = "SERVICE_TOTAL"
 def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
                  seq: str = "seq", op: str = "op", measure: str = "price",
                  changed_at: str = "changed_at", label: str = LABEL,
-                 before: str = "previous", rows_per_bucket: int | None = None) -> DataFrame:
+                 before: str = "previous") -> DataFrame:
     """One audit row per distinct statement ``seq``, no-op statements included:
     ``(seq, bef_total, aft_total, changed_at, key_col)``.
 
@@ -48,11 +47,8 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
     versions = opening.unionByName(acting).withColumn(
         "_has", F.when(F.col("_v").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
 
-    seq_bucket = plan_buckets(statements, None, seq, rows_per_bucket=rows_per_bucket)
-    key_bucket = plan_buckets(acting, [key], seq, rows_per_bucket=rows_per_bucket)
-    if key_bucket is not None:
-        key_bucket = F.when(F.col(seq) == F.lit(MIN_LONG), F.lit(-1)).otherwise(key_bucket)
-    versions = previous(versions, F.struct("_v", "_has"), "_prev", [seq], key_bucket, [key])
+    versions = previous(in_ranges(versions, [key, seq]), F.struct("_v", "_has"), "_prev", [seq],
+                        [key])
     deltas = (versions.where(F.col(seq) != F.lit(MIN_LONG))
               .select(seq,
                       (F.coalesce("_v", F.lit(0)) - F.coalesce("_prev._v", F.lit(0))).alias("_d"),
@@ -66,8 +62,8 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
 
     per_stmt = (statements.join(deltas, seq, "left")
                 .fillna(0, subset=["_d", "_dn"]))
-    per_stmt = running(per_stmt, F.col("_d"), "sum", "_run_d", [seq], seq_bucket)
-    per_stmt = running(per_stmt, F.col("_dn"), "sum", "_run_n", [seq], seq_bucket)
+    per_stmt = running(in_ranges(per_stmt, [seq]), F.col("_d"), "sum", "_run_d", [seq])
+    per_stmt = running(per_stmt, F.col("_dn"), "sum", "_run_n", [seq])
     total = F.lit(opening_total).cast(TOTAL)
     aft = F.when(F.lit(opening_count) + F.col("_run_n") > 0,
                  (total + F.col("_run_d")).cast(TOTAL))
@@ -82,7 +78,7 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
             F.col("_prev_aft"))
         per_stmt = per_stmt.withColumn("bef_total", bef.cast(TOTAL))
     elif before == "high_water":
-        per_stmt = running(per_stmt, F.col("aft_total"), "max", "_hw", [seq], seq_bucket,
+        per_stmt = running(per_stmt, F.col("aft_total"), "max", "_hw", [seq],
                            inclusive=False)
         per_stmt = per_stmt.withColumn("bef_total",
                                        F.coalesce(F.col("_hw"), F.lit(0)).cast(TOTAL))

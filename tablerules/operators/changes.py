@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablerules.functions.expr import is_true
 from tablerules.functions.rules import Rule
-from tablerules.operators.prefix import dense_position, plan_buckets, previous
+from tablerules.operators.prefix import RANGE, dense_position, in_ranges, previous
 from tablerules.operators.quality import with_violations
 from tablerules.sources.schemas import TableSpec
 
@@ -38,18 +38,18 @@ def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def assign_keys(rows: DataFrame, existing: DataFrame, key: str, order: list[str],
-                bucket: Column, out: str | None = None) -> DataFrame:
+                out: str | None = None) -> DataFrame:
     """Give ``rows`` consecutive new keys after the largest stored ``key``.
 
     Rows are ranked by ``order`` (which must be a total order); the rank comes from
-    per-bucket counts plus a row number inside each bucket, never one global window.
+    counts per range plus a row number inside each range, never one global window.
     """
     top = existing.agg(F.max(key)).first()[0]
     start = 0 if top is None else int(top)
-    ranked = dense_position(rows, "_rank", order, bucket)
+    ranked = dense_position(in_ranges(rows, order), "_rank", order)
     # Keys are 64-bit whatever the size of the largest stored one.
     new_key = F.lit(start).cast("long") + F.col("_rank").cast("long")
-    return ranked.withColumn(out or key, new_key).drop("_rank")
+    return ranked.withColumn(out or key, new_key).drop("_rank", RANGE)
 
 
 def insert_ignore(table: DataFrame, rows: DataFrame, key: list[str],
@@ -185,27 +185,24 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str = "service_id",
 
 
 def value_changes(base: DataFrame, changes: DataFrame, key: str = "service_id",
-                  seq: str = "seq", op: str = "op", measure: str = "price",
-                  rows_per_bucket: int | None = None) -> DataFrame:
+                  seq: str = "seq", op: str = "op", measure: str = "price"
+                  ) -> DataFrame:
     """Every upsert and delete of an ordered change log with the value its key held
     just before and just after it: ``(seq, key, op, <measure>_before, <measure>_after)``.
 
     The value before the first change of a key is its ``base`` value (NULL when the
     key is not in ``base``); a delete leaves NULL after it. Exact repeated changes
     count once, and statements that touch no key are not listed. The previous value
-    per key comes from a scan in ``seq`` ranges when one key holds more rows than a
-    task should (see ``operators.prefix``), so a hot key is split, not gathered.
+    per key comes from a scan in ranges (see ``operators.prefix``), so a hot key is split,
+    not gathered.
     """
     acting = (changes.where(F.col(op).isin("upsert", "delete") & F.col(key).isNotNull())
               .select(key, seq, op, F.when(F.col(op) == "upsert", F.col(measure)).alias("_v"))
               .distinct())
     opening = base.select(key, F.lit(MIN_LONG).alias(seq), F.lit(None).cast("string").alias(op),
                           F.col(measure).alias("_v"))
-    bucket = plan_buckets(acting, [key], seq, rows_per_bucket=rows_per_bucket)
-    if bucket is not None:
-        bucket = F.when(F.col(seq) == F.lit(MIN_LONG), F.lit(-1)).otherwise(bucket)
-    versions = previous(opening.unionByName(acting), F.col("_v"), "_prior", [seq], bucket,
-                        [key])
+    versions = previous(in_ranges(opening.unionByName(acting), [key, seq]), F.col("_v"), "_prior",
+                        [seq], [key])
     return (versions.where(F.col(seq) != F.lit(MIN_LONG))
             .select(seq, key, op, F.col("_prior").alias(f"{measure}_before"),
                     F.col("_v").alias(f"{measure}_after")))

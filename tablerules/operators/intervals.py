@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerules.operators.prefix import plan_buckets, running
+from tablerules.operators.prefix import RANGE, in_ranges, running
 
 _NO_ID = np.iinfo(np.int64).max
 
@@ -67,17 +67,15 @@ def overlap_pairs(df: DataFrame, key: str = "room_id", start: str = "check_in",
 def with_clusters(df: DataFrame, key: str, lo: str, hi: str, id_col: str,
                   reach: int = 0) -> DataFrame:
     """Add ``_cluster`` (per key) and ``_csize``: rows whose spans ``[lo, hi + reach)``
-    chain together share a cluster. ``lo``/``hi`` are day numbers. A key too large
-    for one task is scanned in ranges of ``lo``."""
-    bucket = plan_buckets(df, [key], lo)
-    out = running(df, F.col(hi) + reach, "max", "_reach_before", [lo, id_col], bucket,
-                  [key], inclusive=False)
+    chain together share a cluster. ``lo``/``hi`` are day numbers."""
+    out = running(in_ranges(df, [key, lo, id_col]), F.col(hi) + reach, "max", "_reach_before",
+                  [lo, id_col], [key], inclusive=False)
     starts = F.when(F.col("_reach_before").isNull() | (F.col(lo) >= F.col("_reach_before")),
                     F.lit(1)).otherwise(F.lit(0))
     out = out.withColumn("_starts", starts)
-    out = running(out, F.col("_starts"), "sum", "_cluster", [lo, id_col], bucket, [key])
+    out = running(out, F.col("_starts"), "sum", "_cluster", [lo, id_col], [key])
     sizes = out.groupBy(key, "_cluster").agg(F.count(F.lit(1)).alias("_csize"))
-    return out.join(sizes, [key, "_cluster"], "left").drop("_reach_before", "_starts")
+    return out.join(sizes, [key, "_cluster"], "left").drop("_reach_before", "_starts", RANGE)
 
 
 def _replay_admission(s: np.ndarray, e: np.ndarray, ids: np.ndarray, prio: np.ndarray

@@ -1,20 +1,14 @@
 """Running aggregates and previous values in a global or per-key order.
 
 A window ordered over a whole table, or over one very hot key, puts every row of
-that key in one task. ``plan_buckets`` first measures the heaviest key (one small
-aggregate). When it fits one task comfortably, the scans below are plain windows.
-Otherwise the ordering value is cut into ranges ("buckets"): a small summary per
-(key, bucket) is aggregated and prefix-scanned, each bucket is scanned on its own,
-and the summary of all earlier buckets is joined back. No task then holds more than
-one bucket of one key, and the summary has one row per (key, bucket).
-
-A ``bucket`` column must be non-decreasing in the order: every row of a bucket
-comes after every row of all lower buckets of the same key.
+that key in one task. So the rows are first cut into consecutive ranges of the order
+(``in_ranges``). The scans below aggregate a small summary per (key, range), scan each
+range on its own, and join back the summary of all earlier ranges. No task then holds
+more than one range of one key, and the summary has at most one row per key and range.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from operator import and_
 
@@ -23,41 +17,21 @@ from pyspark.sql import functions as F
 
 from tablerules.session import workspace
 
-_BK = "_prefix_bucket"
-
 # The column in which ``in_ranges`` names the range of a row.
 RANGE = "_prefix_range"
 
-# Rows one task may scan in order before the work is split into ranges.
-MAX_TASK_ROWS = 4_000_000
-# Rows per range when it is split.
-ROWS_PER_BUCKET = 1_000_000
-
-
-def range_bucket(df: DataFrame, column: str, rows_per_bucket: int) -> Column:
-    """Equal-width ranges of a numeric ``column`` holding about ``rows_per_bucket`` rows
-    on average. One small aggregate (min, max, count) sizes the ranges."""
-    lo, hi, n = df.agg(F.min(column), F.max(column), F.count(column)).first()
-    if n == 0 or lo is None:
-        return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    # NULLs come first in order, so they form the first range.
-    return F.coalesce(F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1))
-
 
-def in_ranges(df: DataFrame, order: list[str], rows_per_range: int | None = None) -> DataFrame:
-    """Add ``RANGE``: consecutive ranges of ``order`` that hold about ``rows_per_range`` rows
-    each (``ROWS_PER_BUCKET``), to be used as the bucket of the scans below.
+def in_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``RANGE``: the number of a row's range, where every row of a range comes after all
+    rows of lower ranges in ``order``. For scans per key, ``order`` begins with the key.
 
     Spark's range partitioning picks the bounds from a sample over all ``order`` columns, so
-    neither far-off values nor one very common value fill a range. The rows are checkpointed,
-    because a later sample could draw other bounds.
+    neither far-off values nor one very common value fill a range, and adaptive execution
+    joins small neighbouring ranges. The rows are checkpointed, because a later sample could
+    draw other bounds.
     """
     workspace(df.sparkSession)
-    ranges = math.ceil(df.count() / (rows_per_range or ROWS_PER_BUCKET))
-    return (df.repartitionByRange(max(1, ranges), *order)
-            .withColumn(RANGE, F.spark_partition_id()).checkpoint())
+    return df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()).checkpoint()
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
@@ -68,24 +42,6 @@ def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataF
         *[f"_prefix_key_{i}" for i in range(len(keys))])
 
 
-def plan_buckets(df: DataFrame, partition: list[str] | None, column: str,
-                 max_task_rows: int | None = None,
-                 rows_per_bucket: int | None = None) -> Column | None:
-    """``None`` when the largest ``partition`` group (the whole table without one) has
-    at most ``max_task_rows`` rows (default ``MAX_TASK_ROWS``); otherwise range
-    buckets of ``column`` of about ``rows_per_bucket`` rows (``ROWS_PER_BUCKET``)."""
-    max_task_rows = MAX_TASK_ROWS if max_task_rows is None else max_task_rows
-    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
-    if partition:
-        heaviest = (df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_n"))
-                    .agg(F.max("_n")).first()[0])
-    else:
-        heaviest = df.count()
-    if heaviest is None or heaviest <= max_task_rows:
-        return None
-    return range_bucket(df, column, rows_per_bucket)
-
-
 def _agg(how: str, c: Column) -> Column:
     return {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}[how](c)
 
@@ -100,71 +56,55 @@ def _combine(how: str, earlier: Column, inside: Column) -> Column:
 
 
 def running(df: DataFrame, value: Column, how: str, out: str, order: list[str],
-            bucket: Column | None, partition: list[str] | None = None,
-            inclusive: bool = True) -> DataFrame:
+            partition: list[str] | None = None, inclusive: bool = True) -> DataFrame:
     """Add ``out``: the running ``how`` (sum, count, max, min) of ``value`` over rows
     ordered by ``order`` within ``partition``, up to and including the current row
     (only earlier rows when ``inclusive`` is false). NULL values are skipped; the
-    result is NULL when no value was seen. ``bucket=None`` scans each partition
-    whole; see :func:`plan_buckets`."""
+    result is NULL when no value was seen. ``df`` comes from :func:`in_ranges`."""
     parts = list(partition or [])
-    frame_end = 0 if inclusive else -1
-    if bucket is None:
-        w = (Window.partitionBy(*parts).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, frame_end))
-        return df.withColumn(out, _agg(how, value).over(w))
-    b = df.withColumn(_BK, bucket).withColumn("_prefix_val", value)
-    summary = b.groupBy(*parts, _BK).agg(_agg(how, F.col("_prefix_val")).alias("_prefix_bagg"))
-    ws = (Window.partitionBy(*parts).orderBy(_BK)
+    b = df.withColumn("_prefix_val", value)
+    summary = b.groupBy(*parts, RANGE).agg(_agg(how, F.col("_prefix_val")).alias("_prefix_bagg"))
+    ws = (Window.partitionBy(*parts).orderBy(RANGE)
           .rowsBetween(Window.unboundedPreceding, -1))
     merge = "sum" if how in ("sum", "count") else how
     summary = (summary.withColumn("_prefix_earlier", _agg(merge, F.col("_prefix_bagg")).over(ws))
                .drop("_prefix_bagg"))
-    b = _with_summary(b, summary, parts + [_BK])
-    w = (Window.partitionBy(*parts, _BK).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, frame_end))
+    b = _with_summary(b, summary, parts + [RANGE])
+    w = (Window.partitionBy(*parts, RANGE).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     b = b.withColumn("_prefix_inside", _agg(how, F.col("_prefix_val")).over(w))
     return (b.withColumn(out, _combine(how, F.col("_prefix_earlier"), F.col("_prefix_inside")))
-            .drop(_BK, "_prefix_val", "_prefix_earlier", "_prefix_inside"))
+            .drop("_prefix_val", "_prefix_earlier", "_prefix_inside"))
 
 
 def previous(df: DataFrame, value: Column, out: str, order: list[str],
-             bucket: Column | None, partition: list[str] | None = None) -> DataFrame:
+             partition: list[str] | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in ``order`` within ``partition``
-    (NULL for the first row). In the bucketed form the last value of each
-    (key, bucket) comes from a partial aggregate, so a hot key is never gathered
-    into one task."""
+    (NULL for the first row). The last value of each (key, range) comes from a partial
+    aggregate. ``df`` comes from :func:`in_ranges`."""
     parts = list(partition or [])
-    if bucket is None:
-        return df.withColumn(out, F.lag(value).over(Window.partitionBy(*parts).orderBy(*order)))
-    b = df.withColumn(_BK, bucket).withColumn("_prefix_val", value)
-    order_struct = F.struct(*[F.col(c) for c in order])
-    summary = (b.groupBy(*parts, _BK)
-               .agg(F.max_by(F.col("_prefix_val"), order_struct).alias("_prefix_last")))
-    ws = Window.partitionBy(*parts).orderBy(_BK)
+    b = df.withColumn("_prefix_val", value)
+    summary = (b.groupBy(*parts, RANGE)
+               .agg(F.max_by(F.col("_prefix_val"), F.struct(*order)).alias("_prefix_last")))
+    ws = Window.partitionBy(*parts).orderBy(RANGE)
     summary = (summary.withColumn("_prefix_before", F.lag("_prefix_last").over(ws))
                .drop("_prefix_last"))
-    b = _with_summary(b, summary, parts + [_BK])
-    w = Window.partitionBy(*parts, _BK).orderBy(*order)
-    rn = F.row_number().over(w)
-    b = b.withColumn(out, F.when(rn == 1, F.col("_prefix_before"))
+    b = _with_summary(b, summary, parts + [RANGE])
+    w = Window.partitionBy(*parts, RANGE).orderBy(*order)
+    b = b.withColumn(out, F.when(F.row_number().over(w) == 1, F.col("_prefix_before"))
                      .otherwise(F.lag("_prefix_val").over(w)))
-    return b.drop(_BK, "_prefix_val", "_prefix_before")
-
-
-def dense_position(df: DataFrame, out: str, order: list[str], bucket: Column | None
-                   ) -> DataFrame:
-    """Add ``out``: 1, 2, ... in ``order`` over the whole table with no gaps. In the
-    bucketed form per-bucket row counts give the offsets instead of one window."""
-    if bucket is None:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))
-    b = df.withColumn(_BK, bucket)
-    counts = b.groupBy(_BK).agg(F.count(F.lit(1)).alias("_prefix_n"))
-    ws = Window.orderBy(_BK).rowsBetween(Window.unboundedPreceding, -1)
+    return b.drop("_prefix_val", "_prefix_before")
+
+
+def dense_position(df: DataFrame, out: str, order: list[str]) -> DataFrame:
+    """Add ``out``: 1, 2, ... in ``order`` over the whole table with no gaps; row counts of
+    the ranges give the offsets. ``df`` comes from :func:`in_ranges`."""
+    counts = df.groupBy(RANGE).agg(F.count(F.lit(1)).alias("_prefix_n"))
+    ws = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     counts = (counts.withColumn("_prefix_offset",
                                 F.coalesce(F.sum("_prefix_n").over(ws), F.lit(0)))
               .drop("_prefix_n"))
-    b = _with_summary(b, counts, [_BK])
-    w = Window.partitionBy(_BK).orderBy(*order)
-    return (b.withColumn(out, F.col("_prefix_offset") + F.row_number().over(w))
-            .drop(_BK, "_prefix_offset"))
+    w = Window.partitionBy(RANGE).orderBy(*order)
+    return (_with_summary(df, counts, [RANGE])
+            .withColumn(out, F.col("_prefix_offset") + F.row_number().over(w))
+            .drop("_prefix_offset"))

@@ -15,7 +15,6 @@ from tablerules.functions.rules import (
 )
 from tablerules.operators import changes, coverage, intervals, people, quality, rates, reports
 from tablerules.operators.fragments import reconcile_counts
-from tablerules.operators.prefix import plan_buckets
 from tablerules.plans.common import AS_OF_DATE, Outputs
 from tablerules.sources import define_view, load
 from tablerules.sources.schemas import SPECS
@@ -272,10 +271,8 @@ def stays_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_new_keys(resubmitted: DataFrame, stored: DataFrame) -> DataFrame:
     """New gapless booking ids after the largest stored one, in (check-in, room,
     original id) order: ``(booking_id, new_booking_id)``."""
-    days = resubmitted.withColumn("_day", F.unix_date("check_in"))
-    bucket = plan_buckets(days, None, "_day")
-    keyed = changes.assign_keys(days, stored, "booking_id", ["_day", "room_id", "booking_id"],
-                                bucket, out="new_booking_id")
+    keyed = changes.assign_keys(resubmitted, stored, "booking_id",
+                                ["check_in", "room_id", "booking_id"], out="new_booking_id")
     return keyed.select("booking_id", "new_booking_id")
 
 

@@ -8,16 +8,16 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import assert_same_bag, duck, sf_dir
 from tablerules.functions.expr import days_before
 from tablerules.functions.rules import Check, ForeignKey, NotNull
-from tablerules.operators import audit, changes, fragments, graph, intervals, limits, prefix
+from tablerules.operators import audit, changes, fragments, graph, intervals, limits
 from tablerules.operators import quality, reports
-from tablerules.plans.catalogue import change_rules, fragment_parts
+from tablerules.plans.catalogue import change_rules, service_price_changes
 from tablerules.plans.hierarchy import expanded_report
 from tablerules.plans.prescriptions import prescription_rules
+from tablerules.plans.sql import QUERIES
 from tablerules.plans.stays import free_rooms
-from tablerules.sources import load
 from tablerules.sources.schemas import SPECS
 
 CAT = "service_id long, service_name string, service_type string, price decimal(10,2), status string"
@@ -84,11 +84,7 @@ def _audit_log(spark):
     return spark.createDataFrame(base, CAT), spark.createDataFrame(log, CHG)
 
 
-@pytest.mark.parametrize("mode", ["plain", "ranges"])
-def test_audit_trails(spark, monkeypatch, mode):
-    if mode == "ranges":
-        monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 1)
-        monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 2)
+def test_audit_trails(spark, ranges):
     base, log = _audit_log(spark)
     prev = [(r.seq, r.bef_total, r.aft_total)
             for r in audit.audit_totals(base, log).orderBy("seq").collect()]
@@ -270,14 +266,10 @@ def test_defaults_only_for_omitted_columns(spark):
     assert got == {1: None, 2: "Cancelled", 3: "Booked"}
 
 
-def test_keys_continue_without_gaps(spark, monkeypatch):
-    monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 2)
-    monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 3)
+def test_keys_continue_without_gaps(spark, ranges):
     stored = spark.createDataFrame([(40,), (7,)], "booking_id long")
     rows = spark.createDataFrame([(i, (i * 7) % 5) for i in range(1, 12)], "booking_id long, d long")
-    bucket = prefix.plan_buckets(rows, None, "d")
-    assert bucket is not None
-    got = changes.assign_keys(rows, stored, "booking_id", ["d", "booking_id"], bucket, "new_id")
+    got = changes.assign_keys(rows, stored, "booking_id", ["d", "booking_id"], "new_id")
     pairs = sorted((r.d, r.booking_id, r.new_id) for r in got.collect())
     assert [p[2] for p in pairs] == list(range(41, 52))
 
@@ -286,11 +278,11 @@ def test_new_keys_are_64_bit_across_the_32_bit_limit(spark):
     top = 2**31 - 2
     stored = spark.createDataFrame([(top,), (7,)], "booking_id long")
     rows = spark.createDataFrame([(i, i % 3) for i in range(1, 6)], "booking_id long, d long")
-    got = changes.assign_keys(rows, stored, "booking_id", ["d", "booking_id"], None, "new_id")
+    got = changes.assign_keys(rows, stored, "booking_id", ["d", "booking_id"], "new_id")
     assert dict(got.dtypes)["new_id"] == "bigint"
     assert sorted(r.new_id for r in got.collect()) == list(range(top + 1, top + 6))
     small = changes.assign_keys(rows, spark.createDataFrame([(3,)], "booking_id long"),
-                                "booking_id", ["d", "booking_id"], None, "new_id")
+                                "booking_id", ["d", "booking_id"], "new_id")
     assert dict(small.dtypes)["new_id"] == "bigint"
 
 
@@ -352,13 +344,8 @@ def test_days_before_keeps_the_time_of_day(spark):
     assert fixed == dt.datetime(2025, 2, 20, 18, 30)
 
 
-def test_value_changes_split_in_ranges_equal_the_plain_scan(spark, monkeypatch):
+def test_value_changes_equal_the_reference_sql(spark, ranges):
     d = sf_dir("odd")
-    a, _ = fragment_parts(spark, d)
-    log = load(spark, d, "service_change")
-    plain = changes.value_changes(a, log).collect()
-    monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 5)
-    monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 7)
-    split = changes.value_changes(a, log).collect()
-    assert sorted(map(tuple, split), key=repr) == sorted(map(tuple, plain), key=repr)
-    assert len(plain) > 0
+    want = duck(d).execute(QUERIES["service_price_changes"]).fetchall()
+    assert len(want) > 0
+    assert_same_bag(service_price_changes(spark, d).collect(), want)

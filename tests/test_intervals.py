@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from tablerules.operators import intervals, prefix
+from tablerules.operators import intervals
 from tablerules.plans import stays
 from tablerules.sources import load
 
@@ -60,22 +60,14 @@ def as_dict(df):
     return {r.booking_id: (r.room_id, r.accepted, r.conflict_booking_id) for r in df.collect()}
 
 
-@pytest.fixture(params=["plain", "ranges"])
-def scan_mode(request, monkeypatch):
-    if request.param == "ranges":
-        monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 5)
-        monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 7)
-    return request.param
-
-
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_admission_equals_replay(spark, folder, scan_mode):
+def test_admission_equals_replay(spark, folder, ranges):
     bookings = load(spark, sf_dir(folder), "booking")
     got = as_dict(intervals.admit_intervals(bookings))
     assert got == replay_admission(tuples(bookings))
 
 
-def test_incremental_admission_equals_replay(spark, scan_mode):
+def test_incremental_admission_equals_replay(spark, ranges):
     bookings = load(spark, sf_dir("odd"), "booking")
     cut = F.col("check_in") < F.lit(dt.date(2025, 1, 1))
     stored, requests = bookings.where(cut), bookings.where(~cut)
@@ -84,7 +76,7 @@ def test_incremental_admission_equals_replay(spark, scan_mode):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_guarded_updates_equal_replay(spark, folder, scan_mode):
+def test_guarded_updates_equal_replay(spark, folder, ranges):
     bookings = load(spark, sf_dir(folder), "booking")
     decisions, after = intervals.guard_updates(bookings, F.col("status") == "Booked",
                                                F.date_add("check_out", 1))

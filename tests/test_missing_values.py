@@ -67,14 +67,17 @@ def test_rows_without_batch_id_are_judged_together(spark):
     assert [tuple(r) for r in admitted.collect()] == [(1, 2)]
 
 
-def test_ranges_number_rows_without_order_value(spark):
-    df = spark.createDataFrame([(i if i % 4 else None, i) for i in range(40)], "a long, b long")
-    bucket = prefix.range_bucket(df, "a", 5)
-    split = prefix.dense_position(df, "n", ["a", "b"], bucket).collect()
-    whole = prefix.dense_position(df, "n", ["a", "b"], None).collect()
-    assert_same_bag(split, whole)
-    split = prefix.running(df, F.col("b"), "sum", "n", ["b"], prefix.range_bucket(df, "b", 5), ["a"])
-    assert_same_bag(split.collect(), prefix.running(df, F.col("b"), "sum", "n", ["b"], None, ["a"]).collect())
+def test_scans_in_ranges_keep_missing_keys_outliers_and_common_values(spark, ranges):
+    rows = [(None if i % 4 == 0 else 10**12 if i == 7 else 3, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    in_order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    got = prefix.dense_position(prefix.in_ranges(df, ["a", "b"]), "n", ["a", "b"])
+    assert ranges == "joined" or got.select(prefix.RANGE).distinct().count() > 4
+    assert_same_bag(got.select("a", "b", "n").collect(),
+                    [(*r, n) for n, r in enumerate(in_order, 1)])
+    got = prefix.running(prefix.in_ranges(df, ["a", "b"]), F.col("b"), "sum", "n", ["b"], ["a"])
+    assert_same_bag(got.select("a", "b", "n").collect(),
+                    [(a, b, sum(y for x, y in rows if x == a and y <= b)) for a, b in rows])
 
 
 def test_copies_that_differ_by_a_microsecond(spark):

@@ -105,12 +105,12 @@ def test_folios_are_loaded_whole(spark, folder, out_dir):
         assert kept.count() + spark.read.parquet(f"{out_dir}/quarantine_{name}").count() == len(t[name])
 
 
-def test_latest_change_at_is_the_same_over_many_ranges(spark):
+def test_latest_change_at(spark, ranges):
     events = spark.createDataFrame([(i, 1 if i % 3 else i, (i * 7) % 50) for i in range(90)]
                                    + [(90, None, 3), (91, 1, None)], "id long, k long, t long")
     log = spark.createDataFrame([(s, 1 if s % 2 else s, (s * 11) % 50) for s in range(60)],
                                 "seq long, k long, at long")
-    got = asof.latest_change_at(events, log, "k", "t", "at", "seq", ["at"], rows_per_range=10)
+    got = asof.latest_change_at(events, log, "k", "t", "at", "seq", ["at"])
     changes = log.collect()
     want = [(e.id, max((c.seq for c in changes if None not in (e.k, e.t) and c.k == e.k and c.at <= e.t),
                        default=None)) for e in events.collect()]
