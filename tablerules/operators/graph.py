@@ -176,37 +176,64 @@ def descendant_pairs(edges: DataFrame, parent: str = "parent_id", child: str = "
     return reduce(DataFrame.unionByName, levels).distinct()
 
 
-def _cycle_nodes(e: DataFrame, parent: str, child: str) -> DataFrame:
-    """Nodes from which a chain of edges leads back to themselves.
-
-    First, edges that cannot lie on a cycle are peeled away: an edge whose parent
-    has no incoming edge, or whose child has no outgoing edge. What remains is the
-    cyclic core plus paths between cycles; on it, reachability pairs are grown
-    level by level (new pairs only) and a node reaching itself lies on a cycle.
-    """
-    core = _cut(e.where(F.col(parent).isNotNull())
-                .select(F.col(parent).alias("_p"), F.col(child).alias("_c")))
-    n = core.count()
+def _peel(steps: DataFrame) -> DataFrame:
+    """``steps`` (``_p`` to ``_c``) without those that cannot lie on a cycle, because nothing
+    leads to their start or on from their end."""
+    steps = _cut(steps)
+    n = steps.count()
     while True:
-        has_in = core.select(F.col("_c").alias("_p")).distinct()
-        has_out = core.select(F.col("_p").alias("_c")).distinct()
-        core = _cut(core.join(has_in, "_p", "left_semi").join(has_out, "_c", "left_semi"))
-        m = core.count()
+        has_in = steps.select(F.col("_c").alias("_p")).distinct()
+        has_out = steps.select(F.col("_p").alias("_c")).distinct()
+        steps = _cut(steps.join(has_in, "_p", "left_semi").join(has_out, "_c", "left_semi"))
+        m = steps.count()
         if m == n:
-            break
+            return steps
         n = m
-    pairs = _cut(core.select(F.col("_p").alias("_from"), F.col("_c").alias("_to")))
-    frontier = pairs
+
+
+def _colours(steps: DataFrame) -> DataFrame:
+    """``(node, colour)``: the largest node from which each node can be reached, itself
+    included."""
+    colours = _cut(steps.select(F.explode(F.array("_p", "_c")).alias("node")).distinct()
+                   .select("node", F.col("node").alias("colour")))
+    total = None
     while True:
-        nxt = (frontier.join(core, frontier["_to"] == core["_p"])
-               .select("_from", F.col("_c").alias("_to")).distinct()
-               .join(pairs, ["_from", "_to"], "left_anti"))
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        pairs = _cut(pairs.unionByName(nxt))
-        frontier = nxt
-    return pairs.where(F.col("_from") == F.col("_to")).select(F.col("_from").alias("node_id"))
+        offered = (steps.join(colours.withColumnRenamed("node", "_p"), "_p")
+                   .select(F.col("_c").alias("node"), "colour"))
+        colours = _cut(colours.unionByName(offered).groupBy("node")
+                       .agg(F.max("colour").alias("colour")))
+        now = colours.agg(F.sum(F.col("colour").cast("decimal(38,0)"))).first()[0]
+        if now == total:  # colours only ever grow
+            return colours
+        total = now
+
+
+def _cycle_nodes(e: DataFrame, parent: str, child: str) -> DataFrame:
+    """Nodes from which a chain of edges leads back to themselves.
+
+    They are found as strongly connected components, with one row per node and never one
+    per pair: a node takes the largest node that reaches it as its colour, and those of a
+    colour that lead back to that largest node are on a cycle with it. Steps between
+    colours lie on no cycle. What is left is coloured again.
+    """
+    steps = _peel(e.where(F.col(parent).isNotNull())
+                  .select(F.col(parent).alias("_p"), F.col(child).alias("_c")))
+    found = [steps.select(F.col("_p").alias("node_id")).limit(0)]
+    while not steps.isEmpty():
+        colours = _colours(steps)
+        inner = _cut(steps.join(colours.withColumnRenamed("node", "_p"), "_p")
+                     .join(colours.withColumnRenamed("node", "_c"), ["_c", "colour"]))
+        frontier = _cut(inner.where("_c = colour").select(F.col("_p").alias("_c")).distinct())
+        cyclic = frontier
+        while not frontier.isEmpty():
+            frontier = _cut(inner.join(frontier, "_c").select(F.col("_p").alias("_c")).distinct()
+                            .join(cyclic, "_c", "left_anti"))
+            cyclic = _cut(cyclic.unionByName(frontier))
+        found.append(cyclic.select(F.col("_c").alias("node_id")))
+        steps = _peel(inner.where("_p <> colour and _c <> colour").select("_p", "_c")
+                      .join(cyclic, "_c", "left_anti")
+                      .join(cyclic.withColumnRenamed("_c", "_p"), "_p", "left_anti"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def hierarchy_problems(edges: DataFrame, parent: str = "parent_id", child: str = "child_id") -> DataFrame:

@@ -97,3 +97,13 @@ def test_walks_end_on_a_cycle_no_root_reaches(spark):
     assert graph.expand_hierarchy(df).agg(F.max("depth")).first()[0] == 8
     found = {(r.node_id, r.problem) for r in graph.hierarchy_problems(df).collect()}
     assert found == {(50 + i, p) for i in range(7) for p in ("cycle", "unreachable")}
+
+
+def test_cycles_that_share_nodes_or_are_linked(spark):
+    """Made-up edges: two cycles through node 3, one that they lead to, a node that points to
+    itself, and a chain between the cycles that is on none."""
+    edges = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 3), (4, 20), (20, 21), (21, 10), (10, 11), (11, 12),
+             (12, 10), (9, 9), (9, 8), (30, 1), (12, 40)]
+    df = spark.createDataFrame(edges, "parent_id long, child_id long")
+    found = {r.node_id for r in graph.hierarchy_problems(df).where("problem = 'cycle'").collect()}
+    assert found == {1, 2, 3, 4, 9, 10, 11, 12}
