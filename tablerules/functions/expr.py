@@ -43,11 +43,3 @@ def days_before(ts: Column, days: int | Column) -> Column:
 def money_text(value: Column) -> Column:
     """Money as text with exactly two decimals and no grouping (``95.00``)."""
     return value.cast("decimal(38,2)").cast("string")
-
-
-def null_safe_equal_all(cols: list[str], left: str, right: str) -> Column:
-    """TRUE when every column is equal between two aliases, NULL equal to NULL."""
-    out = F.lit(True)
-    for c in cols:
-        out = out & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return out

@@ -32,6 +32,9 @@ from tablerules.operators.prefix import RANGE, in_ranges, running
 
 _NO_ID = np.iinfo(np.int64).max
 
+# Decided rows that a task holds before it hands them on.
+_ROWS_OUT = 10_000
+
 
 def _day(c: str):
     return F.unix_date(F.col(c))
@@ -169,20 +172,22 @@ def _clusters_in_order(batches: Iterator[pd.DataFrame], columns: list[str]
 
 
 def _admit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    ids, keys, oks, cons = [], [], [], []
+    """Decisions for the clusters of a partition, handed on every ``_ROWS_OUT`` rows."""
+    done: list[tuple[np.ndarray, ...]] = []
+    held = 0
     for g in _clusters_in_order(batches, ["_id", "_s", "_e", "_prio"]):
         prio = g["_prio"].astype(np.int64)
         acc, con = _replay_admission(g["_s"].astype(np.int64), g["_e"].astype(np.int64),
                                      g["_id"].astype(np.int64), prio)
         keep = prio == 1
-        ids.append(g["_id"][keep])
-        keys.append(g["_key"][keep])
-        oks.append(acc[keep])
-        cons.append(con[keep])
-    if ids:
-        yield _admission_frame(np.concatenate(ids).astype(np.int64),
-                               np.concatenate(keys).astype(np.int64),
-                               np.concatenate(oks), np.concatenate(cons))
+        done.append((g["_id"][keep].astype(np.int64), g["_key"][keep].astype(np.int64),
+                     acc[keep], con[keep]))
+        held += len(prio)
+        if held >= _ROWS_OUT:
+            yield _admission_frame(*map(np.concatenate, zip(*done)))
+            done, held = [], 0
+    if done:
+        yield _admission_frame(*map(np.concatenate, zip(*done)))
 
 
 def by_cluster(rows: DataFrame, order: list[str]) -> DataFrame:

@@ -180,7 +180,7 @@ def insert_services(spark: SparkSession, data_dir: str, inserts: DataFrame,
              OneOf("status_domain", "status", SERVICE_STATUSES)]
     judged = out.save(changes.judge_inserts(stored, inserts, rules, "service_id", "seq"), "judged")
     accepted = F.size("failed_rules") == 0
-    out.save(stored.unionByName(judged.where(accepted).select(*stored.columns)), "service_a")
+    out.save(changes.append_rows(stored, judged.where(accepted)), "service_a")
     out.save(judged.where(~accepted), "quarantine")
     return judged.select("seq", "service_id", accepted.alias("accepted"), "failed_rules")
 

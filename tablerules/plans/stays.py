@@ -118,7 +118,7 @@ def admit_new_requests(spark: SparkSession, stored: DataFrame, requests: DataFra
     decisions = intervals.admit_intervals(requests, existing=stored)
     decided = _admission_outputs(out, requests, decisions)
     accepted = spark.read.parquet(out.path("accepted"))
-    out.save(stored.unionByName(accepted.select(*stored.columns)), "stays")
+    out.save(changes.append_rows(stored, accepted), "stays")
     return decided
 
 

@@ -2,8 +2,8 @@
 
 from tablerules.sources.schemas import SPECS, TableSpec
 from tablerules.sources.tables import (
-    SchemaMismatch, define_view, load, load_many, scan, write_and_reload, write_table,
+    SchemaMismatch, define_view, load, scan, write_and_reload, write_table,
 )
 
-__all__ = ["SPECS", "TableSpec", "SchemaMismatch", "define_view", "load", "load_many",
-           "scan", "write_and_reload", "write_table"]
+__all__ = ["SPECS", "TableSpec", "SchemaMismatch", "define_view", "load", "scan",
+           "write_and_reload", "write_table"]

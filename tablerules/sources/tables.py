@@ -44,10 +44,6 @@ def load(spark: SparkSession, data_dir: str, name: str, strict: bool = True) ->
     return scan(spark, table_path(data_dir, name), SPECS[name], strict=strict)
 
 
-def load_many(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {n: load(spark, data_dir, n) for n in names}
-
-
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     """Persist ``df`` as Parquet at ``path``.
