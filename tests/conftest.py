@@ -35,15 +35,6 @@ def spark():
     yield s
 
 
-@pytest.fixture(params=["joined", "many"])
-def ranges(request, spark):
-    """Ordered scans over ranges as adaptive execution joins them, and over many small ones."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, str(request.param == "joined").lower())
-    yield request.param
-    spark.conf.set(setting, "true")
-
-
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
