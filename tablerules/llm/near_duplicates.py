@@ -8,9 +8,10 @@ similar enough are joined into classes.
 
 Equal texts are taken together first. All texts of a bucket are compared with its most
 central one, which shares the most buckets with others: copies of a text lie around it.
-Texts that are still apart from most of their bucket are then compared with every text of a
-small bucket, and with several texts of a large one in each of their bands. So the number
-of comparisons grows with the number of texts, however many copies of one there are.
+Texts that are still apart from most of their bucket are then compared with every text of
+it: pair by pair in a small bucket, and block by block as a product of matrices in a large
+one. So copies of one text cost little, however many there are, and no two texts that meet
+in a bucket stay uncompared, however large it is.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 12, 4
 RARITY = 0.2             # how much more a shingle of one text weighs than one of all
 CELLS = 1 << 18          # of the table of document frequencies
-SMALL = 50               # texts of a bucket in which all pairs are compared
-PIVOTS = 3               # texts of a larger one that those apart are compared with
+SMALL = 50               # texts of a bucket that is compared pair by pair
+BLOCK = 1000             # texts on either side of a block of a larger one
+COLUMNS = 2048           # shingles of a block that are counted at once
 SLICE_BYTES = 256 << 10
 
 
@@ -140,6 +142,62 @@ def _similarity(table):
     return run
 
 
+def _spanning(near: np.ndarray) -> list[tuple[int, int]]:
+    """Of the true places (row, column), enough to connect all that they connect."""
+    places, across = [], np.ascontiguousarray(near.T)
+    rows, columns = np.ones(len(near), bool), np.ones(len(across), bool)  # not reached yet
+    for first in range(len(near)):
+        todo = [first] if rows[first] else []
+        rows[first] = False
+        while todo:
+            i = todo.pop()
+            new = np.flatnonzero(near[i] & columns)
+            columns[new] = False
+            for j in new.tolist():
+                more = np.flatnonzero(across[j] & rows).tolist()
+                rows[more] = False
+                places += [(i, j), *((k, j) for k in more)]
+                todo += more
+    return places
+
+
+def _block_links(table, similarity: float):
+    """Links (a, b) that connect the ``apart`` texts of a block with all texts of the block
+    that are similar enough to them, directly or by way of each other."""
+    split = Shingles()
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, apart = block.column("id").to_numpy(), np.flatnonzero(block.column("apart").to_numpy())
+        sets = [split.of(t) for t in raw_texts(block, "text")]
+        found, times = (np.concatenate(x) for x in zip(*sets))
+        # The second, third ... occurrence of a shingle in a text counts as one of its own.
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        weights = np.repeat(table.value[_cells(found)], times).astype(np.float64)
+        found = np.repeat(found, times) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        owner = np.repeat(np.arange(len(sets)), [n.sum() for _, n in sets])
+        total = np.bincount(owner, weights, len(sets))
+
+        order = np.argsort(found)
+        found, owner, weights = found[order], owner[order], weights[order]
+        first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+        size = np.diff(np.append(first, len(found)))
+        common = np.repeat(size > 1, size)  # shingles of one text are in no intersection
+        owner, weights, size = owner[common], weights[common], size[size > 1]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        both = np.zeros((len(apart), len(sets)))
+        for i in range(0, len(size), COLUMNS):
+            n = size[i:i + COLUMNS]
+            a, b = ends[i], ends[i + len(n)]
+            held = np.zeros((len(sets), len(n)))
+            held[owner[a:b], np.repeat(np.arange(len(n)), n)] = 1
+            both += (held[apart] * weights[ends[i:i + len(n)]]) @ held.T
+        near = both / np.maximum(total[apart, None] + total - both, 1e-9) >= similarity
+        places = np.array(_spanning(near), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[apart[places[:, 0]]], "b": ids[places[:, 1]]})
+
+    return run
+
+
 def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
                          rows: int = ROWS) -> DataFrame:
     """The class of every document: ``doc_id`` and ``class_id``, the smallest doc_id of the
@@ -183,16 +241,28 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands:
                     .select(*pair("id", "pivot")))
     placed = keep(spark, met.join(connect(links), "id", "left").select(
         "key", "id", "n", F.coalesce("class", "id").alias("class")), "placed")
-    picks = [F.min_by("id", F.xxhash64("id", "key", F.lit(i))) for i in range(PIVOTS)]
-    parts = placed.groupBy("key", "class").agg(F.count("*").alias("size"), F.array(*picks).alias("pivots"))
+    parts = placed.groupBy("key", "class").agg(F.count("*").alias("size"))
     main = keep(spark, parts.groupBy("key").agg(
-        F.count("*").alias("classes"), F.max_by(F.struct(F.col("class").alias("main"), "pivots"), F.struct(
-            "size", "class")).alias("most")).where("classes > 1").select("key", "most.*"), "main")
-    apart = keep(spark, placed.join(main, "key").where("class <> main"), "apart")
-    few = placed.where(F.col("n") <= SMALL).select("key", F.col("id").alias("with"), F.col("class").alias("their"))
-    pairs = (apart.where(F.col("n") > SMALL).select("id", F.explode("pivots").alias("with"))
-             .unionByName(apart.join(few, "key").where("class <> their").select("id", "with")))
-    classes = connect(links.unionByName(similar(pairs.select(*pair("id", "with")))))
+        F.count("*").alias("classes"), F.max("size").alias("most"),
+        F.max_by("class", F.struct("size", "class")).alias("main")).where("classes > 1"), "main")
+    split = keep(spark, placed.join(main, "key").withColumn("apart", F.expr("class <> main")), "split")
+    few = split.where(F.col("n") <= SMALL)
+    others = few.select("key", F.col("id").alias("with"), F.col("class").alias("their"))
+    pairs = few.where("apart").join(others, "key").where("class <> their").select(*pair("id", "with"))
+
+    # The texts apart are dealt over the rows of a grid, and all texts over its columns.
+    rows, columns = F.ceil((F.col("n") - F.col("most")) / BLOCK), F.ceil(F.col("n") / BLOCK)
+    many = split.where(F.col("n") > SMALL)
+    every = F.sequence(F.lit(0).cast("long"), columns - 1), F.sequence(F.lit(0).cast("long"), rows - 1)
+    grid = (many.where("apart").select("key", "id", "apart", F.pmod(F.xxhash64("id"), rows).alias("row"),
+                                       F.explode(every[0]).alias("column"))
+            .unionByName(many.select("key", "id", F.lit(False).alias("apart"), F.explode(every[1]).alias("row"),
+                                     F.pmod(F.xxhash64("id", F.lit(1)), columns).alias("column"))))
+    grid = keep(spark, grid.groupBy("key", "row", "column", "id").agg(F.max("apart").alias("apart")), "grid")
+    blocks = grid.join(body.select(F.col("doc_id").alias("id"), "text"), "id")
+    within = keep(spark, blocks.groupBy("key", "row", "column").applyInArrow(
+        _block_links(rare, similarity), "a long, b long").where("a <> b").distinct(), "within")
+    classes = connect(links.unionByName(similar(pairs)).unionByName(within))
     named = texts.select("name", "id").join(classes, "id", "left").select(
         "name", F.coalesce("class", "id").alias("class_id"))
     return (sketches.select("doc_id", "name").join(keep(spark, named, "classes"), "name", "left")

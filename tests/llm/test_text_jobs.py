@@ -65,6 +65,14 @@ def test_near_duplicates(spark, docs):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_near_duplicates_in_a_large_family(spark):
+    """Forms that are 0.76 alike, in pairs that are 0.87 alike."""
+    form = prose(1, 360)
+    rows = [(i, f"{form} {prose(1000 + i // 2, 26)} {prose(2000 + i, 24)}") for i in range(400)]
+    classes = dict(near_duplicates.find_near_duplicates(table(spark, rows)).collect())
+    assert classes == {i: i - i % 2 for i in range(400)}
+
+
 def test_benchmark_passages(spark, docs):
     passage = prose(1, 60).split()
     items = [(1, " ".join(passage[5:25])), (2, "One, two!"), (3, None), (None, "x"), (4, ""), (5, prose(99, 30))]
