@@ -1,7 +1,8 @@
 """Licence notices in documents, by phrase and by an exact set-similarity join.
 
-A text block (a line) matches a notice when it holds at least a given share of the
-notice's distinct words. The join finds every such pair: words are ordered by their
+A text block matches a notice when it holds at least a given share of the notice's
+distinct words. Blocks are the lines and, as notices are often wrapped, all runs of words
+about as long as a notice, across line ends. The join finds every such pair: words are ordered by their
 frequency over all blocks, rarest first; a matching block must share one of a notice's
 first words in that order (prefix filter), hold enough notice words at all (length
 filter), and have enough words left after the first shared one (positional filter). What
@@ -65,6 +66,26 @@ def phrase_places(words: Column, phrase: str) -> Column:
         n.alias("n"), (_blanks(parts[0]) - 1).alias("first"), last.alias("last"))).otherwise(none)
 
 
+def runs(words: Column, held: Column, notice: str, threshold: float) -> Column:
+    """The distinct words of ``notice`` in every run of ``words`` (single blanks between
+    them) that is about as long and holds enough of them. ``held`` has the notice words of
+    the whole text: only texts with enough of them are looked through."""
+    known = sorted(set(_words(notice)))
+    need, span = ceil(len(known) * threshold - 1e-9), ceil(len(_words(notice)) / threshold)
+    places = F.filter(F.transform(F.split(words, " "), lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+                      lambda p: p["word"].isin(known))
+
+    def run(places: Column, first: Column, i: Column) -> Column:
+        near = F.filter(F.slice(places, i + 1, span), lambda p: p["at"] < first["at"] + span)
+        return F.array_sort(F.array_distinct(F.transform(near, lambda p: p["word"])))
+
+    # The outer array has one item, so that the places are found once and not for each run.
+    found = F.flatten(F.transform(F.array(places), lambda all_places: F.transform(
+        all_places, lambda first, i: run(all_places, first, i))))
+    return F.when(F.size(F.array_intersect(held, F.array(*map(F.lit, known)))) >= need, F.filter(
+        found, lambda r: F.size(r) >= need)).otherwise(F.array().cast("array<array<string>>"))
+
+
 def match_notices(blocks: DataFrame, notices: dict[str, str] = NOTICES,
                   threshold: float = THRESHOLD) -> DataFrame:
     """Every (``words``, ``notice``, ``share``) where the block holds at least ``threshold``
@@ -108,13 +129,17 @@ def find_licences(docs: DataFrame, notices: dict[str, str] = NOTICES,
     vocabulary = sorted({w for t in notices.values() for w in _words(t)})
     least = ceil(threshold * min(len(set(_words(t))) for t in notices.values()) - 1e-9)
     lines = F.split(F.col("plain"), "\n")
-    blocks = F.filter(F.transform(lines, lambda line: F.array_sort(F.array_distinct(F.filter(
-        F.split(line, " "), lambda w: w.isin(vocabulary))))), lambda b: F.size(b) >= least)
+    by_line = F.transform(lines, lambda line: F.array_sort(F.array_distinct(F.filter(
+        F.split(line, " "), lambda w: w.isin(vocabulary)))))
     text = docs.select("doc_id", plain(F.coalesce("text", F.lit(""))).alias("plain"))
     words = F.concat(F.lit(" "), F.replace(F.replace("plain", F.lit("\n "), F.lit("")),
                                            F.lit("\n"), F.lit("")), F.lit(" "))
-    text = text.select("doc_id", blocks.alias("blocks"), F.regexp_replace(
+    text = text.select("doc_id", by_line.alias("by_line"), F.regexp_replace(
         words, "^ +$", " ").alias("words"))
+    text = text.select("*", F.array_distinct(F.flatten("by_line")).alias("held"))
+    text = text.select("doc_id", "words", F.concat(
+        F.filter("by_line", lambda b: F.size(b) >= least),
+        *[runs(F.col("words"), F.col("held"), t, threshold) for t in notices.values()]).alias("blocks"))
     places = [phrase_places(F.col("words"), p).alias(f"p{i}") for i, p in enumerate(PHRASES)]
     found = keep(spark, text.select(
         "doc_id", F.array_distinct("blocks").alias("blocks"), F.xxhash64("blocks").alias("one"),

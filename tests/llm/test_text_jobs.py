@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 from tokenizers import Tokenizer
@@ -150,6 +151,17 @@ def test_licences(spark):
     assert found[4].labels == "mit" and found[5].labels == "" and found[3].n_words == 0 == found[6].n_words
 
 
+def test_wrapped_licence_notices(spark):
+    notices = list(licences.NOTICES.items())
+    rows = [(i, "first words\n\n" + textwrap.fill(t, 40, initial_indent=" * ", subsequent_indent=" * ") + "\nint x;")
+            for i, (_, t) in enumerate(notices)]
+    scattered = "\n".join(w + " filler" * 9 for w in licences.NOTICES["isc"].split())
+    found = {r.doc_id: r for r in licences.find_licences(table(spark, [*rows, (99, scattered)])).collect()}
+    for i, (label, _) in enumerate(notices):
+        assert label in found[i].labels.split(",") and found[i].score == 1.0
+    assert found[99].labels == "" and found[99].score == 0
+
+
 def test_vector_search(spark):
     draw = random.Random(3)
     rows = [(i, [draw.gauss(0, 1) for _ in range(8)]) for i in range(300)]
