@@ -27,6 +27,7 @@ KINDS = {
 }
 # A word with four digits or more is identifier-like.
 IDENTIFIER = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S++"
+FOUR_DIGITS = r"\A(?:[^0-9]*+[0-9]){4}"  # anywhere in a text: those without have no identifier
 SEED = r"[0-9a-f]{40}"
 ROUNDS, MIN_SCORE, MIN_WORDS = 3, 0.8, 3
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
@@ -127,7 +128,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    words = F.when(text.rlike("[0-9]{3}"), F.transform(
+    words = F.when(text.rlike(FOUR_DIGITS), F.transform(
         located(text, IDENTIFIER), lambda m: F.struct(
             m["start"].alias("start"), (m["start"] + F.length(m["match"])).alias("stop"),
             F.lower(F.regexp_extract(F.right(m["gap"], F.lit(80)), r"(\S+\s+\S+)\s+$", 1))

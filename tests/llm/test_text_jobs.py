@@ -130,12 +130,13 @@ def test_personal_data(spark):
     rows = [(1, "Write to ann.b@mail.example.com. or call +49 (30) 123-4567 now"), (2, None), (3, ""),
             (4, "é 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111 or 4111 1111 1111 1112"),
             *[(10 + i, f"the key is {hashlib.sha1(bytes([i])).hexdigest()} here") for i in range(9)],
-            (30, "the key is QX-7731-99 here"), (31, "7731 alone")]
+            (30, "the key is QX-7731-99 here"), (31, "7731 alone"), (32, "the key is QX-77-31-99")]
     found = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, rows)).collect()}
     spans = lambda doc: [(s.kind, dict(rows)[doc][s.start:s.stop]) for s in found[doc].spans]
     assert spans(1) == [(0, "ann.b@mail.example.com"), (3, "+49 (30) 123-4567")]
     assert spans(4) == [(1, "10.0.0.25"), (2, "4111 1111 1111 1111")]
     assert spans(30) == [(4, "QX-7731-99")] and found[30].base == []
+    assert spans(32) == [(4, "QX-77-31-99")]
     assert found[2].spans == [] == found[3].spans == found[31].spans
     clean = {r.doc_id: r.text for r in personal_data.redact(table(spark, rows)).collect()}
     assert clean[1] == "Write to <email>. or call <phone> now" and clean[30] == "the key is <private> here"
