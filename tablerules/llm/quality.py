@@ -87,9 +87,11 @@ def vectors(counts: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
 class Neighbours:
     """Labelled vectors in the latent space, and the vote over them."""
 
-    def __init__(self, counts: list[np.ndarray], labels: list[int], idf: np.ndarray):
+    def __init__(self, counts: list[np.ndarray], labels: list[int], idf: np.ndarray, stands_for: dict[int, float]):
+        """``stands_for`` has, by label, how many labelled documents each example stands for."""
         self.idf, self.labels = idf, np.array(labels, np.float32)
-        self.prior = float(self.labels.mean()) if len(labels) else 1.0
+        self.voices = np.array([stands_for[q] for q in labels], np.float32)
+        self.prior = float(np.average(self.labels, weights=self.voices)) if len(labels) else 1.0
         self.space = self.points = None
         if len(labels):
             gram, rows = np.zeros((FEATURES, FEATURES), np.float32), []
@@ -112,7 +114,7 @@ class Neighbours:
             near = x @ self.points
             k = min(NEIGHBOURS, near.shape[1])
             top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            weight = np.maximum(np.take_along_axis(near, top, 1), 0) ** 4
+            weight = np.maximum(np.take_along_axis(near, top, 1), 0) ** 4 * self.voices[top]
             total = weight.sum(axis=1)
             votes = (weight * self.labels[top]).sum(axis=1)
             out[i:i + 256] = np.where(total > 1e-9, votes / np.maximum(total, 1e-9), self.prior)
@@ -135,11 +137,15 @@ def held_out(doc_id: Column) -> Column:
 
 def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Neighbours:
     """Learn from up to ``train_rows`` labelled documents that are not held out, picked by
-    a hash of their id and cut evenly between the labels. Word statistics cover all texts.
+    a hash of their id and cut evenly between the labels; the votes of a label weigh as much
+    as all its documents, so that a score means the same however many are cut. Word
+    statistics cover all texts.
     Rows without an id, a label or a text are no examples; without examples every document
     scores 1."""
     known = (labels.where("quality is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    stands_for = {r.quality: max(1.0, r.n / (train_rows // 2))
+                  for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     good, bad = (known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(train_rows // 2)
                  for q in (1, 0))
     rows = (docs.select("doc_id", "text").where("text is not null")
@@ -148,7 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Nei
         rows, "counts binary", _packed, drop=("text",)).collect())
     seen = summed_vector(docs, FEATURES, _present)
     idf = np.log((1 + seen.max(initial=0)) / (1.0 + seen)).astype(np.float32) + 0.1
-    return Neighbours([_unpacked(c) for c, _ in examples], [q for _, q in examples], idf)
+    return Neighbours([_unpacked(c) for c, _ in examples], [q for _, q in examples], idf, stands_for)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

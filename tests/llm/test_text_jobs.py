@@ -194,6 +194,14 @@ def test_quality_on_held_out_rows(spark):
     assert quality.score_quality(table(spark, rows), labels.limit(0)).where("score = 1").count() == 602
 
 
+def test_quality_votes_keep_the_balance_of_labels(spark):
+    rows = table(spark, [(i, prose(i, 30)) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 6 > 0)) for i in range(600)], "doc_id long, quality int")
+    every, few = quality.fit(rows, labels), quality.fit(rows, labels, train_rows=100)
+    assert len(few.labels) == 100 and every.prior > 0.8
+    assert few.prior == pytest.approx(every.prior)
+
+
 def test_likelihood(spark):
     rows = [(i, prose(i, 80)) for i in range(60)] + [(90, None), (91, "unheard ☃☃ x" + "y" * 3000)]
     few = likelihood.score_texts(table(spark, rows), head_words=5).orderBy("doc_id").collect()
