@@ -5,6 +5,8 @@ long access keys, are the seeds of a bootstrapping search: the two words before
 a lexical pattern; patterns and the identifier-like words they introduce make a graph, in
 which patterns are scored by the words known so far and words by their patterns, in turn.
 Patterns that reach a high score mark every identifier after them, of whatever form. Only
+words with four digits or more take part in the search, as seeds or as finds: contexts of
+mail addresses without them are not learned, nor are names with fewer digits found. Only
 DataFrame operations are used.
 """
 
