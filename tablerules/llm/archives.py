@@ -109,10 +109,12 @@ def read_archive(file) -> Iterator[tuple]:
 
 def build_dictionary(pages: DataFrame, date: str, size: int = DICTIONARY_BYTES) -> bytes:
     """A dictionary built from the records of ``SAMPLE_RECORDS`` pages, picked by a hash of
-    the page, of which ``SAMPLE_BYTES`` characters each are looked at. Empty if these are
-    too few or too alike to learn from."""
+    the page, of which ``SAMPLE_BYTES`` characters each are looked at, from a place that a
+    hash decides. Empty if these are too few or too alike to learn from."""
+    places = F.greatest(F.length("html") - SAMPLE_BYTES + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64("url", "page_id"), places) + 1).cast("int")
     rows = (pages.where(F.length("html") > 0)
-            .select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES).alias("html"))
+            .select("page_id", "url", F.substring("html", start, F.lit(SAMPLE_BYTES)).alias("html"))
             .orderBy(F.xxhash64("page_id", "url")).limit(SAMPLE_RECORDS).collect())
     records = [make_record(r.page_id, r.url, r.html.encode(), None, date) for r in rows]
     try:

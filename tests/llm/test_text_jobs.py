@@ -126,6 +126,14 @@ def test_archives_round_trip(spark):
     assert all(archives.digest(r.payload) == r.payload_digest for r in rows if r.record_type == "response")
 
 
+def test_archive_dictionary_knows_the_ends_of_long_pages(spark):
+    end = prose(5, 1500)
+    pages = [(i, f"http://site/{i}", random.Random(i).randbytes(12000).hex() + end) for i in range(80)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    words = archives.build_dictionary(df, "2020-01-01T00:00:00Z")
+    assert any(end[i:i + 30].encode() in words for i in range(0, len(end), 10))
+
+
 def test_personal_data(spark):
     rows = [(1, "Write to ann.b@mail.example.com. or call +49 (30) 123-4567 now"), (2, None), (3, ""),
             (4, "é 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111 or 4111 1111 1111 1112"),
