@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,3 +152,35 @@ def summed_vector(df: DataFrame, size: int, start: Callable[[], Callable], text:
         v = np.frombuffer(n, np.int64)
         out[at:at + len(v)] = v
     return out
+
+
+class Latest:
+    """A table that is written anew in each round. The version before is deleted once the
+    next one is complete, as nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path, old = run_dir(self.spark, self.name), self.path
+        df.write.parquet(path)
+        self.path = path
+        if old:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def lowest(rows: DataFrame, name: str, count: int) -> list[Row]:
+    """The ``count`` first rows by ``name``, a column of evenly spread lowercase hexadecimal
+    hashes; equal ones by the other columns. Only rows below a bound that about as many
+    rows pass are sorted, so what reaches the driver does not grow with the table."""
+    total = rows.count()
+    share = (2 * count + 20) / max(total, 1)
+    while True:
+        bound = f"{int(share * 16**12):012x}" if share < 1 else "g"  # comes after all digits
+        found = (rows.where(F.col(name) < bound)
+                 .orderBy(name, *[c for c in rows.columns if c != name]).limit(count).collect())
+        if len(found) >= count or share >= 1:
+            return found
+        share *= 4
