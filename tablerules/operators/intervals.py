@@ -14,7 +14,8 @@ Scale design
   runs of a key whose spans chain together. Ranges of different clusters can never
   overlap, so clusters are decided independently, in parallel; a range alone in its
   cluster is accepted without leaving the JVM. Only multi-range clusters go to a
-  grouped pandas function that replays them in arrival order.
+  grouped pandas function that replays them in arrival order. A cluster too large for one
+  task is cut into blocks of time, which are replayed side by side in rounds.
 * Cluster boundaries come from running aggregates per key; a key too large for one
   task is scanned in time ranges (``operators.prefix``).
 """
@@ -22,19 +23,28 @@ Scale design
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablerules.operators.prefix import plan_buckets, running
+from tablerules.operators.prefix import heaviest, plan_buckets, running
+from tablerules.session import workspace
 
 _NO_ID = np.iinfo(np.int64).max
 
 # Decided rows that a task holds before it hands them on.
 _ROWS_OUT = 10_000
 
+# What is known of a request. FREE: nothing in one block speaks against it.
+REFUSED, OPEN, ACCEPTED, FREE = -1, 0, 1, 2
+
+# Chained ranges that one task replays; more are replayed in blocks of BLOCK_ROWS.
+MAX_CLUSTER = 200_000
+BLOCK_ROWS = 50_000
+
 
 def _day(c: str):
     return F.unix_date(F.col(c))
@@ -68,11 +78,11 @@ def overlap_pairs(df: DataFrame, key: str = "room_id", start: str = "check_in",
 
 
 def with_clusters(df: DataFrame, key: str, lo: str, hi: str, id_col: str,
-                  reach: int = 0) -> DataFrame:
+                  reach: int = 0, most: int | None = None) -> DataFrame:
     """Add ``_cluster`` (per key) and ``_csize``: rows whose spans ``[lo, hi + reach)``
     chain together share a cluster. ``lo``/``hi`` are day numbers. A key too large
-    for one task is scanned in ranges of ``lo``."""
-    bucket = plan_buckets(df, [key], lo)
+    for one task is scanned in ranges of ``lo``; ``most`` is the size of the largest, if known."""
+    bucket = plan_buckets(df, [key], lo, most=most)
     out = running(df, F.col(hi) + reach, "max", "_reach_before", [lo, id_col], bucket,
                   [key], inclusive=False)
     starts = F.when(F.col("_reach_before").isNull() | (F.col(lo) >= F.col("_reach_before")),
@@ -83,58 +93,72 @@ def with_clusters(df: DataFrame, key: str, lo: str, hi: str, id_col: str,
     return out.join(sizes, [key, "_cluster"], "left").drop("_reach_before", "_starts")
 
 
-def _replay_admission(s: np.ndarray, e: np.ndarray, ids: np.ndarray, prio: np.ndarray
-                      ) -> tuple[np.ndarray, np.ndarray]:
-    """Replay one cluster already sorted in arrival order with stored rows first.
+def _replay_admission(s: np.ndarray, e: np.ndarray, ids: np.ndarray, prio: np.ndarray,
+                      known: np.ndarray | None = None, shared: np.ndarray | None = None
+                      ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replay ranges already sorted in arrival order with stored rows first.
+
+    Stored rows (``prio`` 0) are taken as they are; a request (``prio`` 1) is refused when
+    it overlaps an accepted row. Ranges whose end is after their start mark the days they
+    cover in arrays holding the smallest covering id, so such a request is checked with
+    slice minima. Other ranges are few; they are checked with the overlap formula.
 
-    Stored rows (``prio`` 0) are taken as they are; requests (``prio`` 1) are accepted
-    unless they overlap an accepted row. Proper ranges (end after start) that are
-    accepted mark the days they cover in an array holding the smallest covering id,
-    so a proper request is checked with one slice minimum. Ranges whose end is not
-    after their start are few; they are checked against the accepted ranges with
-    the overlap formula. Returns ``(accepted, conflict)``; no conflict is ``_NO_ID``.
+    When the ranges are one block of a larger whole, ``known`` holds earlier verdicts and
+    ``shared`` tells which rows lie in other blocks too. A request then stays ``OPEN`` while
+    an earlier open one overlaps it, and a shared one is only ``FREE`` as far as this block
+    can tell. Returns verdicts and the smallest stored and requested ids that a request
+    overlaps among the accepted rows before it (``_NO_ID`` for none).
     """
     n = len(s)
-    day0 = int(min(s.min(), e.min()))
-    cover = np.full(int(max(s.max(), e.max())) - day0 + 1, _NO_ID, dtype=np.int64)
-    acc_p: list[tuple[int, int, int]] = []
-    acc_d: list[tuple[int, int, int]] = []
-    accepted = np.zeros(n, dtype=bool)
-    conflict = np.full(n, _NO_ID, dtype=np.int64)
+    known = np.zeros(n, np.int8) if known is None else known
+    shared = np.zeros(n, bool) if shared is None else shared
+    day0, days = int(min(s.min(), e.min())), int(max(s.max(), e.max()))
+    cover = np.full((2, days - day0 + 1), _NO_ID, dtype=np.int64)
+    waiting = np.zeros(days - day0 + 1, dtype=bool)
+    # Start, end and id of the other rows met so far: stored, requested, and open ones.
+    proper: tuple[list, list, list] = ([], [], [])
+    reverse: tuple[list, list, list] = ([], [], [])
+    verdict = np.zeros(n, dtype=np.int8)
+    conflict = np.full((2, n), _NO_ID, dtype=np.int64)
+
+    def least(rows: list[tuple[int, int, int]], start: int, end: int) -> int:
+        if not rows:
+            return _NO_ID
+        r = np.asarray(rows, dtype=np.int64)
+        return int(r[(start < r[:, 1]) & (end > r[:, 0]), 2].min(initial=_NO_ID))
+
     for i in range(n):
-        si, ei, ii = int(s[i]), int(e[i]), int(ids[i])
-        proper = ei > si
-        c = _NO_ID
-        if prio[i] == 1:
-            if proper:
-                c = int(cover[si - day0: ei - day0].min())
-                if acc_d:
-                    d = np.asarray(acc_d, dtype=np.int64)
-                    m = (si < d[:, 1]) & (ei > d[:, 0])
-                    if m.any():
-                        c = min(c, int(d[m, 2].min()))
-            elif acc_p:
-                p = np.asarray(acc_p, dtype=np.int64)
-                m = (si < p[:, 1]) & (ei > p[:, 0])
-                if m.any():
-                    c = int(p[m, 2].min())
-        if c == _NO_ID:
-            accepted[i] = True
-            if proper:
-                seg = cover[si - day0: ei - day0]
-                np.minimum(seg, ii, out=seg)
-                acc_p.append((si, ei, ii))
+        si, ei, ii, kind = int(s[i]), int(e[i]), int(ids[i]), int(prio[i])
+        span, blocked, later = slice(si - day0, ei - day0), False, False
+        if kind:
+            if ei > si:
+                hits = cover[:, span].min(axis=1)
+                later = bool(waiting[span].any()) or least(reverse[2], si, ei) != _NO_ID
+                if reverse[0] or reverse[1]:
+                    hits = np.minimum(hits, [least(reverse[0], si, ei), least(reverse[1], si, ei)])
             else:
-                acc_d.append((si, ei, ii))
-        conflict[i] = c
-    return accepted, conflict
+                hits = np.array([least(p, si, ei) for p in proper[:2]])
+                later = least(proper[2], si, ei) != _NO_ID
+            conflict[:, i] = hits
+            blocked = bool((hits != _NO_ID).any())
+        v = int(known[i]) or (REFUSED if blocked else OPEN if later else FREE if shared[i] else ACCEPTED)
+        verdict[i] = v
+        if v == REFUSED:
+            continue
+        kind = kind if v == ACCEPTED else 2
+        (proper if ei > si else reverse)[kind].append((si, ei, ii))
+        if ei > si and kind == 2:
+            waiting[span] = True
+        elif ei > si:
+            np.minimum(cover[kind, span], ii, out=cover[kind, span])
+    return verdict, conflict[0], conflict[1]
 
 
-def _admission_frame(ids, keys, accepted, conflict) -> pd.DataFrame:
-    return pd.DataFrame({
-        "_id": ids, "_key": keys, "accepted": accepted,
-        "conflict": pd.array(np.where(conflict == _NO_ID, 0, conflict), dtype="Int64")
-    }).assign(conflict=lambda d: d["conflict"].mask(conflict == _NO_ID))
+def _admission_frame(ids, keys, verdict, by_stored, by_request) -> pd.DataFrame:
+    def ids_or_null(x: np.ndarray) -> pd.Series:
+        return pd.Series(np.where(x == _NO_ID, 0, x), dtype="Int64").mask(x == _NO_ID)
+    return pd.DataFrame({"_id": ids, "_key": keys, "verdict": verdict.astype(np.int32),
+                         "by_stored": ids_or_null(by_stored), "by_request": ids_or_null(by_request)})
 
 
 def replay_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -142,11 +166,13 @@ def replay_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
     ``_id, _key, _s, _e, _ord, _prio``: ``(_id, _key, accepted, conflict)``."""
     pdf = pdf.sort_values(["_prio", "_ord", "_id"], kind="stable")
     prio = pdf["_prio"].to_numpy(np.int64)
-    acc, con = _replay_admission(pdf["_s"].to_numpy(np.int64), pdf["_e"].to_numpy(np.int64),
-                                 pdf["_id"].to_numpy(np.int64), prio)
+    found = _replay_admission(pdf["_s"].to_numpy(np.int64), pdf["_e"].to_numpy(np.int64),
+                              pdf["_id"].to_numpy(np.int64), prio)
     keep = prio == 1
-    return _admission_frame(pdf["_id"].to_numpy(np.int64)[keep],
-                            pdf["_key"].to_numpy(np.int64)[keep], acc[keep], con[keep])
+    out = _admission_frame(pdf["_id"].to_numpy(np.int64)[keep], pdf["_key"].to_numpy(np.int64)[keep],
+                           *(x[keep] for x in found))
+    return pd.DataFrame({"_id": out["_id"], "_key": out["_key"], "accepted": out["verdict"] == ACCEPTED,
+                         "conflict": out[["by_stored", "by_request"]].min(axis=1)})
 
 
 def _clusters_in_order(batches: Iterator[pd.DataFrame], columns: list[str]
@@ -177,13 +203,14 @@ def _admit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Decisions for the clusters of a partition, handed on every ``_ROWS_OUT`` rows."""
     done: list[tuple[np.ndarray, ...]] = []
     held = 0
-    for g in _clusters_in_order(batches, ["_id", "_s", "_e", "_prio"]):
+    for g in _clusters_in_order(batches, ["_id", "_s", "_e", "_prio", "_known", "_shared"]):
         prio = g["_prio"].astype(np.int64)
-        acc, con = _replay_admission(g["_s"].astype(np.int64), g["_e"].astype(np.int64),
-                                     g["_id"].astype(np.int64), prio)
+        found = _replay_admission(g["_s"].astype(np.int64), g["_e"].astype(np.int64),
+                                  g["_id"].astype(np.int64), prio, g["_known"].astype(np.int8),
+                                  g["_shared"].astype(bool))
         keep = prio == 1
         done.append((g["_id"][keep].astype(np.int64), g["_key"][keep].astype(np.int64),
-                     acc[keep], con[keep]))
+                     *(x[keep] for x in found)))
         held += len(prio)
         if held >= _ROWS_OUT:
             yield _admission_frame(*map(np.concatenate, zip(*done)))
@@ -192,6 +219,59 @@ def _admit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _admission_frame(*map(np.concatenate, zip(*done)))
 
 
+_DECISION = "_id long, _key long, verdict int, by_stored long, by_request long"
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Decisions for keys whose ranges chain together in more rows than one task should replay.
+
+    The days of a key are cut into blocks that hold about ``BLOCK_ROWS`` starts each, counted
+    exactly, and a range is listed in every block it touches. In each round all blocks are
+    replayed side by side as far as they can tell; a request in several blocks is refused when
+    one of them refuses it, and accepted when nothing speaks against it in any. The earliest
+    open request is always decided, so the rounds end; each works on the blocks that still
+    hold open requests. A last pass with all verdicts known finds the conflicts.
+    """
+    workspace(rows.sparkSession)
+    by_day = Window.partitionBy("_key").orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("_key", "_lo").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_b", F.floor(F.coalesce(F.sum("_n").over(by_day), F.lit(0)) / BLOCK_ROWS))
+              .groupBy("_key", "_b").agg(F.min("_lo").alias("_from"))
+              .groupBy("_key").agg(F.sort_array(F.collect_list("_from")).alias("_starts")))
+    last = F.when(F.col("_e") > F.col("_s"), F.col("_e") - 1).otherwise(F.col("_lo"))
+    first, final = (F.size(F.filter("_starts", lambda x, d=d: x <= d)) for d in (F.col("_lo"), last))
+    spread = (rows.drop("_cluster").join(starts, "_key")
+              .withColumn("_shared", final > first)
+              .withColumn("_cluster", F.explode(F.sequence(first, final)))
+              .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_prio", "_shared").checkpoint())
+
+    def replay(part: DataFrame) -> DataFrame:
+        return by_cluster(part, ["_prio", "_ord", "_id"]).mapInPandas(_admit_partition, _DECISION)
+
+    requests = spread.where("_prio = 1")
+    known = requests.select("_id", F.lit(OPEN).alias("_known")).distinct()
+    while True:
+        todo = known.where(F.col("_known") == OPEN)
+        active = requests.join(todo, "_id", "left_semi").select("_key", "_cluster").distinct()
+        part = spread.join(active, ["_key", "_cluster"], "left_semi")
+        verdict = F.min("verdict")
+        new = (replay(_with_known(part, known)).groupBy("_id").agg(
+            F.when(verdict > OPEN, F.lit(ACCEPTED)).otherwise(verdict).alias("_new")))
+        known = (known.join(new, "_id", "left").select("_id", F.when(
+            F.col("_known") == OPEN, F.col("_new")).otherwise(F.col("_known")).alias("_known")).checkpoint())
+        if known.where(F.col("_known") == OPEN).isEmpty():
+            break
+    return replay(_with_known(spread, known)).groupBy("_id", "_key").agg(
+        *[F.min(c).alias(c) for c in ("verdict", "by_stored", "by_request")])
+
+
+def _with_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``rows`` with the verdicts on their requests; stored rows have none."""
+    asked = F.when(F.col("_prio") == 1, F.col("_id"))
+    return (rows.withColumn("_asked", asked).join(known.withColumnRenamed("_id", "_asked"), "_asked", "left")
+            .withColumn("_known", F.coalesce("_known", F.lit(OPEN))).drop("_asked"))
+
+
 def by_cluster(rows: DataFrame, order: list[str]) -> DataFrame:
     """Rows of multi-row clusters, hash-partitioned by cluster and sorted so each
     cluster is contiguous and in replay order inside its partition.
@@ -211,44 +291,63 @@ def _overlaps_nothing(*columns: str) -> Column:
     return F.greatest(*[F.col(c).isNull() for c in columns])
 
 
-def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
+def decide_requests(requests: DataFrame, existing: DataFrame | None = None,
                     key: str = "room_id", start: str = "check_in", end: str = "check_out",
-                    id_col: str = "booking_id", order: str | None = None) -> DataFrame:
-    """First come, first served admission of ``requests`` in ``order`` (default: id).
-
-    A request is rejected when it overlaps an ``existing`` row of its key or an
-    earlier accepted request; rejected requests block nothing. Returns one row per
-    request: ``(id, key, accepted, conflict_<id>)`` where the conflict is the
-    smallest id among the stored rows and earlier accepted requests it overlaps. A
-    request without a key or a date overlaps nothing and is accepted.
+                    id_col: str = "booking_id", order: str | Column | None = None,
+                    existing_id: str | None = None) -> DataFrame:
+    """First come, first served admission of ``requests`` in ``order`` (default: id), then id.
+
+    A request is refused when it overlaps an ``existing`` row of its key or an earlier
+    accepted request; refused requests block nothing. A request without a key or a date
+    overlaps nothing and is accepted. One row per request: id, key, ``accepted``, and
+    ``by_stored`` and ``by_request``, the smallest ids among the existing rows and the earlier
+    accepted requests that it overlaps.
     """
-    order = order or id_col
+    order = F.col(order or id_col) if not isinstance(order, Column) else order
 
-    def prep(df: DataFrame, prio: int) -> DataFrame:
-        return df.select(F.col(id_col).alias("_id"), F.col(key).alias("_key"),
+    def prep(df: DataFrame, prio: int, name: str, place: Column) -> DataFrame:
+        return df.select(F.col(name).alias("_id"), F.col(key).alias("_key"),
                          _day(start).alias("_s"), _day(end).alias("_e"),
-                         F.col(order).cast("long").alias("_ord"), F.lit(prio).alias("_prio"))
+                         place.cast("long").alias("_ord"), F.lit(prio).alias("_prio"))
 
-    rows = prep(requests, 1)
+    rows = prep(requests, 1, id_col, order)
     if existing is not None:
-        rows = prep(existing, 0).unionByName(rows)
+        rows = prep(existing, 0, existing_id or id_col, F.lit(0)).unionByName(rows)
     rows = (rows.withColumn("_lo", F.least("_s", "_e"))
             .withColumn("_hi", F.greatest("_s", "_e")))
     free = _overlaps_nothing("_key", "_s", "_e")
     unplaced = rows.where(free & (F.col("_prio") == 1))
-    rows = with_clusters(rows.where(~free), "_key", "_lo", "_hi", "_id")
+    rows = rows.where(~free)
+    most = heaviest(rows, ["_key"])
+    rows = with_clusters(rows, "_key", "_lo", "_hi", "_id", most=most)
+    large = []
+    if most > MAX_CLUSTER:
+        workspace(rows.sparkSession)
+        rows = rows.checkpoint()
+        chained = rows.where(F.col("_csize") > MAX_CLUSTER)
+        if not chained.isEmpty():
+            large, rows = [_in_blocks(chained)], rows.where(F.col("_csize") <= MAX_CLUSTER)
+    nothing = F.lit(None).cast("long")
     alone = (rows.where((F.col("_csize") == 1) & (F.col("_prio") == 1)).select("_id", "_key")
              .unionByName(unplaced.select("_id", "_key"))
-             .select("_id", "_key", F.lit(True).alias("accepted"),
-                     F.lit(None).cast("long").alias("conflict")))
+             .select("_id", "_key", F.lit(ACCEPTED).alias("verdict"), nothing.alias("by_stored"),
+                     nothing.alias("by_request")))
     crowded = by_cluster(rows.where(F.col("_csize") > 1)
-                         .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_prio"),
-                         ["_prio", "_ord", "_id"])
-    crowded = crowded.mapInPandas(_admit_partition,
-                                  "_id long, _key long, accepted boolean, conflict long")
-    return alone.unionByName(crowded).select(
-        F.col("_id").alias(id_col), F.col("_key").alias(key), "accepted",
-        F.col("conflict").alias(f"conflict_{id_col}"))
+                         .select("_key", "_cluster", "_id", "_s", "_e", "_ord", "_prio",
+                                 F.lit(OPEN).alias("_known"), F.lit(False).alias("_shared")),
+                         ["_prio", "_ord", "_id"]).mapInPandas(_admit_partition, _DECISION)
+    return reduce(DataFrame.unionByName, [alone, crowded, *large]).select(
+        F.col("_id").alias(id_col), F.col("_key").alias(key),
+        (F.col("verdict") == ACCEPTED).alias("accepted"), "by_stored", "by_request")
+
+
+def admit_intervals(requests: DataFrame, existing: DataFrame | None = None,
+                    key: str = "room_id", start: str = "check_in", end: str = "check_out",
+                    id_col: str = "booking_id", order: str | None = None) -> DataFrame:
+    """Admission as in :func:`decide_requests`, where stored rows and requests are numbered
+    together: ``(id, key, accepted, conflict_<id>)`` with the smallest conflicting id."""
+    return decide_requests(requests, existing, key, start, end, id_col, order).select(
+        id_col, key, "accepted", F.least("by_stored", "by_request").alias(f"conflict_{id_col}"))
 
 
 # The day number of a missing end: before every start, so it blocks nothing.

@@ -45,6 +45,24 @@ def flag_over_limit(df: DataFrame, limits: DataFrame, rule_key: str, value: str,
             .drop("_active"))
 
 
+def create_limit_function(spark: SparkSession, limits: DataFrame, rule_key: str,
+                          name: str = "should_alert", view: str = "business_limits") -> None:
+    """Make the rule callable as ``name(service_id, new_price)`` in the session's SQL.
+
+    The function reads ``limits`` through the view ``view`` on every call, so a changed
+    threshold or flag counts at once. Its answer is that of :func:`flag_over_limit`: 1 for
+    a price over an active rule's threshold, else 0, never NULL; the service does not matter.
+    Spark unfolds it into the calling statement as a one-row subquery, without Python.
+    """
+    limits.createOrReplaceTempView(view)
+    key = rule_key.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(service_id BIGINT, new_price DECIMAL(20, 2))
+        RETURNS INT
+        RETURN CASE WHEN new_price > (SELECT max(threshold) FROM {view} WHERE rule_key = '{key}'
+                                      HAVING max(active) = 'Y') THEN 1 ELSE 0 END""")
+
+
 def split_by_limit(changes: DataFrame, limits: DataFrame, rule_key: str,
                    key: str = "service_id", seq: str = "seq", op: str = "op",
                    value: str = "price") -> tuple[DataFrame, DataFrame]:

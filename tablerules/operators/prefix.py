@@ -35,15 +35,32 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def range_bucket(df: DataFrame, column: str, rows_per_bucket: int) -> Column:
-    """Equal-width ranges of a numeric ``column`` holding about ``rows_per_bucket`` rows
-    on average. One small aggregate (min, max, count) sizes the ranges."""
-    lo, hi, n = df.agg(F.min(column), F.max(column), F.count(column)).first()
-    if n == 0 or lo is None:
-        return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
+    """Ranges of a numeric ``column`` that hold about ``rows_per_bucket`` rows each.
+
+    The bounds are quantiles, good to a tenth of a range, so skewed values and far-off ones
+    fill no range; only a value that is more common than that makes a larger one. They are
+    fixed numbers in the plan: every step, and every repeated task, cuts at the same places.
+    """
+    n = df.select(F.count(column)).first()[0]
+    ranges = max(1, math.ceil(n / rows_per_bucket))
+    if ranges == 1:
+        return F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long")
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(df.select(F.percentile_approx(column, shares, 10 * ranges)).first()[0]))
     # NULLs come first in order, so they form the first range.
-    return F.coalesce(F.floor((F.col(column) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1))
+    return F.coalesce(_bounds_below(bounds, F.col(column)), F.lit(-1)).cast("long")
+
+
+def _bounds_below(bounds: list, value: Column) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    table = F.array(*map(F.lit, bounds))
+
+    def step(at: Column, by: Column) -> Column:
+        there = F.try_element_at(table, at + by)
+        return F.when(there <= value, at + by).otherwise(at)
+    found = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step)
+    return F.when(value.isNotNull(), found)
 
 
 def in_ranges(df: DataFrame, order: list[str], rows_per_range: int | None = None) -> DataFrame:
@@ -68,20 +85,23 @@ def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataF
         *[f"_prefix_key_{i}" for i in range(len(keys))])
 
 
+def heaviest(df: DataFrame, partition: list[str] | None) -> int:
+    """Rows of the largest ``partition`` group; of the whole table without one."""
+    if not partition:
+        return df.count()
+    return (df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]) or 0
+
+
 def plan_buckets(df: DataFrame, partition: list[str] | None, column: str,
-                 max_task_rows: int | None = None,
-                 rows_per_bucket: int | None = None) -> Column | None:
+                 max_task_rows: int | None = None, rows_per_bucket: int | None = None,
+                 most: int | None = None) -> Column | None:
     """``None`` when the largest ``partition`` group (the whole table without one) has
     at most ``max_task_rows`` rows (default ``MAX_TASK_ROWS``); otherwise range
-    buckets of ``column`` of about ``rows_per_bucket`` rows (``ROWS_PER_BUCKET``)."""
+    buckets of ``column`` of about ``rows_per_bucket`` rows (``ROWS_PER_BUCKET``). ``most`` is
+    the size of that group, if known."""
     max_task_rows = MAX_TASK_ROWS if max_task_rows is None else max_task_rows
     rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
-    if partition:
-        heaviest = (df.groupBy(*partition).agg(F.count(F.lit(1)).alias("_n"))
-                    .agg(F.max("_n")).first()[0])
-    else:
-        heaviest = df.count()
-    if heaviest is None or heaviest <= max_task_rows:
+    if (heaviest(df, partition) if most is None else most) <= max_task_rows:
         return None
     return range_bucket(df, column, rows_per_bucket)
 

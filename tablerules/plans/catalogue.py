@@ -328,6 +328,17 @@ def flag_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("seq", "service_id", "price", "alert"))
 
 
+def limit_function_in_sql(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    """The whole catalogue checked by a SQL statement that calls ``should_alert``, the
+    maximum-price rule as a function, which stays available to the session. The rule is read
+    from the stored table ``business_limits``."""
+    rules = Outputs(spark, "limit_function_in_sql", out_dir).save(price_limits(spark), "business_limits")
+    limits.create_limit_function(spark, rules, PRICE_RULE[0])
+    return spark.sql("SELECT service_id, fragment, price, should_alert(service_id, price) AS alert "
+                     "FROM {service}", service=load(spark, data_dir, "service"))
+
+
 def enforce_price_limit(spark: SparkSession, data_dir: str, out_dir: str | None = None
                         ) -> DataFrame:
     """Merge the change log into fragment A, rejecting statements over the price rule."""

@@ -60,11 +60,14 @@ def as_dict(df):
     return {r.booking_id: (r.room_id, r.accepted, r.conflict_booking_id) for r in df.collect()}
 
 
-@pytest.fixture(params=["plain", "ranges"])
+@pytest.fixture(params=["plain", "ranges", "blocks"])
 def scan_mode(request, monkeypatch):
     if request.param == "ranges":
         monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 5)
         monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 7)
+    if request.param == "blocks":
+        monkeypatch.setattr(intervals, "MAX_CLUSTER", 4)
+        monkeypatch.setattr(intervals, "BLOCK_ROWS", 5)
     return request.param
 
 
