@@ -7,9 +7,10 @@ are written before joins so they reach the Parquet scans, and sorts come last.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -235,3 +236,25 @@ def row_budget(parts: list[DataFrame], budget: int) -> DataFrame:
     total = reduce(DataFrame.unionByName, counts).agg(F.sum("n").cast("long").alias("main_rows"))
     return total.select("main_rows", F.lit(budget).cast("long").alias("budget"),
                         (F.col("main_rows") <= budget).alias("within_budget"))
+
+
+def recent_spend(purchases: DataFrame, days: int = 10, as_of: dt.datetime | None = None) -> DataFrame:
+    """For each purchase up to ``as_of`` (the present moment when none is given), the number
+    and amount of its guest's purchases in the ``days`` days up to it, itself included.
+
+    Purchases without a guest or a date are left out; exact repeated rows count once. Time is
+    cut into periods of ``days`` days and a purchase is listed in its own and the next one, so
+    each window looks into one period and even a guest with most of the purchases is split.
+    """
+    moment = F.localtimestamp() if as_of is None else F.lit(as_of)
+    span = days * 86_400_000_000
+    rows = purchases.distinct().where(F.col("guest_id").isNotNull() & (F.col("booking_date") <= moment))
+    rows = rows.withColumn("_at", F.unix_micros(F.col("booking_date").cast("timestamp")))
+    rows = rows.withColumn("_own", F.floor(F.col("_at") / span))
+    listed = rows.withColumn("_period", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
+    recent = Window.partitionBy("guest_id", "_period").orderBy("_at").rangeBetween(-span, 0)
+    spent = F.sum(F.coalesce("amount", F.lit(0))).over(recent)
+    return (listed.withColumn("recent_count", F.count(F.lit(1)).over(recent))
+            .withColumn("recent_spend", spent.cast("decimal(20,2)"))
+            .where(F.col("_period") == F.col("_own"))
+            .select("service_booking_id", "guest_id", "booking_date", "recent_count", "recent_spend"))

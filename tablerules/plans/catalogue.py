@@ -393,6 +393,11 @@ def service_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("service_id").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
+def recent_guest_spend(spark: SparkSession, data_dir: str, as_of=AS_OF_TIME) -> DataFrame:
+    """What each purchase's guest spent in the ten days up to it, to notice unusual spending."""
+    return reports.recent_spend(load(spark, data_dir, "service_booking"), as_of=as_of)
+
+
 def any_service_bookings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Any ``n`` purchase rows, in no particular order: a quick look at the table."""
     return load(spark, data_dir, "service_booking").limit(n)

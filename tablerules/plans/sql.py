@@ -714,6 +714,21 @@ SELECT *, CAST(amount - list_price AS DECIMAL(11,2)) AS difference FROM priced
 """
 
 # Job name -> statement stating its result.
+CATALOGUE_PRICE_ALERTS = """
+SELECT service_id, fragment, price, CAST(COALESCE(price > 90, FALSE) AS INTEGER) AS alert FROM service
+"""
+
+SPENT_IN_TEN_DAYS = """
+WITH input AS (
+  SELECT DISTINCT * FROM service_booking
+  WHERE guest_id IS NOT NULL AND booking_date <= TIMESTAMP '2025-07-01 00:00:00')
+SELECT service_booking_id, guest_id, booking_date, COUNT(*) OVER recent AS recent_count,
+       CAST(SUM(COALESCE(amount, 0)) OVER recent AS DECIMAL(20,2)) AS recent_spend
+FROM input
+WINDOW recent AS (PARTITION BY guest_id ORDER BY booking_date
+                  RANGE BETWEEN INTERVAL 240 HOURS PRECEDING AND CURRENT ROW)
+"""
+
 QUERIES: dict[str, str] = {
     "rate_calendar_bill": STAYS_BILLED_BY_DATED_RATE,
     "room_free_windows": FREE_NIGHTS_PER_ROOM,
@@ -757,11 +772,13 @@ QUERIES: dict[str, str] = {
     "service_price_changes": PRICE_BEFORE_AND_AFTER_EACH_CHANGE,
     "latest_audit_row": NEWEST_AUDIT_ROW,
     "flag_over_limit": PRICES_OVER_LIMIT_FLAGS,
+    "limit_function_in_sql": CATALOGUE_PRICE_ALERTS,
     "enforce_price_limit": PRICE_LIMIT_REJECTIONS,
     "service_totals_after_changes": TOTALS_BY_TYPE_AFTER_CHANGES,
     "catalogue_change_cycle": FRAGMENT_A_AFTER_CHANGE_CYCLE,
     "service_bookings_for_services": CHOSEN_SERVICE_PURCHASES,
     "service_revenue_by_month": PURCHASES_PER_SERVICE_AND_MONTH,
+    "recent_guest_spend": SPENT_IN_TEN_DAYS,
     "validate_service_bookings": PURCHASE_VIOLATIONS,
     "duplicate_service_booking_keys": PURCHASE_IDS_STORED_TWICE,
     "table_census": ROW_COUNTS_BY_TABLE,

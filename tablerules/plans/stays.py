@@ -123,6 +123,29 @@ def admit_new_requests(spark: SparkSession, stored: DataFrame, requests: DataFra
     return decided
 
 
+def admit_stay_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Admit arriving stay requests in order of their arrival time against the stored stays.
+
+    Accepted requests are appended to the stored stays as ``Booked``, under new booking ids
+    after the largest stored one; rejected ones go to quarantine with what they conflict with.
+    """
+    out = Outputs(spark, "admit_stay_requests", out_dir)
+    stored = load(spark, data_dir, "booking")
+    requests = load(spark, data_dir, "stay_request").distinct().withColumn(
+        "_at", F.unix_micros(F.col("requested_at").cast("timestamp")))
+    decided = out.save(intervals.decide_requests(
+        requests, stored, id_col="request_id", order="_at", existing_id="booking_id").select(
+        "request_id", "room_id", "accepted", F.col("by_stored").alias("conflict_booking_id"),
+        F.col("by_request").alias("conflict_request_id")), "decisions")
+    accepted = requests.join(decided.where("accepted").select("request_id"), "request_id", "left_semi")
+    keyed = changes.assign_keys(accepted, stored, "booking_id", ["_at", "request_id"],
+                                plan_buckets(accepted, None, "_at")).withColumn("status", F.lit("Booked"))
+    out.save(changes.append_rows(stored, keyed.select(*stored.columns)), "stays")
+    out.save(decided.where(~F.col("accepted")), "quarantine")
+    return decided
+
+
 def guard_stay_updates(spark: SparkSession, bookings: DataFrame, is_update, new_check_out,
                        out_dir: str | None = None) -> DataFrame:
     """Apply check-out changes one at a time in booking-id order, rejecting a change

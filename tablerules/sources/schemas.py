@@ -72,6 +72,10 @@ SPECS: dict[str, TableSpec] = {
                   key=("booking_id",), defaults={"status": "Booked"},
                   max_length={"status": 20},
                   required=("guest_id", "room_id", "check_in", "check_out")),
+        TableSpec("stay_request",
+                  _schema(("request_id", LONG), ("guest_id", LONG), ("room_id", LONG),
+                          ("check_in", DATE), ("check_out", DATE), ("requested_at", TS)),
+                  key=("request_id",)),
         TableSpec("charge",
                   _schema(("charge_id", LONG), ("booking_id", LONG), ("description", STR),
                           ("cost", MONEY), ("staff_id", INT)),

@@ -362,3 +362,25 @@ def test_value_changes_split_in_ranges_equal_the_plain_scan(spark, monkeypatch):
     split = changes.value_changes(a, log).collect()
     assert sorted(map(tuple, split), key=repr) == sorted(map(tuple, plain), key=repr)
     assert len(plain) > 0
+
+
+def test_limit_function_reads_the_stored_rule(spark):
+    rules = [("MAX_SERVICE_PRICE", D("90.00"), "Y"), ("OTHER", D("1.00"), "Y")]
+    for rule, want in (([*rules], [0, 1, 0]), ([("MAX_SERVICE_PRICE", D("90.00"), "N")], [0, 0, 0]),
+                       ([("MAX_SERVICE_PRICE", None, "Y")], [0, 0, 0]), (rules[1:], [0, 0, 0]),
+                       ([("MAX_SERVICE_PRICE", D("89.99"), "Y")], [1, 1, 0])):
+        limits.create_limit_function(spark, limits.limits_table(spark, rule), "MAX_SERVICE_PRICE")
+        got = spark.sql("SELECT should_alert(1, 90.00) a, should_alert(NULL, 90.01) b, should_alert(1, NULL) c")
+        assert list(got.first()) == want
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+
+
+def test_recent_spend_ends_at_the_present_moment_by_default(spark):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(1, 5, 9, now - dt.timedelta(days=12), D(4)), (2, 5, 9, now - dt.timedelta(days=2), D(2)),
+            (3, 5, 9, now - dt.timedelta(days=1), None), (4, 5, 9, now + dt.timedelta(days=1), D(8))]
+    df = spark.createDataFrame(rows, "service_booking_id long, guest_id long, service_id long, "
+                                     "booking_date timestamp_ntz, amount decimal(10,2)")
+    got = {r[0]: (r[3], r[4]) for r in reports.recent_spend(df).collect()}
+    assert got == {1: (1, 4), 2: (2, 6), 3: (2, 2)}

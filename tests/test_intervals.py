@@ -163,3 +163,35 @@ def test_conflict_report_counts_replayed_rejections(spark, folder, out_dir):
         n, bad = want.get(cell, (0, 0))
         want[cell] = (n + 1, bad + (not decided[bid][1]))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_requests_are_admitted_by_arrival_time(spark, folder, out_dir, scan_mode):
+    stored = tuples(load(spark, sf_dir(folder), "booking"))
+    requests = load(spark, sf_dir(folder), "stay_request").distinct().collect()
+    taken, want = {}, {}
+    for r in sorted(requests, key=lambda r: (r.requested_at, r.request_id)):
+        def hits(rows, r=r):
+            return min((i for i, room, ci, co in rows
+                        if room == r.room_id and overlaps(r.check_in, r.check_out, ci, co)), default=None)
+        found = hits(stored), hits(taken.values())
+        want[r.request_id] = (r.room_id, found == (None, None), *found)
+        if found == (None, None):
+            taken[r.request_id] = (r.request_id, r.room_id, r.check_in, r.check_out)
+    got = stays.admit_stay_requests(spark, sf_dir(folder), out_dir)
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
+    after = spark.read.parquet(f"{out_dir}/stays")
+    new = after.where(F.col("booking_id") > max(i for i, *_ in stored))
+    assert after.count() == len(stored) + len(taken) and new.where("status = 'Booked'").count() == len(taken)
+    assert spark.read.parquet(f"{out_dir}/quarantine").count() == len(want) - len(taken)
+
+
+def test_a_long_chain_is_decided_over_many_blocks(spark, monkeypatch):
+    # Each stay overlaps the next, and they arrive in time order: every other one is accepted.
+    monkeypatch.setattr(intervals, "MAX_CLUSTER", 100)
+    monkeypatch.setattr(intervals, "BLOCK_ROWS", 150)
+    start = dt.date(2025, 1, 1)
+    rows = [(i, 1, start + dt.timedelta(2 * i), start + dt.timedelta(2 * i + 3)) for i in range(600)]
+    df = spark.createDataFrame(rows, "booking_id long, room_id long, check_in date, check_out date")
+    got = as_dict(intervals.admit_intervals(df))
+    assert got == {i: (1, i % 2 == 0, None if i % 2 == 0 else i - 1) for i in range(600)}
