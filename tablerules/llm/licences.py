@@ -41,6 +41,10 @@ NOTICES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+# Words without which a notice would be that of another licence, or of none.
+REQUIRED = {"apache-2.0": ["apache"], "cc-by-nc-4.0": ["by", "cc", "nc"], "gpl-3.0": ["3", "general", "public"],
+            "gpl-notice": ["general", "public"], "mit": ["mit"], "mpl-2.0": ["mozilla"]}
+
 
 def plain(text: Column) -> Column:
     """``text`` as words with single blanks between them: A-Z lower-cased; digits, letters
@@ -89,7 +93,7 @@ def runs(words: Column, held: Column, notice: str, threshold: float) -> Column:
 def match_notices(blocks: DataFrame, notices: dict[str, str] = NOTICES,
                   threshold: float = THRESHOLD) -> DataFrame:
     """Every (``words``, ``notice``, ``share``) where the block holds at least ``threshold``
-    of the notice's words. ``blocks`` has the distinct notice words of each block as an
+    of the notice's words, with all that are ``REQUIRED``. ``blocks`` has the distinct notice words of each block as an
     array ``words``; equal arrays are joined once."""
     spark = blocks.sparkSession
     sets = keep(spark, blocks.groupBy("words").agg(F.count("*").alias("n")), "blocks")
@@ -102,6 +106,9 @@ def match_notices(blocks: DataFrame, notices: dict[str, str] = NOTICES,
         [(w, k, i, len(t), need[k], t) for k, t in templates.items()
          for i, w in enumerate(t[:len(t) - need[k] + 1])],
         "word string, notice string, notice_at int, notice_size int, need int, all array<string>")
+    required = F.create_map(*[x for k in templates for x in (
+        F.lit(k), F.array(*map(F.lit, REQUIRED.get(k, []))).cast("array<string>"))])
+    complete = F.size(F.array_except(required[F.col("notice")], "words")) == 0
     ranks = F.array(*map(F.lit, order))
     ranked = sets.select("words", F.size("words").alias("size"), F.posexplode(F.array_sort(
         F.transform("words", lambda w: F.array_position(ranks, w)))).alias("at", "rank"))
@@ -111,7 +118,7 @@ def match_notices(blocks: DataFrame, notices: dict[str, str] = NOTICES,
     # The first shared word leaves the most room, so a matching pair has a row that passes.
     return (ranked.join(F.broadcast(prefixes), "word")
             .where((F.col("size") >= F.col("need")) & (left >= F.col("need")))
-            .where(shared >= F.col("need"))
+            .where((shared >= F.col("need")) & complete)
             .select("words", "notice", (shared / F.col("notice_size")).alias("share")).distinct())
 
 
@@ -132,8 +139,8 @@ def find_licences(docs: DataFrame, notices: dict[str, str] = NOTICES,
     by_line = F.transform(lines, lambda line: F.array_sort(F.array_distinct(F.filter(
         F.split(line, " "), lambda w: w.isin(vocabulary)))))
     text = docs.select("doc_id", plain(F.coalesce("text", F.lit(""))).alias("plain"))
-    words = F.concat(F.lit(" "), F.replace(F.replace("plain", F.lit("\n "), F.lit("")),
-                                           F.lit("\n"), F.lit("")), F.lit(" "))
+    words = F.concat(F.lit(" "), F.trim(F.replace(F.replace("plain", F.lit("\n "), F.lit("")),
+                                                  F.lit("\n"), F.lit(""))), F.lit(" "))
     text = text.select("doc_id", by_line.alias("by_line"), F.regexp_replace(
         words, "^ +$", " ").alias("words"))
     text = text.select("*", F.array_distinct(F.flatten("by_line")).alias("held"))

@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import textwrap
 
 import pytest
@@ -160,6 +161,28 @@ def test_licences(spark):
     assert found[4].labels == "mit" and found[5].labels == "" and found[3].n_words == 0 == found[6].n_words
 
 
+def test_licence_words_and_phrases_match_a_plain_search(spark):
+    draw, low = random.Random(9), {c: c + 32 for c in range(65, 91)}
+    tokens = ["CC", "by", "general", "Public", "license", "all", "rights", "reserved", "é", "x1"]
+    rows = [(i, "".join(draw.choice(tokens) + draw.choice([" ", "\n", "\n\n", "-", ". ", " \n ", "\r\n", "\t"])
+                        for _ in range(draw.randrange(25)))) for i in range(300)]
+    rows += [(300, "one two\n"), (301, "one\n\n"), (302, "\none"), (303, "\n"), (304, None)]
+    found = {r.doc_id: tuple(r)[1:6] for r in licences.find_licences(table(spark, rows)).collect()}
+    for doc, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(low))
+        places = [(i, label) for phrase, label in licences.PHRASES.items() for i in range(len(words))
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        assert found[doc] == (len(words), len(places), min(places)[0] if places else None,
+                              max(places)[0] if places else None, ",".join(sorted({p[1] for p in places})))
+
+
+def test_notices_need_the_name_of_their_licence(spark):
+    rows = [(1, "Licensed under the GPL License, Version 2.0"), (2, "This was released under the old license"),
+            (3, "Licensed under the Apache License, Version 2.0")]
+    found = {r.doc_id: r.labels for r in licences.find_licences(table(spark, rows)).collect()}
+    assert found == {1: "", 2: "", 3: "apache-2.0"}
+
+
 def test_wrapped_licence_notices(spark):
     notices = list(licences.NOTICES.items())
     rows = [(i, "first words\n\n" + textwrap.fill(t, 40, initial_indent=" * ", subsequent_indent=" * ") + "\nint x;")
