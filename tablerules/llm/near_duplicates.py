@@ -4,7 +4,9 @@ A document is its set of five-word shingles, each weighted by how often it occur
 rare it is. Improved consistent weighted sampling draws samples that two documents share
 with a probability equal to their weighted Jaccard similarity. Bands of samples become
 bucket keys; texts that meet in a bucket are compared exactly, and the pairs that are
-similar enough are joined into classes.
+similar enough are joined into classes. Of two texts that meet, the samples are compared
+first: pairs that share less than half of them are too far below the wanted similarity, and
+so are pairs of which one text weighs much more than the other.
 
 Equal texts are taken together first. All texts of a bucket are compared with its most
 central one, which shares the most buckets with others: copies of a text lie around it.
@@ -35,6 +37,9 @@ SMALL = 50               # texts of a bucket that is compared pair by pair
 BLOCK = 1000             # texts on either side of a block of a larger one
 COLUMNS = 2048           # shingles of a block that are counted at once
 SLICE_BYTES = 256 << 10
+# Share of samples that a pair must have in common before its texts are compared. Of pairs
+# that are 0.8 alike, about one in a million has fewer among 48.
+AGREEING = 0.5
 
 
 class Shingles:
@@ -105,22 +110,38 @@ def _sketcher(rare: np.ndarray, bands: int, rows: int):
                  if len(s) else None for t, (s, _) in zip(texts, sets)]
         full = [i for i, (s, _) in enumerate(sets) if len(s)]
         keys: list[list] = [[] for _ in texts]
+        marks: list[bytes] = [b""] * len(texts)
+        total = np.zeros(len(texts))
         if full:
             found = np.concatenate([sets[i][0] for i in full])
             weights = np.concatenate([sets[i][1] for i in full]) * rare[_cells(found)]
             starts = np.cumsum([0] + [len(sets[i][0]) for i in full])[:-1]
+            total[full] = np.add.reduceat(weights, starts)
             drawn = samples.of(found, weights.astype(np.float32), starts).view(np.uint32)
-            drawn = drawn.astype(np.uint64).reshape(bands, rows, len(full))
+            drawn = drawn.astype(np.uint64)
+            for i, k in zip(full, (mix(drawn) >> np.uint64(56)).astype(np.uint8).T):
+                marks[i] = k.tobytes()
+            drawn = drawn.reshape(bands, rows, len(full))
             key = np.arange(1, bands + 1, dtype=np.uint64)[:, None] + np.zeros_like(drawn[:, 0])
             for j in range(rows):
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, j])
             for i, k in zip(full, key.T.astype(np.int64).tolist()):
                 keys[i] = k
-        return [names, keys]
+        return [names, keys, marks, total]
 
     return work
 
 
+def _agreeing(batches):
+    """The pairs whose samples, one byte of each, agree often enough."""
+    for batch in batches:
+        if batch.num_rows:
+            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                          for c in ("marks", "others"))
+            near = (one == other).mean(axis=1) >= AGREEING
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
 def _similarity(table):
     """The weighted Jaccard similarity of ``text`` and ``other``."""
     def run(batches):
@@ -211,10 +232,11 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     rare = spark.sparkContext.broadcast(rarity(docs))
     sketches = keep(spark, map_texts(
-        docs, "name binary, keys array<long>", lambda: _sketcher(rare.value, bands, rows),
+        docs, "name binary, keys array<long>, marks binary, total double", lambda: _sketcher(rare.value, bands, rows),
         drop=("text",), limit=SLICE_BYTES), "sketches")
     texts = keep(spark, sketches.where("name is not null").groupBy("name").agg(
-        F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "texts")
+        F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("marks").alias("marks"),
+        F.first("total").alias("total")), "texts")
 
     met = texts.select("id", F.explode("keys").alias("key"))
     shared = keep(spark, met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared")
@@ -226,7 +248,13 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands:
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
-        pairs = keep(spark, pairs.distinct(), "pairs")
+        one = texts.select(F.col("id").alias("a"), "marks", "total")
+        other = texts.select(F.col("id").alias("b"), F.col("marks").alias("others"), F.col("total").alias("weight"))
+        # No more than the lighter text can be common to both. The margin covers rounding.
+        sampled = pairs.distinct().join(one, "a").join(other, "b").where(
+            F.least("total", "weight") >= (similarity - 1e-6) * F.greatest("total", "weight"))
+        pairs = keep(spark, sampled.select("a", "b", "marks", "others").mapInArrow(
+            _agreeing, "a long, b long"), "pairs")
         both = (pairs.join(body.select(F.col("doc_id").alias("a"), "text"), "a")
                 .join(body.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
         measured = both.select("a", "b", "text", "other").mapInArrow(
