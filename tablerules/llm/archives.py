@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerules.llm.common import keep, slices
+from tablerules.llm.common import keep, lowest, slices
 from tablerules.session import run_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D  # the skippable frame that holds an archive's dictionary
@@ -113,9 +113,10 @@ def build_dictionary(pages: DataFrame, date: str, size: int = DICTIONARY_BYTES)
     hash decides. Empty if these are too few or too alike to learn from."""
     places = F.greatest(F.length("html") - SAMPLE_BYTES + 1, F.lit(1))
     start = (F.pmod(F.xxhash64("url", "page_id"), places) + 1).cast("int")
-    rows = (pages.where(F.length("html") > 0)
-            .select("page_id", "url", F.substring("html", start, F.lit(SAMPLE_BYTES)).alias("html"))
-            .orderBy(F.xxhash64("page_id", "url")).limit(SAMPLE_RECORDS).collect())
+    name = F.lpad(F.lower(F.hex(F.xxhash64("page_id", "url"))), 16, "0")
+    rows = lowest(pages.where(F.length("html") > 0).select(
+        name.alias("name"), "page_id", "url",
+        F.substring("html", start, F.lit(SAMPLE_BYTES)).alias("html")), "name", SAMPLE_RECORDS)
     records = [make_record(r.page_id, r.url, r.html.encode(), None, date) for r in rows]
     try:
         return zstd.train_dictionary(min(size, sum(map(len, records)) // 8), records).as_bytes()

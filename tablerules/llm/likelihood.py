@@ -192,6 +192,22 @@ def fit_pieces(counts: DataFrame, pieces: list[str], ends: int, rounds: int = RO
     return lattice, math.log((ends + 1) / total)
 
 
+def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """The most frequent words with their counts, no more than ``most``.
+
+    Counts are grouped in steps of about a twentieth, of which there are few however large the
+    table is; the lowest step that still fits bounds the words that reach the driver.
+    """
+    step = F.floor(F.log2("n") * 16)
+    held, bound = 0, None
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += r["count"]
+        if held > most:
+            break
+        bound = r.step
+    return {} if bound is None else {bytes(r.word): r.n for r in counts.where(step >= bound).collect()}
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents that nothing is learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
@@ -243,7 +259,7 @@ def score_texts(docs: DataFrame, tokenizer_dir: str | None = None, head_words: i
         F.sum("n"), F.count("*"), F.sum(F.when(F.length("word") == 0, F.col("n")))).first()
     lattice, end = fit_pieces(counts, read_pieces(tokenizer_dir or os.environ["TOKENIZER_DIR"]),
                               ends or 0)
-    head = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(head_words).collect()}
+    head = frequent_words(counts, head_words)
     if ends:
         head[END] = ends
     sent = spark.sparkContext.broadcast((head, lattice, end))

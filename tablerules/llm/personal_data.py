@@ -32,22 +32,42 @@ IDENTIFIER = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S++"
 FOUR_DIGITS = r"\A(?:[^0-9]*+[0-9]){4}"  # anywhere in a text: those without have no identifier
 SEED = r"[0-9a-f]{40}"
 ROUNDS, MIN_SCORE, MIN_WORDS = 3, 0.8, 3
+CHUNK = 300
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
 
 
 def located(text: Column, pattern: str) -> Column:
     """All leftmost, non-overlapping matches: what stands before each (since the last
-    match), the match, and where it starts."""
+    match), the match, and where it starts.
+
+    Places are added up within chunks of ``CHUNK`` matches and each chunk is then shifted as a
+    whole, so that the work on a text with very many matches grows with their number.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"))
     first = F.struct(F.lit(0).alias("at"), F.expr(
         "cast(array() as array<struct<gap:string,match:string,start:int>>)").alias("out"))
-    return F.aggregate(pairs, first, lambda s, p: F.struct(
-        (s["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("at"),
-        F.concat(s["out"], F.array(F.struct(
-            p["gap"].alias("gap"), p["match"].alias("match"),
-            (s["at"] + F.length(p["gap"])).alias("start")))).alias("out")), lambda s: s["out"])
+
+    def placed(chunk: Column) -> Column:
+        return F.aggregate(chunk, first, lambda s, p: F.struct(
+            (s["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("at"),
+            F.concat(s["out"], F.array(F.struct(
+                p["gap"].alias("gap"), p["match"].alias("match"),
+                (s["at"] + F.length(p["gap"])).alias("start")))).alias("out")))
+
+    # The outer array has one item, so that the matches are found once and not for each chunk.
+    chunks = F.flatten(F.transform(F.array(pairs), lambda all_pairs: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_pairs) - 1) / CHUNK).cast("int")),
+        lambda i: placed(F.slice(all_pairs, i * CHUNK + 1, CHUNK)))))
+    whole = F.struct(F.lit(0).alias("at"), F.expr(
+        "cast(array() as array<array<struct<gap:string,match:string,start:int>>>)").alias("out"))
+    shifted = F.aggregate(chunks, whole, lambda s, c: F.struct(
+        (s["at"] + c["at"]).alias("at"),
+        F.concat(s["out"], F.array(F.transform(c["out"], lambda m: F.struct(
+            m["gap"].alias("gap"), m["match"].alias("match"),
+            (m["start"] + s["at"]).alias("start"))))).alias("out")), lambda s: F.flatten(s["out"]))
+    return F.when(F.size(found) > 0, shifted).otherwise(first["out"])
 
 
 def _luhn(digits: Column) -> Column:

@@ -30,6 +30,7 @@ COVERED = 50             # percent of a phrase's uses inside a longer one, which
 TOP = 2000
 NO_LANGUAGE = "und"
 BLOCK_BYTES = 4 << 20
+TASK_BLOCKS = 4          # blocks in which one task counts phrases
 PARTITION = 4_000_000    # occurrences that a hash partition merges
 STEP = 1_000_000         # fingerprints that it takes in at once
 
@@ -204,8 +205,9 @@ def frequent_phrases(blocks: DataFrame, least: int = LEAST) -> DataFrame:
     partitions = max(1, ceil(total / PARTITION))
     sent = blocks.select("block", "lang", "text").mapInArrow(
         _fingerprints(partitions), "part long, block long, marks binary, times binary")
-    known = sent.groupBy("part").applyInArrow(_frequent(least), "part long, block long, marks binary")
-    counted = blocks.select("block", "lang", "text").groupBy("block").cogroup(
+    known = sent.repartition(partitions, "part").groupBy("part").applyInArrow(_frequent(least), "part long, block long, marks binary")
+    tasks = max(1, ceil(blocks.count() / TASK_BLOCKS))
+    counted = blocks.select("block", "lang", "text").repartition(tasks, "block").groupBy("block").cogroup(
         known.groupBy("block")).applyInArrow(_counted(partitions), "lang string, phrase string, words int, a long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 

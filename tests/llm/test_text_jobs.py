@@ -152,6 +152,39 @@ def test_personal_data(spark):
     assert clean[2] is None and clean[31] == "7731 alone"
 
 
+def luhn(digits):
+    double = [int(d) * 2 - 9 * (int(d) > 4) for d in digits[-2::-2]]
+    return (sum(double) + sum(map(int, digits[-1::-2]))) % 10 == 0
+
+
+def test_personal_data_equals_a_plain_search(spark):
+    draw = random.Random(8)
+    parts = ["a.b@c-d.org", "x@y", "10.0.0.1", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112",
+             "+44 (0)20 7946 0958", "+1", "é", "12", "-", ".", " ", "5500005555555559", "@", "name", "\n", "+1234567890"]
+    rows = [(i, "".join(draw.choices(parts, k=draw.randrange(40)))) for i in range(300)]
+    rows += [(300, None), (301, ""), (302, " id1234@mail.org, 10.0.0.1;" * 10_000)]
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    found = {r.doc_id: r.base for r in personal_data.find_personal_data(table(spark, rows)).collect()}
+    for doc, text in rows:
+        want = []
+        for kind, (name, pattern) in enumerate(patterns.items()):
+            for m in re.finditer(pattern, text or ""):
+                digits = re.sub("[^0-9]", "", m[0])
+                if (name == "email" or name == "ip" and all(int(p) < 256 for p in m[0].split("."))
+                        or name == "card" and 12 <= len(digits) <= 19 and luhn(digits)
+                        or name == "phone" and 9 <= len(digits) <= 15):
+                    want.append((m.start(), kind, m.end()))
+        assert sorted(map(tuple, found[doc])) == sorted(want)
+
+
+def test_frequent_words_are_bounded(spark):
+    counts = spark.createDataFrame([(b"%d" % i, 1 + 5000 // (i + 1)) for i in range(3000)], "word binary, n long")
+    head = likelihood.frequent_words(counts, 500)
+    assert 300 < len(head) <= 500 and min(head.values()) > 5000 // 501 - 1 and head[b"0"] == 5001
+    assert len(likelihood.frequent_words(counts, 3000)) == 3000 and likelihood.frequent_words(counts.limit(0), 5) == {}
+
+
 def test_licences(spark):
     rows = [(1, "x\nReleased under the MIT License.\ny"), (2, "Some CC-BY text, all rights\nreserved; cc by"),
             (3, None), (4, "under the license released MIT"), (5, "under the license"), (6, "\n\n")]
