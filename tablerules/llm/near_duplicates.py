@@ -243,7 +243,9 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands:
     met = keep(spark, met.join(shared, "key"), "met")
     centre = met.groupBy("id").agg(F.sum("n").alias("centre"))
     met = keep(spark, met.join(centre, "id"), "buckets")
-    body = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # Both sides grow with the table, so they are joined by sorting whatever its size.
+    found = met.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    body = docs.join(found, "doc_id", "left_semi")
     body = keep(spark, body.dropDuplicates(["doc_id"]), "candidates")
 
     def similar(pairs: DataFrame) -> DataFrame:
