@@ -72,31 +72,30 @@ def transitive_closure(triples: DataFrame, predicate: str = "isA", s: str = "s",
     """All distinct ``(subclass, superclass, depth)`` linked by a chain of ``depth``
     facts with predicate exactly ``predicate``.
 
-    Each level is reduced to distinct rows before the next join, so diamonds do not
-    multiply paths. A pair linked by chains of several lengths appears once per
-    length. A cycle shows as a class reaching itself and raises.
+    Chains are joined with chains: once all of up to n facts are known, those of exactly n,
+    continued by any known one, give all of up to 2n. So the number of joins grows with the
+    logarithm of the longest chain. Each step is reduced to distinct rows, so diamonds do not
+    multiply paths. A pair linked by chains of several lengths appears once per length. A
+    cycle shows as a class reaching itself and raises.
     """
-    facts = _cut(triples.where((F.col(p) == predicate) & F.col(s).isNotNull()
-                               & F.col(o).isNotNull())
-                 .select(F.col(s).alias("_s"), F.col(o).alias("_o")).distinct())
-    level = _cut(facts.select(F.col("_s").alias("subclass"), F.col("_o").alias("superclass"),
-                              F.lit(1).alias("depth")))
-    levels = []
+    level = _cut(triples.where((F.col(p) == predicate) & F.col(s).isNotNull() & F.col(o).isNotNull())
+                 .select(F.col(s).alias("subclass"), F.col(o).alias("superclass"),
+                         F.lit(1).alias("depth")).distinct())
+    known, length = level, 1
     while True:
         n, loops = level.agg(F.count(F.lit(1)),
                              F.count_if(F.col("subclass") == F.col("superclass"))).first()
         if loops:
             raise CycleError(f"the '{predicate}' facts contain a cycle")
         if n == 0:
-            break
-        levels.append(level)
-        level = _cut(level.join(facts, level["superclass"] == facts["_s"])
-                     .select("subclass", F.col("_o").alias("superclass"),
-                             (F.col("depth") + 1).alias("depth"))
-                     .distinct())
-    if not levels:
-        return level
-    return reduce(DataFrame.unionByName, levels)
+            return known
+        if length > 1:
+            known = known.unionByName(level)
+        first = level.where(F.col("depth") == length).select(
+            "subclass", F.col("superclass").alias("_middle"))
+        level = _cut(first.join(known.withColumnRenamed("subclass", "_middle"), "_middle")
+                     .select("subclass", "superclass", (F.col("depth") + length).alias("depth")).distinct())
+        length *= 2
 
 
 def inherited_properties(triples: DataFrame, predicate: str = "isA", s: str = "s",

@@ -4,9 +4,12 @@ trail, and mark proposed prices against the limit rule, as changes arrive.
 Micro-batches must deliver the log in ``seq`` order without splitting a statement;
 exact repeated rows may be delivered again in any later batch.
 
-Fragment A is kept with one row per key: the latest applied change (its ``seq`` and
-``op``; a delete stays as a tombstone). A redelivered older change therefore loses
-to the newer one already applied, and applying a batch twice gives the same table.
+Fragment A is kept as a snapshot and small change files. Each batch writes one file with the
+latest change of every key it touches (its ``seq`` and ``op``; a delete stays as a tombstone);
+readers merge snapshot and files by the largest ``seq``. Once the files hold half as many rows
+as the snapshot, a new snapshot takes them in, so a row is rewritten a few times at most, however
+many batches arrive. A redelivered older change loses to the newer one already applied, and
+applying a batch twice gives the same table.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ from tablerules.sources.schemas import AUDIT_SCHEMA, CATALOGUE_COLUMNS
 from tablerules.streaming.sources import Progress, read_if_written, table_stream
 
 _VALUES = CATALOGUE_COLUMNS[1:]
+_STATE = ["service_id", "seq", "op", *_VALUES]
+
+# Rows in change files, for each row of the snapshot, at which a new snapshot is written.
+COMPACT_SHARE = 0.5
 
 
 def _state_image(base: DataFrame) -> DataFrame:
@@ -31,10 +38,9 @@ def _state_image(base: DataFrame) -> DataFrame:
                        *_VALUES)
 
 
-def _merge(state: DataFrame, batch: DataFrame) -> DataFrame:
-    acting = (batch.where(F.col("op").isin("upsert", "delete"))
-              .select("service_id", "seq", "op", *_VALUES))
-    return latest_changes(state.unionByName(acting), "service_id", "seq", "op", _VALUES)
+def _latest(rows: DataFrame) -> DataFrame:
+    """The change with the largest ``seq`` of every key."""
+    return latest_changes(rows, "service_id", "seq", "op", _VALUES)
 
 
 def current_table(state: DataFrame) -> DataFrame:
@@ -43,60 +49,75 @@ def current_table(state: DataFrame) -> DataFrame:
 
 
 class _FragmentKeeper:
-    """``foreachBatch`` body keeping versioned fragment-A state, optionally with an
-    audit trail of totals per statement."""
+    """``foreachBatch`` body keeping fragment A as a snapshot and change files, optionally
+    with an audit trail of totals per statement."""
 
-    def __init__(self, spark: SparkSession, base: DataFrame, out: Outputs, with_audit: bool):
+    def __init__(self, spark: SparkSession, base: DataFrame, out: Outputs, with_audit: bool = False):
         self.spark = spark
         self.base = base
         self.out = out
         self.with_audit = with_audit
         self.progress = Progress(spark, out.path("_progress"))
 
-    def state_at(self, version: int | None) -> DataFrame:
-        if version is None:
-            return _state_image(self.base)
-        return self.spark.read.parquet(self.out.path(f"fragment_a/batch_id={version}"))
+    def state(self, done) -> DataFrame:
+        """The latest change of every key after the batch of the progress row ``done``."""
+        version = done["version"] if done else -1
+        rows = (_state_image(self.base) if version < 0 else
+                self.spark.read.parquet(self.out.path(f"fragment_a/batch_id={version}")))
+        files = read_if_written(self.spark, self.out.path("changes")) if done else None
+        if files is None:
+            return rows
+        since = files.where((F.col("batch_id") > version) & (F.col("batch_id") <= done["batch_id"]))
+        return _latest(rows.select(*_STATE).unionByName(since.select(*_STATE)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.progress.latest_before(batch_id)
-        version = prev["version"] if prev else None
-        last_seq = prev["last_seq"] if prev else None
-        last_total = prev["last_total"] if prev else None
-        statements = prev["statements"] if prev else 0
+        now = {"version": -1, "last_seq": None, "last_total": None, "statements": 0, "pending": 0,
+               "stored": None} | (prev.asDict() if prev else {}) | {"batch_id": batch_id}
         rows = batch.distinct()
-        if last_seq is not None:
-            rows = rows.where(F.col("seq") > F.lit(last_seq))
+        if now["last_seq"] is not None:
+            rows = rows.where(F.col("seq") > F.lit(now["last_seq"]))
         rows = rows.cache()
         try:
             stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("top"),
                              F.countDistinct("seq").alias("k")).first()
-            if stats["n"] == 0:
-                self.progress.commit(batch_id, version if version is not None else -1,
-                                     last_seq, last_total, statements)
-                return
-            state = self.state_at(version if version is not None and version >= 0 else None)
-            if self.with_audit:
-                trail = audit.audit_totals(current_table(state), rows)
-                if statements:
-                    first = rows.agg(F.min("seq")).first()[0]
-                    trail = trail.withColumn(
-                        "bef_total",
-                        F.when(F.col("seq") == F.lit(first),
-                               F.lit(last_total).cast("decimal(20,2)"))
-                        .otherwise(F.col("bef_total")))
-                trail = trail.cache()
-                (trail.write.mode("overwrite")
-                 .parquet(self.out.path(f"audit/batch_id={batch_id}")))
-                last_total = trail.where(F.col("seq") == F.lit(stats["top"])).first()["aft_total"]
-                trail.unpersist()
-            (_merge(state, rows).write.mode("overwrite")
-             .parquet(self.out.path(f"fragment_a/batch_id={batch_id}")))
-            self.progress.commit(batch_id, batch_id, stats["top"], last_total,
-                                 statements + stats["k"])
+            if stats["n"]:
+                if self.with_audit:
+                    now["last_total"] = self._audit(rows, prev, now, stats["top"])
+                self._keep(rows, now)
+                now["last_seq"] = stats["top"]
+                now["statements"] += stats["k"]
+            self.progress.commit(now)
         finally:
             rows.unpersist()
 
+    def _audit(self, rows: DataFrame, prev, now: dict, top: int):
+        """Log the totals of a batch's statements; returns the last one."""
+        trail = audit.audit_totals(current_table(self.state(prev)), rows)
+        if now["statements"]:
+            first = rows.agg(F.min("seq")).first()[0]
+            trail = trail.withColumn(
+                "bef_total", F.when(F.col("seq") == F.lit(first),
+                                    F.lit(now["last_total"]).cast("decimal(20,2)"))
+                .otherwise(F.col("bef_total")))
+        path = self.out.path(f"audit/batch_id={now['batch_id']}")
+        trail.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).where(F.col("seq") == F.lit(top)).first()["aft_total"]
+
+    def _keep(self, rows: DataFrame, now: dict) -> None:
+        """Write a batch's changes, and a new snapshot when enough of them have gathered."""
+        path = self.out.path(f"changes/batch_id={now['batch_id']}")
+        acting = rows.where(F.col("op").isin("upsert", "delete")).select(*_STATE)
+        _latest(acting).select(*_STATE).write.mode("overwrite").parquet(path)
+        now["pending"] = (now["pending"] or 0) + self.spark.read.parquet(path).count()
+        if now["stored"] is None:
+            now["stored"] = self.base.count()
+        if now["pending"] > COMPACT_SHARE * now["stored"]:
+            snapshot = self.out.path(f"fragment_a/batch_id={now['batch_id']}")
+            self.state(now).write.mode("overwrite").parquet(snapshot)
+            now |= {"version": now["batch_id"], "pending": 0,
+                    "stored": self.spark.read.parquet(snapshot).count()}
+
 
 def _run(spark: SparkSession, data_dir: str, out: Outputs, with_audit: bool,
          source: DataFrame | None) -> None:
@@ -111,10 +132,8 @@ def _run(spark: SparkSession, data_dir: str, out: Outputs, with_audit: bool,
 
 def latest_fragment(spark: SparkSession, out: Outputs, base: DataFrame) -> DataFrame:
     """Fragment A as of the last committed micro-batch."""
-    prev = Progress(spark, out.path("_progress")).latest_before(2 ** 62)
-    if prev is None or prev["version"] < 0:
-        return base
-    return current_table(spark.read.parquet(out.path(f"fragment_a/batch_id={prev['version']}")))
+    keeper = _FragmentKeeper(spark, base, out)
+    return current_table(keeper.state(keeper.progress.latest_before(2 ** 62)))
 
 
 def stream_apply_service_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -45,7 +45,7 @@ def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -
 
 
 PROGRESS_SCHEMA = ("batch_id long, version long, last_seq long, last_total decimal(20,2), "
-                   "statements long")
+                   "statements long, pending long, stored long")
 
 
 class Progress:
@@ -64,8 +64,8 @@ class Progress:
                 .orderBy(F.col("batch_id").desc()).limit(1).collect())
         return rows[0] if rows else None
 
-    def commit(self, batch_id: int, version: int, last_seq=None, last_total=None,
-               statements: int = 0) -> None:
-        row = [(batch_id, version, last_seq, last_total, statements)]
-        (self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}"))
+    def commit(self, row: dict) -> None:
+        """Log a finished batch: a row with the columns of ``PROGRESS_SCHEMA``."""
+        names = [c.split()[0] for c in PROGRESS_SCHEMA.split(", ")]
+        (self.spark.createDataFrame([tuple(row[c] for c in names)], PROGRESS_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/batch={row['batch_id']}"))

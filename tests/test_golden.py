@@ -384,3 +384,15 @@ def test_recent_spend_ends_at_the_present_moment_by_default(spark):
                                      "booking_date timestamp_ntz, amount decimal(10,2)")
     got = {r[0]: (r[3], r[4]) for r in reports.recent_spend(df).collect()}
     assert got == {1: (1, 4), 2: (2, 6), 3: (2, 2)}
+
+
+def test_a_chain_of_classes_takes_few_joins(spark, monkeypatch):
+    steps = []
+    cut = graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: steps.append(1) or cut(df))
+    facts = [(f"c{i}", "isA", f"c{i + 1}") for i in range(200)]
+    got = graph.transitive_closure(spark.createDataFrame(facts, "s string, p string, o string"))
+    want = {(f"c{i}", f"c{j}", j - i) for i in range(201) for j in range(i + 1, 201)}
+    assert {tuple(r) for r in got.collect()} == want and len(steps) <= 10
+    with pytest.raises(graph.CycleError):
+        graph.transitive_closure(spark.createDataFrame(facts + [("c200", "isA", "c0")], "s string, p string, o string"))

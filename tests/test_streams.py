@@ -67,6 +67,22 @@ def test_change_streams_survive_restart_and_redelivery(spark):
     assert top is not None
 
 
+def test_a_batch_writes_its_own_changes_only(spark, monkeypatch):
+    d = sf_dir("odd")
+    log = load(spark, d, "service_change")
+    landing, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    monkeypatch.setattr(sc, "COMPACT_SHARE", 2)
+    stage(log, "seq", 8, landing, "service_change")
+    got = sc.stream_audit_totals(spark, d, out, source(spark, landing, "service_change"))
+    a, _ = fragment_parts(spark, d)
+    assert_same_bag(got.collect(), audit.audit_totals(a, log).collect())
+    files = spark.read.parquet(f"{out}/changes").groupBy("batch_id").count().collect()
+    assert len(files) == 8 and sum(r["count"] for r in files) <= log.count()
+    assert 1 <= len(os.listdir(f"{out}/fragment_a")) < 8
+    assert_same_bag(sc.latest_fragment(spark, sc.Outputs(spark, "", out), a).collect(),
+                    changes.apply_changes(a, log).collect())
+
+
 def test_booking_streams_survive_restart(spark):
     d = sf_dir("odd")
     bookings = load(spark, d, "booking")
