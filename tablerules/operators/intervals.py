@@ -6,9 +6,9 @@ their start: ``a.start < b.end and a.end > b.start``.
 
 Scale design
 ------------
-* Pairs come from an equi-join on ``(key, time bucket)``: each range is listed under
-  every bucket it spans on one side and only under its start bucket on the other,
-  so a busy key is split by time and each pair is produced exactly once.
+* Pairs come from an equi-join on ``(key, block of time)``, with blocks about as long as
+  the ranges that look into them. A busy key is split by time, each pair is produced exactly
+  once, and the rows compared follow the number of overlapping pairs.
 * Admission is sequential by nature (a rejected request blocks nothing, so each
   decision depends on earlier ones). Ranges are first cut into *clusters*: maximal
   runs of a key whose spans chain together. Ranges of different clusters can never
@@ -51,26 +51,32 @@ def _day(c: str):
 
 
 def overlap_pairs(df: DataFrame, key: str = "room_id", start: str = "check_in",
-                  end: str = "check_out", id_col: str = "booking_id",
-                  bucket_days: int = 30) -> DataFrame:
+                  end: str = "check_out", id_col: str = "booking_id") -> DataFrame:
     """Every unordered pair of rows with the same ``key`` whose ranges overlap:
-    ``(key, <id>_a, <id>_b)`` with ``<id>_a < <id>_b``."""
+    ``(key, <id>_a, <id>_b)`` with ``<id>_a < <id>_b``.
+
+    Of two overlapping ranges, the later one starts within the earlier. So each range looks
+    for starts in blocks of time about as long as itself, of which it touches one or two, and
+    each start is listed once for every block length that ranges of its key have.
+    """
     base = df.select(key, id_col, start, end).where(
         F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull())
-    lo = F.least(_day(start), _day(end))
-    hi = F.greatest(_day(start), _day(end))
-    base = base.withColumn("_lo", lo).withColumn("_hi", hi)
-    first_bucket = F.floor(F.col("_lo") / bucket_days)
-    last_bucket = F.floor(F.greatest(F.col("_lo"), F.col("_hi") - 1) / bucket_days)
-    left = base.select(*[F.col(c).alias(f"l_{c}") for c in (key, id_col, start, end, "_lo")],
-                       F.explode(F.sequence(first_bucket, last_bucket)).alias("_b"))
-    right = base.select(*[F.col(c).alias(f"r_{c}") for c in (key, id_col, start, end, "_lo")],
-                        first_bucket.alias("_b"))
+    base = (base.withColumn("_lo", F.least(_day(start), _day(end)))
+            .withColumn("_last", F.greatest(F.col("_lo"), _day(start) - 1, _day(end) - 1))
+            .withColumn("_size", F.length(F.bin(F.col("_last") - F.col("_lo")))))
+    sizes = base.groupBy(F.col(key).alias("r_key")).agg(F.collect_set("_size").alias("_sizes"))
+    left = base.select(*[F.col(c).alias(f"l_{c}") for c in (key, id_col, start, end, "_lo")], "_size",
+                       F.explode(F.expr("sequence(shiftright(_lo, _size), shiftright(_last, _size))"))
+                       .alias("_block"))
+    right = (base.select(*[F.col(c).alias(f"r_{c}") for c in (key, id_col, start, end, "_lo")])
+             .join(sizes, F.col(f"r_{key}") == F.col("r_key"))
+             .withColumn("_size", F.explode("_sizes")).drop("r_key", "_sizes")
+             .withColumn("_block", F.expr("shiftright(r__lo, _size)")))
     later = ((F.col("r__lo") > F.col("l__lo"))
              | ((F.col("r__lo") == F.col("l__lo")) & (F.col(f"r_{id_col}") > F.col(f"l_{id_col}"))))
     overlap = ((F.col(f"l_{start}") < F.col(f"r_{end}")) & (F.col(f"l_{end}") > F.col(f"r_{start}")))
-    pairs = left.join(right, (F.col(f"l_{key}") == F.col(f"r_{key}")) & (left["_b"] == right["_b"])
-                      & later & overlap, "inner")
+    pairs = left.join(right, (F.col(f"l_{key}") == F.col(f"r_{key}")) & (left["_size"] == right["_size"])
+                      & (left["_block"] == right["_block"]) & later & overlap, "inner")
     a = F.least(F.col(f"l_{id_col}"), F.col(f"r_{id_col}"))
     b = F.greatest(F.col(f"l_{id_col}"), F.col(f"r_{id_col}"))
     return pairs.select(F.col(f"l_{key}").alias(key), a.alias(f"{id_col}_a"),
@@ -161,20 +167,6 @@ def _admission_frame(ids, keys, verdict, by_stored, by_request) -> pd.DataFrame:
                          "by_stored": ids_or_null(by_stored), "by_request": ids_or_null(by_request)})
 
 
-def replay_admissions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decisions for the requests of one cluster given as a pandas frame with
-    ``_id, _key, _s, _e, _ord, _prio``: ``(_id, _key, accepted, conflict)``."""
-    pdf = pdf.sort_values(["_prio", "_ord", "_id"], kind="stable")
-    prio = pdf["_prio"].to_numpy(np.int64)
-    found = _replay_admission(pdf["_s"].to_numpy(np.int64), pdf["_e"].to_numpy(np.int64),
-                              pdf["_id"].to_numpy(np.int64), prio)
-    keep = prio == 1
-    out = _admission_frame(pdf["_id"].to_numpy(np.int64)[keep], pdf["_key"].to_numpy(np.int64)[keep],
-                           *(x[keep] for x in found))
-    return pd.DataFrame({"_id": out["_id"], "_key": out["_key"], "accepted": out["verdict"] == ACCEPTED,
-                         "conflict": out[["by_stored", "by_request"]].min(axis=1)})
-
-
 def _clusters_in_order(batches: Iterator[pd.DataFrame], columns: list[str]
                        ) -> Iterator[dict[str, np.ndarray]]:
     """Regroup a partition sorted by ``(_key, _cluster)`` into one set of column

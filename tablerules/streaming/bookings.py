@@ -1,70 +1,69 @@
 """Streaming forms of the stay-admission and purchase rules.
 
-``stream_overlap_guard`` keeps, per room, the stays admitted so far as durable
-streaming state (``applyInPandasWithState``), so a request arriving in any later
-micro-batch is checked against every earlier admission. The state has no expiry:
-the rule itself never forgets a stay. Micro-batches must deliver requests in
-ascending id order.
+``stream_overlap_guard`` keeps the stays admitted so far as a table cut by month, so a
+request arriving in any later micro-batch is checked against every earlier admission. A
+batch reads only the months and rooms that its requests touch and writes only the stays it
+admits, however long the history of a room is. The rule itself never forgets a stay.
+Micro-batches must deliver requests in ascending id order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablerules.operators import quality
-from tablerules.operators.intervals import replay_admissions
+from tablerules.operators.intervals import admit_intervals
 from tablerules.plans.catalogue import purchase_rules
 from tablerules.plans.common import Outputs
-from tablerules.streaming.sources import table_stream
+from tablerules.streaming.sources import read_if_written, table_stream
 
 _DECISIONS = "booking_id long, room_id long, accepted boolean, conflict_booking_id long"
-_STATE = "s array<long>, e array<long>, id array<long>"
-
-
-def _guard_room(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-    req = pd.concat(list(batches), ignore_index=True)
-    # A stay without a room or a date overlaps nothing.
-    free = req["s"].isna() | req["e"].isna() | pd.isna(key[0])
-    if free.any():
-        yield pd.DataFrame({"booking_id": req["booking_id"][free].astype("int64"),
-                            "room_id": req["room_id"][free].astype("Int64"), "accepted": True,
-                            "conflict_booking_id": pd.array([None] * int(free.sum()), "Int64")})
-        req = req[~free]
-    if req.empty:
-        return
-    room = int(key[0])
-    if state.exists:
-        s, e, ids = state.get
-        kept = pd.DataFrame({"_s": np.asarray(s, dtype=np.int64),
-                             "_e": np.asarray(e, dtype=np.int64),
-                             "_id": np.asarray(ids, dtype=np.int64)})
-    else:
-        kept = pd.DataFrame({"_s": [], "_e": [], "_id": []}, dtype=np.int64)
-    kept["_ord"] = kept["_id"]
-    kept["_prio"] = 0
-    new = pd.DataFrame({"_s": req["s"].astype(np.int64), "_e": req["e"].astype(np.int64),
-                        "_id": req["booking_id"].astype(np.int64),
-                        "_ord": req["booking_id"].astype(np.int64), "_prio": 1})
-    both = pd.concat([kept, new], ignore_index=True)
-    both["_key"] = room
-    decided = replay_admissions(both)
-    ok = decided[decided["accepted"]]
-    acc = new.set_index("_id").loc[ok["_id"].to_numpy()]
-    state.update((
-        [int(v) for v in kept["_s"]] + [int(v) for v in acc["_s"]],
-        [int(v) for v in kept["_e"]] + [int(v) for v in acc["_e"]],
-        [int(v) for v in kept["_id"]] + [int(v) for v in acc.index]))
-    yield pd.DataFrame({"booking_id": decided["_id"].astype("int64").to_numpy(),
-                        "room_id": np.full(len(decided), room, dtype=np.int64),
-                        "accepted": decided["accepted"].astype(bool).to_numpy(),
-                        "conflict_booking_id": decided["conflict"].astype("Int64").to_numpy()})
+_STAY = ["booking_id", "room_id", "check_in", "check_out"]
+_ADMITTED = "booking_id long, room_id long, check_in date, check_out date, batch_id long, month int"
+
+
+def _by_month(stays: DataFrame) -> DataFrame:
+    """``stays`` once for every month they touch, counted from year 0. A stay without a room
+    or a date overlaps nothing and is left out."""
+    def month(day):
+        return F.year(day) * 12 + F.month(day) - 1
+
+    placed = stays.where("room_id is not null and check_in is not null and check_out is not null")
+    return placed.withColumn("month", F.explode(F.sequence(
+        month(F.least("check_in", "check_out")), month(F.greatest("check_in", "check_out")))))
+
+
+class _StayKeeper:
+    """``foreachBatch`` body that decides the requests of a batch. A batch that runs again
+    after a failure sees the admissions of earlier batches only and replaces its own."""
+
+    def __init__(self, spark: SparkSession, out: Outputs):
+        self.spark = spark
+        self.out = out
+
+    def _stored(self, requests: DataFrame, batch_id: int) -> DataFrame | None:
+        """Stays admitted before the batch in the rooms and months of its requests."""
+        admitted = read_if_written(self.spark, self.out.path("admitted"), _ADMITTED)
+        if admitted is None:
+            return None
+        touched = _by_month(requests).select("room_id", "month").distinct()
+        return (admitted.where(F.col("batch_id") < batch_id)
+                .join(touched, ["room_id", "month"], "left_semi")
+                .dropDuplicates(["booking_id", "batch_id"]).select(*_STAY))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        requests = batch.select(*_STAY).cache()
+        try:
+            path = self.out.path(f"decisions/batch_id={batch_id}")
+            decided = admit_intervals(requests, self._stored(requests, batch_id))
+            decided.write.mode("overwrite").parquet(path)
+            accepted = self.spark.read.parquet(path).where("accepted").select("booking_id")
+            (_by_month(requests.join(accepted, "booking_id", "left_semi")).hint("rebalance", "month")
+             .write.mode("overwrite").partitionBy("month")
+             .parquet(self.out.path(f"admitted/batch_id={batch_id}")))
+        finally:
+            requests.unpersist()
 
 
 def stream_overlap_guard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -73,17 +72,14 @@ def stream_overlap_guard(spark: SparkSession, data_dir: str, out_dir: str | None
     their room; decisions are appended to a Parquet table. Returns the decisions."""
     out = Outputs(spark, "stream_overlap_guard", out_dir)
     stream = source if source is not None else table_stream(spark, data_dir, "booking")
-    requests = stream.select("booking_id", "room_id", F.unix_date("check_in").cast("long").alias("s"),
-                             F.unix_date("check_out").cast("long").alias("e"))
-    decided = (requests.groupBy("room_id")
-               .applyInPandasWithState(_guard_room, _DECISIONS, _STATE, "append",
-                                       GroupStateTimeout.NoTimeout))
-    q = (decided.writeStream.format("parquet").outputMode("append")
-         .option("path", out.path("decisions"))
+    q = (stream.writeStream.foreachBatch(_StayKeeper(spark, out))
          .option("checkpointLocation", out.path("_checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out.path("decisions"))
+    decided = read_if_written(spark, out.path("decisions"))
+    if decided is None:
+        return spark.createDataFrame([], _DECISIONS)
+    return decided.select("booking_id", "room_id", "accepted", "conflict_booking_id")
 
 
 def stream_validate_service_bookings(spark: SparkSession, data_dir: str,

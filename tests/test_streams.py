@@ -3,6 +3,7 @@ also when exact repeats are delivered again in a later batch."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -99,6 +100,12 @@ def test_booking_streams_survive_restart(spark):
     stage(purchases.limit(50), "service_booking_id", 1, landing, "service_booking", start=2)
     got = sb.stream_overlap_guard(spark, d, out_overlap, source(spark, landing, "booking"))
     assert_same_bag(got.collect(), intervals.admit_intervals(bookings).collect(), "overlap")
+    stays = spark.read.parquet(os.path.join(out_overlap, "admitted"))
+    written = stays.select("booking_id", "batch_id").distinct().groupBy("batch_id").count().collect()
+    placed = got.where("accepted").join(bookings.where("check_in is not null and check_out is not null"),
+                                        "booking_id").where(got.room_id.isNotNull())
+    # Every batch writes the stays that it admits itself, and no others.
+    assert len(written) == 4 and sum(r["count"] for r in written) == placed.count()
     got_v = sb.stream_validate_service_bookings(spark, d, out_valid,
                                                 source(spark, landing, "service_booking"))
     accepted, rejected = validate(purchases.distinct(), purchase_rules())
@@ -106,3 +113,19 @@ def test_booking_streams_survive_restart(spark):
                     rejected.select("service_booking_id", "violations").collect(), "quarantine")
     kept = spark.read.parquet(os.path.join(out_valid, "accepted")).drop("batch_id")
     assert_same_bag(kept.collect(), accepted.collect(), "accepted")
+
+
+def test_a_stay_over_many_months_blocks_later_batches(spark, out_dir):
+    """A batch that runs twice decides the same, and months between the ends count too."""
+    day = dt.date
+    keeper = sb._StayKeeper(spark, sb.Outputs(spark, "", out_dir))
+    first = [(1, 7, day(2023, 11, 20), day(2024, 4, 2)), (2, 7, day(2024, 5, 1), day(2024, 5, 1))]
+    second = [(3, 7, day(2024, 2, 1), day(2024, 2, 3)), (4, 8, day(2024, 2, 1), day(2024, 2, 3)),
+              (5, 7, day(2024, 4, 2), day(2024, 5, 3)), (6, None, day(2024, 2, 1), day(2024, 2, 3))]
+    schema = "booking_id long, room_id long, check_in date, check_out date"
+    for batch_id, rows in enumerate([first, second, []]):
+        for _ in range(2):
+            keeper(spark.createDataFrame(rows, schema), batch_id)
+    decided = spark.read.parquet(f"{out_dir}/decisions")
+    assert {r.booking_id: (r.accepted, r.conflict_booking_id) for r in decided.collect()} == {
+        1: (True, None), 2: (True, None), 3: (False, 1), 4: (True, None), 5: (False, 2), 6: (True, None)}
