@@ -24,6 +24,10 @@ from tablerules.llm.common import LETTERS, keep, map_texts, raw_texts, slices
 
 HEAD_WORDS = 120_000     # most frequent words whose counts every task holds
 ROUNDS = 2               # of fitting the piece scores
+LONG = 256               # letters of a word that runs through its lattice alone
+STRETCH = 1 << 14        # letters of such a word whose pieces are held at once
+HELD_WORDS = 400_000     # words that a task remembers at most,
+HELD_BYTES = 1 << 28     # and bytes of text that they may come from
 START = "▁"         # stands before each word, as in the vocabulary
 END = b""                # the end of a text; no word is empty
 
@@ -37,11 +41,24 @@ def read_pieces(tokenizer_dir: str) -> list[str]:
     return [model.id_to_piece(i) for i in sorted(ids, key=lambda i: -model.get_score(i))]
 
 
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+def _log_add(a: float, b: float) -> float:
+    """The log of the sum of two numbers given by their logs."""
+    if a < b:
+        a, b = b, a
+    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
+
+
 class Lattice:
     """Piece log probabilities; characters outside the vocabulary share one small one.
 
     Many words run through their lattices side by side: longest first, so that the words
-    that still have a letter at some position are always the first ones.
+    that still have a letter at some position are always the first ones. A long word, which
+    may be a megabyte of encoded data, runs alone, stretch by stretch; of the whole word only
+    the sums at its positions are held.
     """
 
     BITS = 20
@@ -74,7 +91,7 @@ class Lattice:
         size = np.array([len(w) for w in words])
         order = np.argsort(-size, kind="stable")
         size = size[order]
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        letters = _letters("".join(words))
         first = (np.cumsum([0] + [len(w) for w in words])[:-1])[order]
         sums, hashes = [np.zeros(len(words))], {}
         for end in range(1, int(size[0]) + 1):
@@ -95,11 +112,71 @@ class Lattice:
             sums.append(total)
         return sums, order, size
 
+    def _stretch(self, letters: np.ndarray, begin: int) -> tuple[list, list, list]:
+        """The pieces that begin in the stretch at ``begin``, by their first letter: how many
+        begin at each, their ends and their places. -1 is a letter outside the vocabulary."""
+        size = min(STRETCH, len(letters) - begin)
+        hashes, found = np.zeros(size, np.uint64), []
+        for n in range(1, self.longest + 1):
+            part = letters[begin + n - 1:begin + n - 1 + size]
+            hashes = (hashes[:len(part)] ^ part) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
+            at, place = self._find(hashes)
+            found.append((at, at + begin + n, place))
+            if n == 1:
+                other = np.setdiff1d(np.arange(size), at)
+                found.append((other, other + begin + 1, np.full(len(other), -1)))
+        first, end, place = map(np.concatenate, zip(*found))
+        order = np.argsort(first, kind="stable")
+        return np.bincount(first, minlength=size).tolist(), end[order].tolist(), place[order].tolist()
+
+    def _forward(self, letters: np.ndarray) -> np.ndarray:
+        """The log sums at every position of one word."""
+        scores, sums = [*self.scores.tolist(), self.other], np.full(len(letters) + 1, -np.inf)
+        sums[0] = 0
+        for begin in range(0, len(letters), STRETCH):
+            counts, ends, places = self._stretch(letters, begin)
+            near = sums[begin:begin + STRETCH + self.longest].tolist()
+            i = 0
+            for at, count in enumerate(counts):
+                here = near[at]
+                for end, place in zip(ends[i:i + count], places[i:i + count]):
+                    near[end - begin] = _log_add(near[end - begin], here + scores[place])
+                i += count
+            sums[begin:begin + len(near)] = near
+        return sums
+
+    def _uses_in(self, letters: np.ndarray) -> np.ndarray:
+        """``expected_uses`` of one word, the places in the order of the score list."""
+        scores, sums = [*self.scores.tolist(), self.other], self._forward(letters)
+        whole, out = sums[-1], np.zeros(len(scores))
+        back = np.full(len(sums), -np.inf)
+        back[-1] = 0
+        for begin in reversed(range(0, len(letters), STRETCH)):
+            counts, ends, places = self._stretch(letters, begin)
+            near = back[begin:begin + STRETCH + self.longest].tolist()
+            i = len(ends)
+            for at in reversed(range(len(counts))):
+                i, last = i - counts[at], i
+                total = -math.inf
+                for end, place in zip(ends[i:last], places[i:last]):
+                    total = _log_add(total, near[end - begin] + scores[place])
+                near[at] = total
+            back[begin:begin + len(near)] = near
+            first, places = begin + np.repeat(np.arange(len(counts)), counts), np.array(places)
+            uses = np.exp(sums[first] + np.append(self.scores, self.other)[places] + back[ends] - whole)
+            out += np.bincount(places % len(out), uses, len(out))
+        return out
+
     def log_probability(self, words: list[str]) -> np.ndarray:
         """For each word, the log of the summed probability of all its segmentations."""
         out = np.zeros(len(words))
-        if words:
-            sums, order, size = self._run(words)
+        short = np.array([i for i, w in enumerate(words) if len(w) <= LONG], np.int64)
+        for i, word in enumerate(words):
+            if len(word) > LONG:
+                out[i] = self._forward(_letters(word))[-1]
+        if len(short):
+            sums, order, size = self._run([words[i] for i in short])
+            order = short[order]
             for length in np.unique(size):
                 a, b = np.searchsorted(-size, [-length, -length + 1])
                 out[order[a:b]] = sums[length][a:b]
@@ -108,9 +185,19 @@ class Lattice:
     def expected_uses(self, words: list[str], times: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over all segmentations of the words;
         last, the number of characters outside the vocabulary."""
+        out = np.zeros(len(self.keys) + 1)
+        for word, n in zip(words, times):
+            if len(word) > LONG:
+                uses = self._uses_in(_letters(word)) * n
+                out[self.ids] += uses[:-1]
+                out[-1] += uses[-1]
+        short = [i for i, w in enumerate(words) if len(w) <= LONG]
+        if not short:
+            return out
+        words, times = [words[i] for i in short], times[short]
         edges: list[tuple] = []
         sums, order, size = self._run(words, edges)
-        times, out = times[order], np.zeros(len(self.keys) + 1)
+        times = times[order]
         back = [np.where(size[:len(s)] == i, 0.0, -np.inf) for i, s in enumerate(sums)]
         whole = np.array([sums[n][i] for i, n in enumerate(size)])
         for end, begin, at, place in reversed(edges):
@@ -134,10 +221,9 @@ def words_of(text: bytes) -> list[bytes]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word occurs, and each text ends, over all of ``docs``: word, n."""
-    limit = 500_000
-
     def run(batches):
         counts: dict[bytes, int] = {}
+        read = 0
 
         def table():
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
@@ -150,9 +236,10 @@ def count_words(docs: DataFrame) -> DataFrame:
                     for word in words_of(text):
                         counts[word] = counts.get(word, 0) + 1
                     counts[END] = counts.get(END, 0) + 1
-                if len(counts) > limit:
+                    read += len(text)
+                if len(counts) > HELD_WORDS or read > HELD_BYTES:
                     yield table()
-                    counts = {}
+                    counts, read = {}, 0
         yield table()
 
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(
@@ -219,11 +306,14 @@ def _scorer(known: dict[bytes, int], lattice: Lattice, end: float) -> Callable:
     logs = {w: math.log10(n + 1) for w, n in known.items()}
     at_end = [logs.pop(END)] if END in logs else []
     scores: dict[bytes, float] = {}
+    read = [0]  # bytes since the scores were last forgotten
 
     def work(texts: list[bytes]) -> list[list]:
         split = [words_of(t) for t in texts]
-        if len(scores) > 400_000:
+        read[0] += sum(map(len, texts))
+        if len(scores) > HELD_WORDS or read[0] > HELD_BYTES:
             scores.clear()
+            read[0] = 0
         new = list({w for words in split for w in words} - scores.keys())
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
