@@ -83,10 +83,12 @@ def map_texts(df: DataFrame, added: str, start: Callable[[], Callable], text: st
 class WordHashes(dict):
     """Word to its 64-bit hash as eight bytes, remembered up to a bounded number of words."""
 
-    LIMIT = 400_000
+    def __init__(self, limit: int = 400_000):
+        super().__init__()
+        self.limit = limit
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.LIMIT:
+        if len(self) >= self.limit:
             self.clear()
         value = self[word] = xxhash.xxh3_64_digest(word)
         return value

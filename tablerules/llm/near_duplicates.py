@@ -37,6 +37,7 @@ SMALL = 50               # texts of a bucket that is compared pair by pair
 BLOCK = 1000             # texts on either side of a block of a larger one
 COLUMNS = 2048           # shingles of a block that are counted at once
 SLICE_BYTES = 256 << 10
+HELD_WORDS = 100_000     # whose hashes a task remembers
 # Share of samples that a pair must have in common before its texts are compared. Of pairs
 # that are 0.8 alike, about one in a million has fewer among 48.
 AGREEING = 0.5
@@ -46,7 +47,7 @@ class Shingles:
     """A text's distinct shingles, sorted, and how often each occurs."""
 
     def __init__(self):
-        self.hashes = WordHashes()
+        self.hashes = WordHashes(HELD_WORDS)
 
     def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         found = np.sort(shingles(self.hashes.of(text.translate(LETTERS).split()), SHINGLE))
