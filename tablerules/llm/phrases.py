@@ -15,21 +15,26 @@ more than its share, however frequent a phrase is.
 from __future__ import annotations
 
 from collections import defaultdict
+from contextlib import contextmanager
+from itertools import count
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerules.llm.common import keep, mix, raw_texts
+from tablerules.llm.common import keep, mix, raw_texts, slices
 
 LONGEST, LEAST = 3, 10   # words of a phrase, and its occurrences
 COVERED = 50             # percent of a phrase's uses inside a longer one, which make it a part
 TOP = 2000
 NO_LANGUAGE = "und"
 BLOCK_BYTES = 4 << 20
+ROW_BYTES = 32 << 10     # text of a block in one row; long rows fill executors outside their heap
+BATCH_BYTES = 4 << 20    # rows that Spark hands to Python at once
 TASK_BLOCKS = 4          # blocks in which one task counts phrases
 PARTITION = 4_000_000    # occurrences that a hash partition merges
 STEP = 1_000_000         # fingerprints that it takes in at once
@@ -40,11 +45,27 @@ PIECES = bytes(b + 32 if 65 <= b <= 90 else 46 if b in MARKS else 32 if b == 9 e
                for b in range(256))
 
 
-def _cut(text: bytes, size: int) -> list[bytes]:
-    """``text`` in parts of about ``size`` bytes that end where a piece ends."""
+@contextmanager
+def _small_batches(spark: SparkSession):
+    """Meanwhile Spark hands rows to Python in batches of about ``BATCH_BYTES``: executors
+    hold a batch outside their heap, and 10,000 long texts take hundreds of megabytes."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _cut(text: bytes, size: int, mark: bytes = b".") -> list[bytes]:
+    """``text`` in parts of about ``size`` bytes that end at a ``mark``, by default where a piece ends."""
     parts, start = [], 0
     while len(text) - start > size:
-        end = text.find(b".", start + size)
+        end = text.find(mark, start + size)
         if end < 0:
             break
         parts.append(text[start:end])
@@ -52,63 +73,79 @@ def _cut(text: bytes, size: int) -> list[bytes]:
     return [*parts, text[start:]]
 
 
-def _blocks(batches):
-    """Texts of one language together, with a full stop between them."""
-    waiting: dict[str, list[bytes]] = defaultdict(list)
-    size: dict[str, int] = defaultdict(int)
-
-    def block(lang: str) -> pa.RecordBatch:
-        text = b".".join(waiting.pop(lang))
-        del size[lang]
-        words = len(text.replace(b".", b" ").split())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang]), pa.array([words]), pa.array([text], pa.binary())], ["lang", "n", "text"])
-
-    for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), raw_texts(batch, "text")):
-            for part in _cut(text.translate(PIECES), BLOCK_BYTES):
-                waiting[lang].append(part)
-                size[lang] += len(part) + 1
-                if size[lang] >= BLOCK_BYTES:
-                    yield block(lang)
-                elif sum(size.values()) >= 8 * BLOCK_BYTES:
-                    yield block(max(size, key=size.get))
-    for lang in list(waiting):
-        yield block(lang)
-
-
-class Phrases:
-    """All runs of 1 to ``longest`` words of a block that lie within a piece, by length.
-
-    Each level holds the distinct runs: ``start``, the run without its last word, by its
-    place in the level before, ``last``, that word, ``times`` and a ``hash`` of language
-    and words.
-    """
+def _blocks(block_bytes: int, row_bytes: int):
+    """Texts of one language together, with a full stop between them. A block has several
+    rows, none of which breaks a piece, so that neither side holds much text at once."""
+    def run(batches):
+        waiting: dict[str, list[bytes]] = defaultdict(list)
+        size: dict[str, int] = defaultdict(int)
+        open_blocks: dict[str, tuple[int, int]] = {}   # number, and bytes so far
+        numbers = count(TaskContext.get().partitionId() << 33)
+
+        def row(lang: str) -> pa.RecordBatch:
+            text = b".".join(waiting.pop(lang))
+            del size[lang]
+            block, filled = open_blocks.pop(lang, None) or (next(numbers), 0)
+            if filled + len(text) < block_bytes:
+                open_blocks[lang] = block, filled + len(text)
+            words = len(text.replace(b".", b" ").split())
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([lang]), pa.array([words]), pa.array([text], pa.binary())],
+                ["block", "lang", "n", "text"])
+
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for lang, text in zip(part.column("lang").to_pylist(), raw_texts(part, "text")):
+                    for piece in _cut(text.translate(PIECES), row_bytes):
+                        waiting[lang].append(piece)
+                        size[lang] += len(piece) + 1
+                        if size[lang] >= row_bytes:
+                            yield row(lang)
+                        elif sum(size.values()) >= 4 * block_bytes:
+                            yield row(max(size, key=size.get))
+        for lang in list(waiting):
+            yield row(lang)
+    return run
+
 
-    def __init__(self, lang: str, text: bytes, longest: int = LONGEST):
+class Words:
+    """The words of a block in their order. ``ids`` numbers them, with 0 where a piece ends."""
+
+    def __init__(self, block: pa.Table):
         number: dict[bytes, int] = defaultdict()
         number.default_factory = number.__len__
-        words = text.replace(b".", b" . ").split()
-        ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        self.words = list(number)
-        own = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], np.uint64)
-        plain = np.array([w != b"." for w in self.words], bool)
-        self.levels = []
-        whole, hashes = np.ones(1, bool), np.array([xxhash.xxh3_64_intdigest(lang)], np.uint64)
-        run = np.zeros(len(ids) + 1, np.int64)
+        number[b"."] = 0
+        ids = []
+        for text in block.column("text"):
+            for part in _cut(text.as_py(), ROW_BYTES, b" "):
+                words = part.replace(b".", b" . ").split()
+                ids.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+            ids.append(np.zeros(1, np.int32))
+        self.lang = block.column("lang")[0].as_py()
+        self.ids, self.words = np.concatenate(ids), list(number)
+
+    def runs(self, longest: int = LONGEST):
+        """For each length from 1 to ``longest``: where the runs of so many words of a piece
+        start, and a hash of the language and the words of each."""
+        own = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
+        at = np.flatnonzero(self.ids)
+        hashes = np.full(len(at), xxhash.xxh3_64_intdigest(self.lang), np.uint64)
         for n in range(1, longest + 1):
-            run = run[:-1] * max(len(own), 1) + ids[n - 1:]
-            distinct, run, times = np.unique(run, return_inverse=True, return_counts=True)
-            start, last = np.divmod(distinct, max(len(own), 1))
-            whole = whole[start] & plain[last]
-            hashes = mix(hashes[start] * np.uint64(0x9E3779B97F4A7C15) + own[last])
-            self.levels.append((start, last, np.where(whole, times, 0), hashes))
-            if len(run) < 2:
-                break
-
-    def text(self, n: int, at: int) -> bytes:
-        start, last = self.levels[n - 1][0][at], self.words[self.levels[n - 1][1][at]]
-        return last if n == 1 else self.text(n - 1, start) + b" " + last
+            hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + own[self.ids[at + (n - 1)]])
+            yield n, at, hashes
+            more = self.ids[at + n] != 0
+            at, hashes = at[more], hashes[more]
+
+    def count(self, n: int, at: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The distinct runs of ``n`` words among those that start at ``at``, and how often each does."""
+        code = self.ids[at].astype(np.int64)
+        for i in range(1, n):
+            if i > 1:
+                code = np.unique(code, return_inverse=True)[1]
+            code = code * len(self.words) + self.ids[at + i]
+        _, first, times = np.unique(code, return_index=True, return_counts=True)
+        columns = [[self.words[w] for w in self.ids[at[first] + i].tolist()] for i in range(n)]
+        return list(map(b" ".join, zip(*columns))), times
 
 
 def _place(hashes: np.ndarray, partitions: int) -> np.ndarray:
@@ -117,23 +154,36 @@ def _place(hashes: np.ndarray, partitions: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(partitions)) << np.uint64(32) | hashes & low
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is in order."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``values`` as one binary value for each row; ``ends`` says where those of a row end."""
+    return pa.array([values[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows behind each other, and where those of each row end."""
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), np.uint32), np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)
+
+
 def _fingerprints(partitions: int):
     """A block's distinct fingerprints and their counts, packed by hash partition."""
-    def run(batches):
-        for batch in batches:
-            for block, lang, text in zip(*(batch.column(c).to_pylist() for c in ("block", "lang", "text"))):
-                levels = Phrases(lang, text).levels
-                times = np.concatenate([t for _, _, t, _ in levels])
-                found = _place(np.concatenate([h for *_, h in levels])[times > 0], partitions)
-                order = np.argsort(found)
-                found, times = found[order], times[times > 0][order].astype(np.uint32)
-                part, marks = found >> np.uint64(32), found.astype(np.uint32)
-                cuts = np.flatnonzero(np.diff(part, prepend=np.uint64(partitions)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[cuts].astype(np.int64)), pa.array([block] * len(cuts), pa.int64()),
-                     pa.array([x.tobytes() for x in np.split(marks, cuts[1:])][:len(cuts)], pa.binary()),
-                     pa.array([x.tobytes() for x in np.split(times, cuts[1:])][:len(cuts)], pa.binary())],
-                    ["part", "block", "marks", "times"])
+    def run(block: pa.Table) -> pa.Table:
+        found = np.concatenate([_place(hashes, partitions) for _, _, hashes in Words(block).runs()])
+        found.sort()
+        first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+        times = np.diff(first, append=len(found)).astype(np.uint32)
+        found = found[first]
+        part = (found >> np.uint64(32)).astype(np.int64)
+        ends = np.flatnonzero(np.diff(part, append=-1)) + 1
+        return pa.table({"part": part[ends - 1], "block": pa.repeat(block.column("block")[0], len(ends)),
+                         "marks": _packed(found.astype(np.uint32), ends), "times": _packed(times, ends)})
     return run
 
 
@@ -164,51 +214,46 @@ class Summary:
 def _frequent(least: int):
     """For each block, its fingerprints that a hash partition finds frequent."""
     def run(group: pa.Table) -> pa.Table:
-        marks = [np.frombuffer(m, np.uint32) for m in group.column("marks").to_pylist()]
-        times = [np.frombuffer(t, np.uint32).astype(np.int64) for t in group.column("times").to_pylist()]
-        summary = Summary(int(sum(t.sum() for t in times)) // least + 1)
-        step = np.cumsum([len(m) for m in marks]) // STEP
-        for s in np.unique(step):
-            these = np.flatnonzero(step == s)
-            summary.merge(np.concatenate([marks[i] for i in these]), np.concatenate([times[i] for i in these]))
+        (marks, ends), (times, _) = _unpacked(group.column("marks")), _unpacked(group.column("times"))
+        summary = Summary(int(times.sum(dtype=np.int64)) // least + 1)
+        steps = [slice(i, i + STEP) for i in range(0, len(marks), STEP)]
+        for s in steps:
+            summary.merge(marks[s], times[s].astype(np.int64))
         known = summary.frequent(least)
+        kept = np.concatenate([_among(marks[s], known) for s in steps])
         return pa.table({"part": group.column("part"), "block": group.column("block"),
-                         "marks": pa.array([np.intersect1d(m, known, True).tobytes() for m in marks], pa.binary())})
+                         "marks": _packed(marks[kept], np.cumsum(kept)[ends - 1])})
     return run
 
 
 def _counted(partitions: int):
     """The phrases of a block that are known as frequent, with their exact counts."""
-    def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
-        sets = [(np.uint64(p) << np.uint64(32)) | np.frombuffer(m, np.uint32).astype(np.uint64)
-                for p, m in zip(known.column("part").to_pylist(), known.column("marks").to_pylist())]
-        wanted = np.sort(np.concatenate([*sets, np.zeros(0, np.uint64)]))
-        langs, texts, words, counts = [], [], [], []
-        for lang, text in zip(blocks.column("lang").to_pylist(), blocks.column("text").to_pylist()):
-            phrases = Phrases(lang, text)
-            for n, (_, _, times, hashes) in enumerate(phrases.levels, 1):
-                found = np.flatnonzero((times > 0) & np.isin(_place(hashes, partitions), wanted))
-                texts += [phrases.text(n, i) for i in found.tolist()]
-                counts.append(times[found])
-                words += [n] * len(found)
-                langs += [lang] * len(found)
-        return pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.array(texts, pa.binary()).cast(pa.string()),
-                         "words": pa.array(words, pa.int32()),
-                         "a": np.concatenate([*counts, np.zeros(0, np.int64)])})
+    def run(block: pa.Table, known: pa.Table) -> pa.Table:
+        marks, ends = _unpacked(known.column("marks"))
+        part = np.repeat(known.column("part").to_numpy().astype(np.uint64), np.diff(ends, prepend=0))
+        wanted = np.sort(part << np.uint64(32) | marks)
+        words, tables = Words(block), []
+        for n, at, hashes in words.runs():
+            phrases, times = words.count(n, at[_among(_place(hashes, partitions), wanted)])
+            tables.append(pa.table({"lang": pa.repeat(words.lang, len(times)),
+                                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                                    "words": pa.repeat(pa.scalar(n, pa.int32()), len(times)), "a": times}))
+        return pa.concat_tables(tables)
     return run
 
 
 def frequent_phrases(blocks: DataFrame, least: int = LEAST) -> DataFrame:
     """Every phrase of 1 to ``LONGEST`` words with at least ``least`` occurrences: lang,
     phrase, words (their number) and a (its occurrences)."""
-    total = LONGEST * (blocks.agg(F.sum("n")).first()[0] or 0)
-    partitions = max(1, ceil(total / PARTITION))
-    sent = blocks.select("block", "lang", "text").mapInArrow(
+    words, number = blocks.agg(F.sum("n"), F.countDistinct("block")).first()
+    partitions = max(1, ceil(LONGEST * (words or 0) / PARTITION))
+    # Both passes read the blocks as they are dealt out here.
+    dealt = blocks.select("block", "lang", "text").repartition(max(1, ceil(number / TASK_BLOCKS)), "block")
+    sent = dealt.groupBy("block").applyInArrow(
         _fingerprints(partitions), "part long, block long, marks binary, times binary")
     known = sent.repartition(partitions, "part").groupBy("part").applyInArrow(_frequent(least), "part long, block long, marks binary")
-    tasks = max(1, ceil(blocks.count() / TASK_BLOCKS))
-    counted = blocks.select("block", "lang", "text").repartition(tasks, "block").groupBy("block").cogroup(
-        known.groupBy("block")).applyInArrow(_counted(partitions), "lang string, phrase string, words int, a long")
+    counted = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        _counted(partitions), "lang string, phrase string, words int, a long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
@@ -227,9 +272,10 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFra
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    blocks = keep(spark, texts.mapInArrow(_blocks, "lang string, n long, text binary")
-                  .withColumn("block", F.monotonically_increasing_id()), "blocks")
-    phrases = keep(spark, frequent_phrases(blocks, least), "phrases")
+    with _small_batches(spark):
+        blocks = keep(spark, texts.mapInArrow(_blocks(BLOCK_BYTES, min(ROW_BYTES, BLOCK_BYTES)),
+                                              "block long, lang string, n long, text binary"), "blocks")
+        phrases = keep(spark, frequent_phrases(blocks, least), "phrases")
     long = phrases.where("words > 1")
 
     # Both parts of a frequent phrase are frequent themselves, so their counts are known.

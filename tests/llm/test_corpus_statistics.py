@@ -6,7 +6,9 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tablerules.llm import clusters, common, mixing, phrases
@@ -66,6 +68,20 @@ def test_collocations(spark, monkeypatch, block):
     assert len(found) > 60 and set(map(tuple, found)) == expected_collocations(rows, 40)
 
 
+def test_a_block_is_hashed_in_little_memory():
+    draw = random.Random(6)
+    text = b" ".join(b"%d" % min(draw.paretovariate(0.3), 10**6) for _ in range(300_000))
+    block = pa.table({"block": [1], "lang": ["en"], "text": pa.array([text], pa.binary())})
+    tracemalloc.start()
+    try:
+        sent = phrases._fingerprints(3)(block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sum(memoryview(t).cast("I")) for t in sent.column("times").to_pylist()) == 3 * 300_000 - 3
+    assert peak < 34 * len(text)
+
+
 def test_summary_keeps_every_frequent_phrase():
     draw = random.Random(4)
     seen = [min(int(draw.paretovariate(0.2)), 4_000_000_000) for _ in range(60_000)]
