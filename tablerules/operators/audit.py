audit_service_totals_high_water: work out each statement once

Symptom: The audit trail shuffled more and more for each change as the log grew past four million statements.
Evidence: Every scan in ranges read its input twice, so three of them repeated the work on the log up to eight times; at any size the log was also shuffled to drop repeats and joined with its own statements. Over 0.01 GB: 71 MB shuffled, 3.68 million rows read, 1073 task seconds a GB.
Fix: Repeated changes add nothing to a total, so they stay; one grouping gives the change and time of each statement; a long log's statements are written once before the scans in ranges, which share their shuffle.
Effect: at 1 GB of input CPU 623 -> 334 s, shuffle 1.92 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 1654 -> 869 s, shuffle 11.58 -> 2.98 GB, spill 0.02 -> 0.01 GB, read 2.81 -> 3.15 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 447 -> 287 s, shuffle 1.92 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.52 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablerules.functions.expr import is_true
 from tablerules.operators.changes import MIN_LONG
 from tablerules.operators.prefix import plan_buckets, previous, running
+from tablerules.session import run_dir
+from tablerules.sources.tables import write_and_reload
 
 TOTAL = "decimal(20,2)"
 
@@ -38,36 +41,45 @@ def audit_totals(base: DataFrame, changes: DataFrame, key: str = "service_id",
     ``bef_total`` is the total of ``base``.
     Exact repeated change rows count once.
     """
-    log = changes.select(seq, op, changed_at, key, measure).distinct()
-    statements = log.groupBy(seq).agg(F.min(changed_at).alias(changed_at))
+    log = changes.select(seq, op, changed_at, key, measure)
+    opening_total, opening_count, first_seq, log_rows = (
+        base.agg(F.sum(measure), F.count(measure))
+        .crossJoin(log.agg(F.min(seq), F.count(F.lit(1)))).first())
+    opening_total = opening_total if opening_total is not None else 0
 
-    acting = (log.where(F.col(op).isin("upsert", "delete") & F.col(key).isNotNull())
-              .select(key, seq,
-                      F.when(F.col(op) == "upsert", F.col(measure)).alias("_v")))
+    # A repeated change finds its own value before it, so it adds nothing and can stay.
+    acts = F.col(op).isin("upsert", "delete") & F.col(key).isNotNull()
+    acting = log.where(acts).select(
+        key, seq, changed_at, F.when(F.col(op) == "upsert", F.col(measure)).alias("_v"))
     opening = base.select(key, F.lit(MIN_LONG).alias(seq), F.col(measure).alias("_v"))
-    versions = opening.unionByName(acting).withColumn(
-        "_has", F.when(F.col("_v").isNotNull(), F.lit(1)).otherwise(F.lit(0)))
 
-    seq_bucket = plan_buckets(statements, None, seq, rows_per_bucket=rows_per_bucket)
-    key_bucket = plan_buckets(acting, [key], seq, rows_per_bucket=rows_per_bucket)
+    seq_bucket = plan_buckets(log, None, seq, rows_per_bucket=rows_per_bucket, most=log_rows)
+    # No key has more changes than the log has rows.
+    key_bucket = None if seq_bucket is None else plan_buckets(acting, [key], seq,
+                                                              rows_per_bucket=rows_per_bucket)
     if key_bucket is not None:
         key_bucket = F.when(F.col(seq) == F.lit(MIN_LONG), F.lit(-1)).otherwise(key_bucket)
-    versions = previous(versions, F.struct("_v", "_has"), "_prev", [seq], key_bucket, [key])
-    deltas = (versions.where(F.col(seq) != F.lit(MIN_LONG))
-              .select(seq,
-                      (F.coalesce("_v", F.lit(0)) - F.coalesce("_prev._v", F.lit(0))).alias("_d"),
-                      (F.col("_has") - F.coalesce("_prev._has", F.lit(0))).alias("_dn"))
-              .groupBy(seq).agg(F.sum("_d").alias("_d"), F.sum("_dn").alias("_dn")))
-
-    opening_total, opening_count, first_seq = (
-        base.agg(F.sum(measure), F.count(measure)).crossJoin(statements.agg(F.min(seq)))
-        .first())
-    opening_total = opening_total if opening_total is not None else 0
-
-    per_stmt = (statements.join(deltas, seq, "left")
-                .fillna(0, subset=["_d", "_dn"]))
-    per_stmt = running(per_stmt, F.col("_d"), "sum", "_run_d", [seq], seq_bucket)
-    per_stmt = running(per_stmt, F.col("_dn"), "sum", "_run_n", [seq], seq_bucket)
+    versions = previous(opening.unionByName(acting, allowMissingColumns=True), F.col("_v"), "_prev",
+                        [seq], key_bucket, [key])
+    counted = F.col(seq) != F.lit(MIN_LONG)
+    deltas = versions.where(counted).select(
+        seq, changed_at,
+        (F.coalesce("_v", F.lit(0)) - F.coalesce("_prev", F.lit(0))).alias("_d"),
+        (F.col("_v").isNotNull().cast("int") - F.col("_prev").isNotNull().cast("int")).alias("_dn"))
+    idle = log.where(~is_true(acts & counted)).select(
+        seq, changed_at, F.lit(0).alias("_d"), F.lit(0).alias("_dn"))
+    per_stmt = (deltas.unionByName(idle).groupBy(seq)
+                .agg(F.min(changed_at).alias(changed_at), F.sum("_d").alias("_d"),
+                     F.sum("_dn").alias("_dn")))
+
+    if seq_bucket is not None:
+        # Scans in ranges read their rows several times, so the statements are worked out once.
+        spark = per_stmt.sparkSession
+        per_stmt = write_and_reload(spark, per_stmt.withColumn("_range", seq_bucket),
+                                    run_dir(spark, "audit_totals"))
+        seq_bucket = "_range"
+    per_stmt = running(per_stmt, [F.col("_d"), F.col("_dn")], "sum", ["_run_d", "_run_n"], [seq],
+                       seq_bucket)
     total = F.lit(opening_total).cast(TOTAL)
     aft = F.when(F.lit(opening_count) + F.col("_run_n") > 0,
                  (total + F.col("_run_d")).cast(TOTAL))

@@ -119,33 +119,40 @@ def _combine(how: str, earlier: Column, inside: Column) -> Column:
     return F.least(earlier, inside)
 
 
-def running(df: DataFrame, value: Column, how: str, out: str, order: list[str],
-            bucket: Column | None, partition: list[str] | None = None,
+def running(df: DataFrame, value: Column | list[Column], how: str, out: str | list[str],
+            order: list[str], bucket: Column | str | None, partition: list[str] | None = None,
             inclusive: bool = True) -> DataFrame:
     """Add ``out``: the running ``how`` (sum, count, max, min) of ``value`` over rows
     ordered by ``order`` within ``partition``, up to and including the current row
     (only earlier rows when ``inclusive`` is false). NULL values are skipped; the
-    result is NULL when no value was seen. ``bucket=None`` scans each partition
-    whole; see :func:`plan_buckets`."""
+    result is NULL when no value was seen. Lists of values and names are worked out in
+    one pass. ``bucket=None`` scans each partition whole; see :func:`plan_buckets`. A bucket
+    given by the name of its column lets a later scan of the result use the same shuffle."""
     parts = list(partition or [])
+    values = {out: value} if isinstance(out, str) else dict(zip(out, value))
     frame_end = 0 if inclusive else -1
     if bucket is None:
         w = (Window.partitionBy(*parts).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, frame_end))
-        return df.withColumn(out, _agg(how, value).over(w))
-    b = df.withColumn(_BK, bucket).withColumn("_prefix_val", value)
-    summary = b.groupBy(*parts, _BK).agg(_agg(how, F.col("_prefix_val")).alias("_prefix_bagg"))
-    ws = (Window.partitionBy(*parts).orderBy(_BK)
+        return df.withColumns({name: _agg(how, v).over(w) for name, v in values.items()})
+    at = bucket if isinstance(bucket, str) else _BK
+    b = df if isinstance(bucket, str) else df.withColumn(_BK, bucket)
+    b = b.withColumns({f"_prefix_val_{n}": v for n, v in values.items()})
+    summary = b.groupBy(*parts, at).agg(
+        *[_agg(how, F.col(f"_prefix_val_{n}")).alias(f"_prefix_earlier_{n}") for n in values])
+    ws = (Window.partitionBy(*parts).orderBy(at)
           .rowsBetween(Window.unboundedPreceding, -1))
     merge = "sum" if how in ("sum", "count") else how
-    summary = (summary.withColumn("_prefix_earlier", _agg(merge, F.col("_prefix_bagg")).over(ws))
-               .drop("_prefix_bagg"))
-    b = _with_summary(b, summary, parts + [_BK])
-    w = (Window.partitionBy(*parts, _BK).orderBy(*order)
+    summary = summary.withColumns({f"_prefix_earlier_{n}": _agg(merge, F.col(f"_prefix_earlier_{n}")).over(ws)
+                                   for n in values})
+    # Without keys there is one row for each range of about a million rows.
+    b = _with_summary(b, summary if parts else F.broadcast(summary), parts + [at])
+    w = (Window.partitionBy(*parts, at).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
-    b = b.withColumn("_prefix_inside", _agg(how, F.col("_prefix_val")).over(w))
-    return (b.withColumn(out, _combine(how, F.col("_prefix_earlier"), F.col("_prefix_inside")))
-            .drop(_BK, "_prefix_val", "_prefix_earlier", "_prefix_inside"))
+    b = b.withColumns({f"_prefix_val_{n}": _agg(how, F.col(f"_prefix_val_{n}")).over(w) for n in values})
+    b = b.withColumns({n: _combine(how, F.col(f"_prefix_earlier_{n}"), F.col(f"_prefix_val_{n}"))
+                       for n in values})
+    return b.drop(_BK, *[f"_prefix_{part}_{n}" for part in ("val", "earlier") for n in values])
 
 
 def previous(df: DataFrame, value: Column, out: str, order: list[str],

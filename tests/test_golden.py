@@ -99,6 +99,25 @@ def test_audit_trails(spark, monkeypatch, mode):
     assert high == [(1, 0), (2, 225), (3, 233), (4, 233), (5, 233), (6, 270)]
 
 
+@pytest.mark.parametrize("before, want", [
+    ("previous", {None: 5, 1: 0, 2: 5, 3: 9, 4: 9, 5: 7, 6: None}),
+    ("high_water", {None: 0, 1: 5, 2: 5, 3: 9, 4: 9, 5: 9, 6: 9})])
+@pytest.mark.parametrize("mode", ["plain", "ranges"])
+def test_audit_of_repeated_and_incomplete_changes(spark, monkeypatch, mode, before, want):
+    if mode == "ranges":
+        monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 1)
+        monkeypatch.setattr(prefix, "ROWS_PER_BUCKET", 2)
+    base = spark.createDataFrame([(1, "x", "y", D("5"), "Active")], CAT)
+    log = [(1, "noop", None, None), (2, "upsert", 2, D("4")), (3, "upsert", None, D("8")),
+           (4, "upsert", 2, D("2")), (5, "delete", 1, None), (5, "delete", 2, D("2")),
+           (6, None, 1, D("3")), (None, "upsert", 7, D("6"))]
+    rows = [(seq, 1, op, t(seq or 0), key, None, None, price, None) for seq, op, key, price in log]
+    trail = audit.audit_totals(base, spark.createDataFrame(rows + rows[:6], CHG), before=before).collect()
+    assert {r.seq: r.bef_total for r in trail} == want and len(trail) == len(want)
+    assert {r.seq: r.aft_total for r in trail} == {None: 5, 1: 5, 2: 9, 3: 9, 4: 7, 5: None, 6: None}
+    assert all(r.changed_at == t(r.seq or 0) for r in trail)
+
+
 def test_audit_of_an_emptied_table_and_a_noop(spark):
     base = spark.createDataFrame([(1, "x", "y", D("5"), "Active")], CAT)
     log = spark.createDataFrame([(1, 1, "noop", t(1), None, None, None, None, None),

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from tablerules.operators import audit, changes, intervals, reports
+from tablerules.operators import audit, changes, intervals, prefix, reports
 from tablerules.plans.catalogue import fragment_parts
 from tablerules.sources import load
 
@@ -109,3 +109,15 @@ def test_purchase_revenue_leaves_the_buyer_unread(tables):
 def test_guest_summary_joins_guests_once(tables):
     s = scans(plan_text(built(tables, "guest_summary")))
     assert len(s["guest"]) == 1 and len(s["booking"]) == 1
+
+
+def test_audit_shuffles_each_change_once_before_the_totals(tables):
+    """By service, by statement and into the order of the log; repeats need no shuffle."""
+    assert len(re.findall(r"^\(\d+\) Exchange$", plan_text(built(tables, "audit")), re.M)) == 3
+
+
+def test_audit_in_ranges_works_out_the_statements_once(tables, monkeypatch):
+    monkeypatch.setattr(prefix, "MAX_TASK_ROWS", 1)
+    a, _ = fragment_parts(tables["service"].sparkSession, sf_dir("sf0.001"))
+    trail = audit.audit_totals(a, tables["service_change"], before="high_water")
+    assert "service_change" not in plan_text(trail)
