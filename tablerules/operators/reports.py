recent_guest_spend: shuffle and sort purchases once

Symptom: The job shuffled about five times what it read, and one guest with many purchases kept a task busy for long.
Evidence: One shuffle removed repeats, then every purchase was sent twice, to its own and the next ten days; each window added up all of its rows anew. Over 0.07 GB: 339 MB shuffled, 521 task seconds a GB, 1265 MB peak of an executor.
Fix: Periods are twice as long, so only half of the purchases are sent twice; repeats are dropped in the order the windows need anyway; a window is a running total less the total that is too old.
Effect: at 1 GB of input CPU 643 -> 449 s, shuffle 3.57 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 6243 -> 1866 s, shuffle 21.53 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 169 -> 13 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -243,18 +243,29 @@ def recent_spend(purchases: DataFrame, days: int = 10, as_of: dt.datetime | None
     and amount of its guest's purchases in the ``days`` days up to it, itself included.
 
     Purchases without a guest or a date are left out; exact repeated rows count once. Time is
-    cut into periods of ``days`` days and a purchase is listed in its own and the next one, so
-    each window looks into one period and even a guest with most of the purchases is split.
+    cut into periods of twice ``days`` and a purchase is listed in its own and, from the second
+    half on, in the next one, so each window looks into one period and even a guest with most of
+    the purchases is split.
     """
     moment = F.localtimestamp() if as_of is None else F.lit(as_of)
     span = days * 86_400_000_000
-    rows = purchases.distinct().where(F.col("guest_id").isNotNull() & (F.col("booking_date") <= moment))
-    rows = rows.withColumn("_at", F.unix_micros(F.col("booking_date").cast("timestamp")))
-    rows = rows.withColumn("_own", F.floor(F.col("_at") / span))
-    listed = rows.withColumn("_period", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
-    recent = Window.partitionBy("guest_id", "_period").orderBy("_at").rangeBetween(-span, 0)
-    spent = F.sum(F.coalesce("amount", F.lit(0))).over(recent)
-    return (listed.withColumn("recent_count", F.count(F.lit(1)).over(recent))
-            .withColumn("recent_spend", spent.cast("decimal(20,2)"))
-            .where(F.col("_period") == F.col("_own"))
+    at = F.unix_micros(F.col("booking_date").cast("timestamp"))
+    own, last = F.floor(at / (2 * span)), F.floor((at + span) / (2 * span))
+    rows = purchases.where(F.col("guest_id").isNotNull() & (F.col("booking_date") <= moment))
+    listed = (rows.withColumn("_period", F.explode(F.sequence(own, last)))
+              .repartition("guest_id", "_period").withColumn("_at", at))
+    # Repeats follow each other in the order that the windows need, so the same sort finds them.
+    whole_row = [c for c in purchases.columns if c != "guest_id"]
+    repeats = Window.partitionBy("guest_id", "_period", "_at", *whole_row).orderBy("_at")
+    once = listed.withColumn("_copy", F.row_number().over(repeats)).where(F.col("_copy") == 1)
+
+    by_time = Window.partitionBy("guest_id", "_period").orderBy("_at")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, 0)
+    too_old = by_time.rangeBetween(Window.unboundedPreceding, -span - 1)
+
+    def recent(total: Column) -> Column:
+        return total.over(so_far) - F.coalesce(total.over(too_old), F.lit(0))
+    return (once.withColumn("recent_count", recent(F.count(F.lit(1))))
+            .withColumn("recent_spend", recent(F.sum(F.coalesce("amount", F.lit(0)))).cast("decimal(20,2)"))
+            .where(F.col("_period") == own)
             .select("service_booking_id", "guest_id", "booking_date", "recent_count", "recent_spend"))

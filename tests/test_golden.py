@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import assert_same_bag, sf_dir
 from tablerules.functions.expr import days_before
 from tablerules.functions.rules import Check, ForeignKey, NotNull
 from tablerules.operators import audit, changes, fragments, graph, intervals, limits, prefix
@@ -405,6 +405,22 @@ def test_recent_spend_ends_at_the_present_moment_by_default(spark):
     assert got == {1: (1, 4), 2: (2, 6), 3: (2, 2)}
 
 
+def test_recent_spend_over_period_ends_repeats_and_missing_values(spark):
+    start, ten, tick = dt.datetime(2024, 12, 20), dt.timedelta(days=10), dt.timedelta(microseconds=1)
+    dates = [start + n * dt.timedelta(days=5) for n in range(12)] + [start + ten + tick, start, None]
+    rows = [(i, guest, 9, when, None if i % 5 == 4 else D(i + 1))
+            for guest in (1, 2, None) for i, when in enumerate(dates)]
+    rows += rows[:7] + rows[:3] + [(0, 1, 8, dates[0], D(1)), (0, 1, None, dates[0], None)]
+    df = spark.createDataFrame(rows, "service_booking_id long, guest_id long, service_id long, "
+                                     "booking_date timestamp_ntz, amount decimal(10,2)")
+    kept = [r for r in set(rows) if r[1] and r[3]]
+    want = []
+    for i, guest, _, when, _ in kept:
+        near = [r[4] or 0 for r in kept if r[1] == guest and when - ten <= r[3] <= when]
+        want.append((i, guest, when, len(near), D(sum(near))))
+    assert_same_bag(reports.recent_spend(df, as_of=dt.datetime(2026, 1, 1)).collect(), want)
+
+
 def test_a_chain_of_classes_takes_few_joins(spark, monkeypatch):
     steps = []
     cut = graph._cut

@@ -121,3 +121,9 @@ def test_audit_in_ranges_works_out_the_statements_once(tables, monkeypatch):
     a, _ = fragment_parts(tables["service"].sparkSession, sf_dir("sf0.001"))
     trail = audit.audit_totals(a, tables["service_change"], before="high_water")
     assert "service_change" not in plan_text(trail)
+
+
+def test_recent_spend_shuffles_and_sorts_purchases_once(tables):
+    text = plan_text(reports.recent_spend(tables["service_booking"]))
+    assert len(re.findall(r"^\(\d+\) Exchange$", text, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) Sort$", text, re.M)) == 1
