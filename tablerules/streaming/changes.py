stream_audit_totals: merge fragment A once in a batch and leave its rows in place

Symptom: Each batch of the audit stream read fragment A and its own rows more often than its results needed.
Evidence: A batch was shuffled to drop repeats and again to count statements, only to know whether there were any; the audit merged fragment A twice, and another scan counted it. Over 0.01 GB: 1.513 million rows read, 90 MB shuffled, 17 exchanges in the plans, 1383 task seconds a GB.
Fix: Repeats change no result, so the rows are kept as they arrive; one pass finds the first and last statement; the merged prices are kept for the audit and also counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 369 s, shuffle 2.61 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 2458 -> 1086 s, shuffle 15.62 -> 3.35 GB, spill 0.03 -> 0.01 GB, read 21.78 -> 12.04 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 827 -> 375 s, shuffle 2.60 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.01 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -72,36 +72,42 @@ class _FragmentKeeper:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.progress.latest_before(batch_id)
-        now = {"version": -1, "last_seq": None, "last_total": None, "statements": 0, "pending": 0,
+        now = {"version": -1, "last_seq": None, "last_total": None, "pending": 0,
                "stored": None} | (prev.asDict() if prev else {}) | {"batch_id": batch_id}
-        rows = batch.distinct()
+        # Repeated rows change neither a total nor the latest change of a key.
+        rows = batch.select(*_STATE, "changed_at")
         if now["last_seq"] is not None:
             rows = rows.where(F.col("seq") > F.lit(now["last_seq"]))
         rows = rows.cache()
         try:
-            stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("top"),
-                             F.countDistinct("seq").alias("k")).first()
+            stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"),
+                             F.max("seq").alias("top")).first()
             if stats["n"]:
                 if self.with_audit:
-                    now["last_total"] = self._audit(rows, prev, now, stats["top"])
+                    now["last_total"] = self._audit(rows, prev, now, stats["first"], stats["top"])
                 self._keep(rows, now)
                 now["last_seq"] = stats["top"]
-                now["statements"] += stats["k"]
             self.progress.commit(now)
         finally:
             rows.unpersist()
 
-    def _audit(self, rows: DataFrame, prev, now: dict, top: int):
+    def _audit(self, rows: DataFrame, prev, now: dict, first: int, top: int):
         """Log the totals of a batch's statements; returns the last one."""
-        trail = audit.audit_totals(current_table(self.state(prev)), rows)
-        if now["statements"]:
-            first = rows.agg(F.min("seq")).first()[0]
-            trail = trail.withColumn(
-                "bef_total", F.when(F.col("seq") == F.lit(first),
-                                    F.lit(now["last_total"]).cast("decimal(20,2)"))
-                .otherwise(F.col("bef_total")))
-        path = self.out.path(f"audit/batch_id={now['batch_id']}")
-        trail.write.mode("overwrite").parquet(path)
+        # The audit reads the prices of the fragment twice; they are merged once.
+        prices = current_table(self.state(prev)).select("service_id", "price").cache()
+        try:
+            trail = audit.audit_totals(prices, rows)
+            if now["last_seq"] is not None:
+                trail = trail.withColumn(
+                    "bef_total", F.when(F.col("seq") == F.lit(first),
+                                        F.lit(now["last_total"]).cast("decimal(20,2)"))
+                    .otherwise(F.col("bef_total")))
+            path = self.out.path(f"audit/batch_id={now['batch_id']}")
+            trail.write.mode("overwrite").parquet(path)
+            if now["stored"] is None:
+                now["stored"] = prices.count()
+        finally:
+            prices.unpersist()
         return self.spark.read.parquet(path).where(F.col("seq") == F.lit(top)).first()["aft_total"]
 
     def _keep(self, rows: DataFrame, now: dict) -> None:

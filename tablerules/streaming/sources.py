@@ -45,7 +45,7 @@ def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -
 
 
 PROGRESS_SCHEMA = ("batch_id long, version long, last_seq long, last_total decimal(20,2), "
-                   "statements long, pending long, stored long")
+                   "pending long, stored long")
 
 
 class Progress:

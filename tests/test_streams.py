@@ -84,6 +84,25 @@ def test_a_batch_writes_its_own_changes_only(spark, monkeypatch):
                     changes.apply_changes(a, log).collect())
 
 
+def test_a_batch_merges_the_fragment_once_and_keeps_its_rows_in_place(spark, monkeypatch, out_dir):
+    d = sf_dir("sf0.001")
+    log, (a, _) = load(spark, d, "service_change"), fragment_parts(spark, d)
+    seen, totals = [], audit.audit_totals
+
+    def watched(base, rows):
+        seen.append((base.storageLevel.useMemory, rows._jdf.queryExecution().executedPlan().toString()))
+        return totals(base, rows)
+    monkeypatch.setattr(audit, "audit_totals", watched)
+    keeper = sc._FragmentKeeper(spark, a, sc.Outputs(spark, "", out_dir), with_audit=True)
+    half = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    first = log.where(F.col("seq") <= half)
+    for batch_id, rows in enumerate([first.union(first), log.union(log), first]):
+        keeper(rows, batch_id)
+    got = spark.read.parquet(f"{out_dir}/audit").drop("batch_id")
+    assert_same_bag(got.collect(), totals(a, log).collect())
+    assert len(seen) == 2 and all(kept and "Exchange" not in plan for kept, plan in seen)
+
+
 def test_booking_streams_survive_restart(spark):
     d = sf_dir("odd")
     bookings = load(spark, d, "booking")
